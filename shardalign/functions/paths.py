@@ -16,6 +16,13 @@ EMBEDDING_FILE = r"(?:\A|/)img_emb/(img_emb_([0-9]+)\.npy)\z"
 METADATA_FILE = r"(?:\A|/)metadata/(metadata_([0-9]+)\.parquet)\z"
 
 
+def data_file_pattern(folder: str, prefix: str, ext: str) -> str:
+    """Pattern of ``<folder>/<prefix><digits>.<ext>`` at the end of a path; groups: base name, digits."""
+    import re
+
+    return rf"(?:\A|/){re.escape(folder)}/({re.escape(prefix)}([0-9]+)\.{re.escape(ext)})\z"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardalign.functions.keys import is_valid_key
-from shardalign.functions.paths import EMBEDDING_FILE, METADATA_FILE
-from shardalign.session import bounded_broadcast
+from shardalign.functions.paths import EMBEDDING_FILE, METADATA_FILE, data_file_pattern
 
 EMBEDDINGS = "img_emb"
 METADATA = "metadata"
@@ -26,7 +25,7 @@ class PairingError(ValueError):
     """The two folders do not pair up: a shard number is missing a partner or is repeated."""
 
 
-def data_files(files: DataFrame) -> DataFrame:
+def data_files(files: DataFrame, embeddings_dir: str = EMBEDDINGS, metadata_dir: str = METADATA) -> DataFrame:
     """Keep the data files of a listing and tag each with its folder and shard number.
 
     Input: ``path``, ``size_bytes``.  A data file is ``img_emb/img_emb_<digits>.npy``
@@ -34,12 +33,14 @@ def data_files(files: DataFrame) -> DataFrame:
     entries, hidden checksum files and names ending ``.tmp`` are dropped.
     Output: ``path, folder, file_name, src_shard, size_bytes`` (7 and 007 give 7).
     """
+    emb_re = EMBEDDING_FILE if embeddings_dir == EMBEDDINGS else data_file_pattern(embeddings_dir, "img_emb_", "npy")
+    meta_re = METADATA_FILE if metadata_dir == METADATA else data_file_pattern(metadata_dir, "metadata_", "parquet")
     p = F.col("path")
-    is_emb = p.rlike(EMBEDDING_FILE)
-    is_meta = p.rlike(METADATA_FILE)
+    is_emb = p.rlike(emb_re)
+    is_meta = p.rlike(meta_re)
     folder = F.when(is_emb, F.lit(EMBEDDINGS)).when(is_meta, F.lit(METADATA))
-    name = F.when(is_emb, F.regexp_extract(p, EMBEDDING_FILE, 1)).otherwise(F.regexp_extract(p, METADATA_FILE, 1))
-    digits = F.when(is_emb, F.regexp_extract(p, EMBEDDING_FILE, 2)).otherwise(F.regexp_extract(p, METADATA_FILE, 2))
+    name = F.when(is_emb, F.regexp_extract(p, emb_re, 1)).otherwise(F.regexp_extract(p, meta_re, 1))
+    digits = F.when(is_emb, F.regexp_extract(p, emb_re, 2)).otherwise(F.regexp_extract(p, meta_re, 2))
     return files.filter(is_emb | is_meta).select(
         "path",
         folder.alias("folder"),
@@ -85,12 +86,13 @@ def require_paired(pairs: DataFrame) -> None:
 def listed_side(rows: DataFrame, listed: DataFrame, folder: str) -> DataFrame:
     """Rows of the listed files of one folder, tagged with ``src_shard``.
 
-    Only shard numbers present in both folders count.  The file table has one
-    row per file, so it is broadcast after a row count check.
+    Only shard numbers present in both folders count.  ``listed`` has one row
+    per file; held as a local table (see :meth:`InferenceOutput.listed`) it is
+    broadcast by the optimizer, so the data rows are never shuffled here.
     """
     both = listed.groupBy("src_shard").agg(F.countDistinct("folder").alias("n_folders")).filter("n_folders = 2")
     names = listed.filter(F.col("folder") == folder).join(both, "src_shard", "left_semi").select("file_name", "src_shard")
-    return rows.join(bounded_broadcast(names), "file_name")
+    return rows.join(names, "file_name")
 
 
 def check_row_counts(metadata: DataFrame, vectors: DataFrame, listed: DataFrame) -> DataFrame:

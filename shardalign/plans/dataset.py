@@ -25,6 +25,19 @@ class InferenceOutput:
     files: DataFrame
     metadata: DataFrame
     vectors: DataFrame
+    embeddings_dir: str = "img_emb"
+    metadata_dir: str = "metadata"
+    dtype: str | None = None
+
+    def listed(self) -> DataFrame:
+        """The data files of the listing, tagged with folder and shard number.
+
+        Evaluated once and held as a small local table (one row per file).
+        """
+        from shardalign.operators.pairs import data_files
+        from shardalign.session import small_table
+
+        return small_table(data_files(self.files, self.embeddings_dir, self.metadata_dir))
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> "InferenceOutput":

@@ -13,7 +13,7 @@ from shardalign.plans.dataset import InferenceOutput
 
 
 def _listed(data: InferenceOutput) -> DataFrame:
-    return P.data_files(data.files)
+    return data.listed()
 
 
 def list_shard_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,13 +32,12 @@ from shardalign.operators.align import (
     reorder_manifest,
 )
 from shardalign.operators.pairs import (
-    data_files,
     pair_shards,
     pair_status,
     require_paired,
 )
 from shardalign.plans.dataset import InferenceOutput
-from shardalign.session import new_scratch_folder
+from shardalign.session import new_scratch_folder, small_table
 
 ON_ERROR = ("fail", "skip")
 
@@ -82,7 +81,7 @@ def limit_pairs(listed: DataFrame, pairs: DataFrame, limit: int | None) -> DataF
     if limit < 0:
         raise ValueError("limit must be None or at least 0")
     first = pairs.filter(F.col("status") == "paired").orderBy("src_shard").limit(int(limit)).select("src_shard")
-    return listed.join(F.broadcast(first), "src_shard", "left_semi")
+    return listed.join(first, "src_shard", "left_semi")
 
 
 def element_type_of(vectors: DataFrame):
@@ -108,13 +107,13 @@ def plan_reorder(
         raise ValueError(f"on_error must be one of {ON_ERROR}")
     if index_width < 1:
         raise ValueError("index_width must be at least 1")
-    listed = data_files(data.files)
+    listed = data.listed()
     if only_pairs is not None:
-        listed = listed.join(F.broadcast(only_pairs.select("src_shard").distinct()), "src_shard", "left_semi")
-    pairs = pair_shards(listed)
+        listed = small_table(listed.join(only_pairs.select("src_shard").distinct(), "src_shard", "left_semi"))
+    pairs = small_table(pair_shards(listed))
     require_paired(pairs)
-    listed = limit_pairs(listed, pairs, limit)
-    status = pair_status(data.metadata, data.vectors, listed, index_width, dim).checkpoint()
+    listed = small_table(limit_pairs(listed, pairs, limit))
+    status = small_table(pair_status(data.metadata, data.vectors, listed, index_width, dim))
     if on_error == "fail":
         bad = status.filter(~F.col("success")).orderBy("src_shard").limit(20).collect()
         if bad:
@@ -210,9 +209,8 @@ def reorder_embeddings(
     data = read_inference_output(spark, embeddings_folder, metadata_folder)
     if dim is None:
         dim = vector_width(spark, embeddings_folder)
-    dtype = data.vectors.schema["embedding"].metadata.get("dtype") if data.vectors.schema["embedding"].metadata else None
     return run_reorder(
-        data, output_folder, index_width, output_shard_width, dim, limit, on_error, overwrite, dtype=dtype
+        data, output_folder, index_width, output_shard_width, dim, limit, on_error, overwrite, dtype=data.dtype
     )
 
 

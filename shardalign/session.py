@@ -40,6 +40,24 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Largest number of rows of a per-file table (a listing or per-pair status) that
+# is brought to the driver and turned into a local relation.
+MAX_FILE_ROWS = 5_000_000
+
+
+def small_table(df: DataFrame, max_rows: int = MAX_FILE_ROWS) -> DataFrame:
+    """Evaluate a per-file table once and hold it as a local relation.
+
+    A local relation has an exact size, so the optimizer broadcasts it into
+    joins with no further job, and it is never recomputed.  Raises when the
+    table has more than ``max_rows`` rows, which would mean it is not per-file.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows, one per file")
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def lookup(
     small: DataFrame,
     large: DataFrame,
