@@ -20,3 +20,11 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Executors need not have this package installed: functions and classes of
+# the package that run in tasks (file readers and writers) travel by value.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
