@@ -30,13 +30,12 @@ def url_problem(url: Column | str) -> Column:
 
 
 def url_host(url: Column | str) -> Column:
-    """Lower-cased text after ``://`` up to the first ``/``, ``?``, ``#`` or the end.
+    """Lower-cased text after the first ``://`` up to the next ``/``, ``?``, ``#`` or the end.
 
     Null when the URL has no ``://`` or the host is empty.
     """
     u = _col(url)
-    rest = F.substring_index(u, "://", -1)
-    host = F.lower(F.regexp_extract(rest, r"\A([^/?#]*)", 1))
+    host = F.lower(F.regexp_extract(u, r"://([^/?#]*)", 1))
     return F.when(u.contains("://") & (host != F.lit("")), host)
 
 

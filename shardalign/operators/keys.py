@@ -108,3 +108,115 @@ def assign_keys(
         index.cast("bigint").alias("img_index"),
         tar_file_name(shard, shard_width).alias("tar_name"),
     )
+
+
+def split_keys_with_source(metadata: DataFrame, index_width: int = 4) -> DataFrame:
+    """Every metadata row with its file number, position and key split by ``index_width``.
+
+    Output: ``file_name, src_shard, src_row, image_path, img_shard, img_index``;
+    both parts are null for a key that cannot be split, and the row stays.
+    """
+    from shardalign.functions.keys import key_index, key_shard
+    from shardalign.functions.paths import file_number
+
+    return metadata.select(
+        "file_name",
+        file_number("file_name").alias("src_shard"),
+        F.col("row_pos").alias("src_row"),
+        "image_path",
+        key_shard("image_path", index_width).alias("img_shard"),
+        key_index("image_path", index_width).alias("img_index"),
+    )
+
+
+def split_keys_by_shard_width(metadata: DataFrame, shard_width: int = 5) -> DataFrame:
+    """Every metadata row with its key split after the first ``shard_width`` characters."""
+    from shardalign.functions.keys import key_index_by_width, key_shard_by_width
+
+    return metadata.select(
+        "file_name",
+        "row_pos",
+        "image_path",
+        key_shard_by_width("image_path", shard_width).alias("img_shard"),
+        key_index_by_width("image_path", shard_width).alias("img_index"),
+    )
+
+
+def shard_file_counts(metadata: DataFrame, index_width: int = 4) -> DataFrame:
+    """Rows, distinct keys and index range per image shard and input file.
+
+    Keys that cannot be split are left out.  ``n_keys`` is a distinct count,
+    planned as an aggregate over ``(img_shard, src_shard, key)`` first, so a
+    hot pair of shards is combined map-side.
+    """
+    s = split_keys_with_source(metadata, index_width).filter(F.col("img_shard").isNotNull())
+    return s.groupBy("img_shard", "src_shard").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("image_path").alias("n_keys"),
+        F.min("img_index").alias("min_index"),
+        F.max("img_index").alias("max_index"),
+    )
+
+
+def spanning_shards(keys: DataFrame) -> DataFrame:
+    """Image shards fed by two or more input files.
+
+    Input: ``src_shard, img_shard`` per metadata row (valid keys only).  Rows are
+    first counted per ``(img_shard, src_shard)``, so only one row per pair of
+    shards crosses the second shuffle.
+    """
+    per_pair = keys.groupBy("img_shard", "src_shard").agg(F.count(F.lit(1)).alias("_n"))
+    s = per_pair.groupBy("img_shard").agg(
+        F.count(F.lit(1)).alias("n_src"),
+        F.sort_array(F.collect_list("src_shard")).alias("src_shards"),
+        F.sum("_n").alias("n_rows"),
+    )
+    return s.filter(F.col("n_src") > 1).select(
+        "img_shard", F.col("n_src").cast("bigint"), "src_shards", F.col("n_rows").cast("bigint")
+    )
+
+
+# Relative standard deviation asked of the distinct-count sketch.
+APPROX_RSD = 0.02
+
+
+def approx_distinct_keys(metadata: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Rows and an estimate of distinct non-null keys per file, plus a total row with null ``file_name``.
+
+    One aggregation with a rollup; the HyperLogLog++ sketches merge map-side,
+    so memory per group is fixed however many keys a file holds.
+    """
+    return metadata.rollup("file_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.approx_count_distinct("image_path", rsd).cast("bigint").alias("approx_keys"),
+    )
+
+
+def key_file_consistency(metadata: DataFrame, samples: DataFrame, key_length: int = 9, shard_width: int = 5) -> DataFrame:
+    """Embedded keys of full length that no download attempt names, and whether their tar exists.
+
+    The attempted keys are aggregated to one row per key before the anti join,
+    so a key repeated on many attempts never piles up in one task.  Tar names
+    are one per image shard and are joined as a small side.
+    """
+    k = F.col("image_path")
+    full = metadata.filter(F.coalesce(is_digits(k) & (F.length(k) == int(key_length)), F.lit(False)))
+    attempted = samples.groupBy(F.col("key").alias("image_path")).agg(F.count(F.lit(1)).alias("_n")).select("image_path")
+    unknown = full.join(attempted, "image_path", "left_anti")
+    tars = samples.groupBy("tar_name").agg(F.count(F.lit(1)).alias("_n")).select("tar_name", F.lit(True).alias("tar_exists"))
+    j = unknown.withColumn("tar_name", F.concat(F.left(k, F.lit(int(shard_width))), F.lit(".tar"))).join(
+        tars, "tar_name", "left"
+    )
+    return j.select("file_name", "row_pos", "image_path", F.coalesce("tar_exists", F.lit(False)).alias("tar_exists"))
+
+
+def caption_mismatch(metadata: DataFrame, current: DataFrame) -> DataFrame:
+    """Metadata rows whose caption differs from the current sample caption of the same key.
+
+    Exact comparison; two nulls are equal.  ``current`` has one row per key.
+    """
+    s = current.select(F.col("key").alias("image_path"), F.col("caption").alias("sample_caption"))
+    j = metadata.select("file_name", "row_pos", "image_path", F.col("caption").alias("meta_caption")).join(s, "image_path")
+    return j.filter(~F.col("meta_caption").eqNullSafe(F.col("sample_caption"))).select(
+        "file_name", "row_pos", "image_path", "meta_caption", "sample_caption"
+    )

@@ -101,7 +101,7 @@ def check_row_counts(metadata: DataFrame, vectors: DataFrame, listed: DataFrame)
     Output: ``src_shard, n_metadata, n_vectors, success``.  Counts are partial
     aggregates per file, so only one small row per file crosses the shuffle.
     """
-    both = _pair_numbers(listed)
+    both = pair_numbers(listed)
     nm = listed_side(metadata, listed, METADATA).groupBy("src_shard").agg(F.count(F.lit(1)).alias("n_metadata"))
     nv = listed_side(vectors, listed, EMBEDDINGS).groupBy("src_shard").agg(F.count(F.lit(1)).alias("n_vectors"))
     out = both.join(nm, "src_shard", "left").join(nv, "src_shard", "left")
@@ -145,7 +145,7 @@ def pair_status(
         .groupBy("src_shard")
         .agg(F.count(F.lit(1)).alias("n_missing"))
     )
-    out = _pair_numbers(listed).join(m_agg, "src_shard", "left").join(v_agg, "src_shard", "left")
+    out = pair_numbers(listed).join(m_agg, "src_shard", "left").join(v_agg, "src_shard", "left")
     out = out.join(missing, "src_shard", "left")
     reason = (
         F.when(z("n_metadata") != z("n_vectors"), F.lit("count_mismatch"))
@@ -208,5 +208,5 @@ def z(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
 
 
-def _pair_numbers(listed: DataFrame) -> DataFrame:
+def pair_numbers(listed: DataFrame) -> DataFrame:
     return listed.groupBy("src_shard").agg(F.countDistinct("folder").alias("n")).filter("n = 2").select("src_shard")

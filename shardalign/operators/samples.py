@@ -109,3 +109,17 @@ def nine_digit(key_col: str) -> Column:
     """True for a key of exactly nine ASCII digits (five shard digits, four index digits)."""
     k = F.col(key_col)
     return F.coalesce(is_digits(k) & (F.length(k) == 9), F.lit(False))
+
+
+def approx_failure_share_by_tar(current: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Per tar: an estimate of distinct keys and the share of keys whose latest attempt failed.
+
+    ``current`` has one row per key.  The distinct count is a HyperLogLog++
+    sketch, so memory per tar is fixed; the share divides exact counts.
+    """
+    s = current.groupBy("tar_name").agg(
+        F.approx_count_distinct("key", rsd).alias("approx_keys"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("status") != SUCCESS, 1)).alias("_failed"),
+    )
+    return s.select("tar_name", F.col("approx_keys").cast("bigint"), (F.col("_failed") / F.col("_n")).alias("approx_failed_share"))

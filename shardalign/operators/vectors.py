@@ -58,7 +58,7 @@ def nan_vectors(vectors: DataFrame, metadata: DataFrame) -> DataFrame:
         count_nan("embedding").cast("int").alias("n_nan"),
         count_inf("embedding").cast("int").alias("n_inf"),
     )
-    return with_image_path(bad, metadata)
+    return with_image_path(bad, metadata).select("file_name", "row_pos", "n_nan", "n_inf", "image_path")
 
 
 def zero_vectors(vectors: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def zero_vectors(vectors: DataFrame, metadata: DataFrame) -> DataFrame:
     z = vectors.filter(is_zero_vector("embedding")).select(
         "file_name", "row_pos", F.size("embedding").cast("int").alias("dim")
     )
-    return with_image_path(z, metadata)
+    return with_image_path(z, metadata).select("file_name", "row_pos", "dim", "image_path")
 
 
 def vector_norm_quantiles(vectors: DataFrame) -> DataFrame:
