@@ -28,8 +28,9 @@ def current_samples(samples: DataFrame) -> DataFrame:
     """One current row per key, plus ``n_attempts`` (distinct attempts of the key).
 
     Exact repeats count once.  The latest attempt is the maximum of a struct
-    ordered by ``fetched_at``, then success, then the remaining columns, so ties
-    resolve the same way on every run.  An upsert by key: a later attempt
+    ordered by ``fetched_at``, then success, then the remaining columns in
+    table order (a value beats a null), so ties resolve the same way on every
+    run.  An upsert by key: a later attempt
     replaces an earlier one.
     """
     others = [c for c in SAMPLE_COLUMNS if c not in ("key", "fetched_at")]

@@ -32,7 +32,7 @@ kept AS (
 )
 , latest AS (
   SELECT * FROM (SELECT DISTINCT * FROM image_samples)
-  QUALIFY row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC, status = 'success' DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC, status = 'success' DESC, tar_name DESC NULLS LAST, url DESC NULLS LAST, caption DESC NULLS LAST, status DESC, error_message DESC NULLS LAST, width DESC NULLS LAST, height DESC NULLS LAST, image DESC NULLS LAST) = 1
 ),
 tars AS (SELECT DISTINCT tar_name, TRY_CAST(left(tar_name, 5) AS BIGINT) AS img_shard FROM image_samples)
 SELECT t.img_shard, t.tar_name,

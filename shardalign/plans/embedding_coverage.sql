@@ -1,7 +1,7 @@
 -- Per image shard: successfully downloaded keys against embedded keys.
 WITH latest AS (
   SELECT * FROM (SELECT DISTINCT * FROM image_samples)
-  QUALIFY row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC, status = 'success' DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC, status = 'success' DESC, tar_name DESC NULLS LAST, url DESC NULLS LAST, caption DESC NULLS LAST, status DESC, error_message DESC NULLS LAST, width DESC NULLS LAST, height DESC NULLS LAST, image DESC NULLS LAST) = 1
 ), ok AS (SELECT DISTINCT key FROM latest WHERE status = 'success' AND regexp_matches(key, '^[0-9]{9}$')),
 emb AS (
   SELECT DISTINCT m.image_path AS key FROM emb_metadata m
