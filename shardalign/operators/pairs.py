@@ -25,13 +25,16 @@ class PairingError(ValueError):
     """The two folders do not pair up: a shard number is missing a partner or is repeated."""
 
 
-def data_files(files: DataFrame, embeddings_dir: str = EMBEDDINGS, metadata_dir: str = METADATA) -> DataFrame:
+def data_files(
+    files: DataFrame, embeddings_dir: str = EMBEDDINGS, metadata_dir: str = METADATA, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Keep the data files of a listing and tag each with its folder and shard number.
 
     Input: ``path``, ``size_bytes``.  A data file is ``img_emb/img_emb_<digits>.npy``
     or ``metadata/metadata_<digits>.parquet``; markers (``_SUCCESS``), temporary
     entries, hidden checksum files and names ending ``.tmp`` are dropped.
-    Output: ``path, folder, file_name, src_shard, size_bytes`` (7 and 007 give 7).
+    Output: ``path, folder, file_name, src_shard, size_bytes`` (7 and 007 give 7),
+    then the listing columns named in ``keep``.
     """
     emb_re = EMBEDDING_FILE if embeddings_dir == EMBEDDINGS else data_file_pattern(embeddings_dir, "img_emb_", "npy")
     meta_re = METADATA_FILE if metadata_dir == METADATA else data_file_pattern(metadata_dir, "metadata_", "parquet")
@@ -47,6 +50,7 @@ def data_files(files: DataFrame, embeddings_dir: str = EMBEDDINGS, metadata_dir:
         name.alias("file_name"),
         digits.try_cast("bigint").alias("src_shard"),
         "size_bytes",
+        *keep,
     )
 
 
