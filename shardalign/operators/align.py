@@ -43,10 +43,10 @@ def placed_keys(
 
     Output: ``src_shard, src_row, image_path, img_shard, img_index``; repeated
     keys are still present.  ``status`` is :func:`~shardalign.operators.pairs.pair_status`
-    output, one row per pair; held as a local table it is broadcast by the optimizer.
+    output, one row per pair, so it is broadcast.
     """
     valid = status.filter("success").select("src_shard")
-    m = listed_side(metadata, listed, METADATA).join(valid, "src_shard", "left_semi")
+    m = listed_side(metadata, listed, METADATA).join(F.broadcast(valid), "src_shard", "left_semi")
     return split_keys(m, index_width).select(
         "src_shard", F.col("row_pos").alias("src_row"), "image_path", "img_shard", "img_index"
     )

@@ -91,12 +91,12 @@ def listed_side(rows: DataFrame, listed: DataFrame, folder: str) -> DataFrame:
     """Rows of the listed files of one folder, tagged with ``src_shard``.
 
     Only shard numbers present in both folders count.  ``listed`` has one row
-    per file; held as a local table (see :meth:`InferenceOutput.listed`) it is
-    broadcast by the optimizer, so the data rows are never shuffled here.
+    per file (its size is checked by :func:`~shardalign.session.small_table`),
+    so it is broadcast and the data rows are never shuffled here.
     """
     both = listed.groupBy("src_shard").agg(F.countDistinct("folder").alias("n_folders")).filter("n_folders = 2")
     names = listed.filter(F.col("folder") == folder).join(both, "src_shard", "left_semi").select("file_name", "src_shard")
-    return rows.join(names, "file_name")
+    return rows.join(F.broadcast(names), "file_name")
 
 
 def check_row_counts(metadata: DataFrame, vectors: DataFrame, listed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def checked_rows(data: InferenceOutput, index_width: int = 4, dim: int = 64) ->
     """Metadata rows of the pairs a reorder accepts, each with its positional vector."""
     plan = plan_reorder(data, index_width, dim=dim, on_error="skip")
     valid = plan.status.filter("success").select("src_shard")
-    m = P.listed_side(data.metadata, plan.listed, P.METADATA).join(valid, "src_shard", "left_semi")
+    m = P.listed_side(data.metadata, plan.listed, P.METADATA).join(F.broadcast(valid), "src_shard", "left_semi")
     v = P.listed_side(data.vectors, plan.listed, P.EMBEDDINGS).select("src_shard", "row_pos", "embedding")
     return m.select("src_shard", "row_pos", "image_path").join(v, ["src_shard", "row_pos"]).select(
         "src_shard", F.col("row_pos").alias("src_row"), "image_path", "embedding"

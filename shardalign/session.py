@@ -42,15 +42,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 # Largest number of rows of a per-file table (a listing or per-pair status) that
 # is brought to the driver and turned into a local relation.
-MAX_FILE_ROWS = 5_000_000
+MAX_FILE_ROWS = 1_000_000
 
 
 def small_table(df: DataFrame, max_rows: int = MAX_FILE_ROWS) -> DataFrame:
-    """Evaluate a per-file table once and hold it as a local relation.
+    """Evaluate a per-file table once and hold its rows on the driver.
 
-    A local relation has an exact size, so the optimizer broadcasts it into
-    joins with no further job, and it is never recomputed.  Raises when the
-    table has more than ``max_rows`` rows, which would mean it is not per-file.
+    The rows are evaluated once and never recomputed.  Raises when the table
+    has more than ``max_rows`` rows, which would mean it is not per-file; under
+    that bound (a few tens of megabytes) it may be broadcast into joins with
+    data rows, and callers mark it so.
     """
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
