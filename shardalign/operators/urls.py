@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from shardalign.functions.urls import strip_outer_space, url_problem
 
 URL_LIST_SCHEMA = "url string, caption string"
+# Stands for a quoted empty field while reading, so that it stays apart from an
+# unquoted empty field (null); it is turned back into the empty string.
+_EMPTY = "\u0000empty\u0000"
 
 
 def read_url_csv(spark: SparkSession, path: str, url_col: str = "url", caption_col: str = "caption") -> DataFrame:
@@ -15,7 +18,8 @@ def read_url_csv(spark: SparkSession, path: str, url_col: str = "url", caption_c
 
     Fields may hold commas, doubled quotes and newlines: the reader uses ``"``
     as both quote and escape character and allows quoted fields over several
-    lines.  An unquoted empty field is null, a quoted one the empty string.
+    lines.  Outer spaces are kept.  An unquoted empty field is null, a quoted
+    one the empty string.
     """
     schema = f"{url_col} string, {caption_col} string"
     df = (
@@ -24,10 +28,17 @@ def read_url_csv(spark: SparkSession, path: str, url_col: str = "url", caption_c
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("emptyValue", _EMPTY)
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    return df.select(F.col(url_col).alias("url"), F.col(caption_col).alias("caption"))
+
+    def back(c: str) -> F.Column:
+        return F.when(F.col(c) == F.lit(_EMPTY), F.lit("")).otherwise(F.col(c))
+
+    return df.select(back(url_col).alias("url"), back(caption_col).alias("caption"))
 
 
 def write_url_csv(df: DataFrame, path: str) -> None:
@@ -37,9 +48,9 @@ def write_url_csv(df: DataFrame, path: str) -> None:
         .write.option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
-        .option("quoteAll", "true")
         .option("emptyValue", '""')
-        .option("nullValue", None)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .mode("errorifexists")
         .csv(path)
     )
