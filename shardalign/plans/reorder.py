@@ -110,9 +110,10 @@ def plan_reorder(
     listed = data.listed()
     if only_pairs is not None:
         listed = small_table(listed.join(only_pairs.select("src_shard").distinct(), "src_shard", "left_semi"))
-    pairs = small_table(pair_shards(listed))
+    pairs = pair_shards(listed)
     require_paired(pairs)
-    listed = small_table(limit_pairs(listed, pairs, limit))
+    if limit is not None:
+        listed = small_table(limit_pairs(listed, pairs, limit))
     status = small_table(pair_status(data.metadata, data.vectors, listed, index_width, dim))
     if on_error == "fail":
         bad = status.filter(~F.col("success")).orderBy("src_shard").limit(20).collect()

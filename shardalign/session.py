@@ -40,23 +40,28 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-# Largest number of rows of a per-file table (a listing or per-pair status) that
-# is brought to the driver and turned into a local relation.
+# Largest number of rows of a per-file table (a listing or per-pair status).
+# Such a table is broadcast into joins with data rows; at this bound it is a
+# few tens of megabytes.
 MAX_FILE_ROWS = 1_000_000
 
 
 def small_table(df: DataFrame, max_rows: int = MAX_FILE_ROWS) -> DataFrame:
-    """Evaluate a per-file table once and hold its rows on the driver.
+    """Evaluate a per-file table once, as a Parquet table below the shared scratch folder.
 
-    The rows are evaluated once and never recomputed.  Raises when the table
-    has more than ``max_rows`` rows, which would mean it is not per-file; under
-    that bound (a few tens of megabytes) it may be broadcast into joins with
-    data rows, and callers mark it so.
+    Later uses read the written table: it is never recomputed, its lineage is
+    cut (a lost executor costs nothing), its scans stay in the JVM, and the
+    optimizer knows its size.  Raises when the table has more than
+    ``max_rows`` rows, which would mean it is not per-file; under that bound
+    callers may broadcast it into joins with data rows.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    spark = df.sparkSession
+    path = new_scratch_folder(spark, "table")
+    df.write.parquet(path)
+    table = spark.read.parquet(path)
+    if table.count() > max_rows:
         raise ValueError(f"expected at most {max_rows} rows, one per file")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return table
 
 
 def lookup(
