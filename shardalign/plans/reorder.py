@@ -46,6 +46,28 @@ class InvalidPairs(ValueError):
     """Some input pairs failed validation and ``on_error`` is ``"fail"``."""
 
 
+class RepeatedKeys(ValueError):
+    """A sample key is placed by more than one row and ``on_duplicate`` is ``"error"``."""
+
+
+ON_DUPLICATE = ("error", "first")
+
+
+def check_duplicates(plan: "ReorderPlan", on_duplicate: str) -> None:
+    """Raise :class:`RepeatedKeys` when ``on_duplicate`` is ``"error"`` and a slot is placed twice.
+
+    ``"first"`` keeps the lowest ``(src_shard, src_row)`` of a repeated slot.
+    Only a few of the repeated keys reach the driver, for the message.
+    """
+    if on_duplicate not in ON_DUPLICATE:
+        raise ValueError(f"on_duplicate must be one of {ON_DUPLICATE}")
+    if on_duplicate == "error":
+        some = plan.dropped.select("image_path", "src_shard", "src_row").limit(10).collect()
+        if some:
+            detail = ", ".join(f"{r.image_path!r} (pair {r.src_shard}, row {r.src_row})" for r in some)
+            raise RepeatedKeys(f"repeated sample keys: {detail}; pass on_duplicate='first' to keep the first")
+
+
 @dataclass(frozen=True)
 class ReorderPlan:
     """The DataFrames of a reorder, before anything is written.
@@ -198,6 +220,7 @@ def reorder_embeddings(
     limit: int | None = None,
     on_error: str = "fail",
     overwrite: bool = False,
+    on_duplicate: str = "error",
 ) -> ReorderResult:
     """Folder-to-folder reorder of a real inference output.
 
@@ -210,9 +233,9 @@ def reorder_embeddings(
     data = read_inference_output(spark, embeddings_folder, metadata_folder)
     if dim is None:
         dim = vector_width(spark, embeddings_folder)
-    return run_reorder(
-        data, output_folder, index_width, output_shard_width, dim, limit, on_error, overwrite, dtype=data.dtype
-    )
+    plan = plan_reorder(data, index_width, output_shard_width, dim, limit, on_error)
+    check_duplicates(plan, on_duplicate)
+    return write_reorder(plan, output_folder, new_scratch_folder(spark, "reorder-manifest"), overwrite, data.dtype)
 
 
 def reorder_single_pair(
@@ -236,6 +259,7 @@ def reorder_single_pair(
 
 __all__ = [
     "InvalidPairs",
+    "RepeatedKeys",
     "ReorderPlan",
     "ReorderResult",
     "limit_pairs",
@@ -243,5 +267,6 @@ __all__ = [
     "reorder_embeddings",
     "reorder_single_pair",
     "run_reorder",
+    "check_duplicates",
     "write_reorder",
 ]
