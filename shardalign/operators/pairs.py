@@ -120,6 +120,7 @@ def pair_status(
     listed: DataFrame,
     index_width: int = 4,
     dim: int | None = 64,
+    vector_files: DataFrame | None = None,
 ) -> DataFrame:
     """Whether the reorder accepts each listed pair, and the first reason it does not.
 
@@ -131,7 +132,14 @@ def pair_status(
 
     Only narrow columns are shuffled: keys and positions for the anti join that
     finds missing vectors, and one partial aggregate per file for the counts.
+
+    With ``vector_files`` (``file_name, n_rows, dim`` from ``.npy`` headers,
+    whose rows sit at positions ``0 .. n_rows - 1``) the vectors are not read
+    at all: counts and lengths come from the headers, and a metadata position
+    is missing its vector when it is not below ``n_rows``.
     """
+    if vector_files is not None:
+        return _pair_status_from_headers(metadata, listed, vector_files, index_width, dim)
     m = listed_side(metadata, listed, METADATA).select(
         "src_shard", "row_pos", (~is_valid_key("image_path", index_width)).alias("bad_key")
     )
@@ -166,6 +174,42 @@ def pair_status(
     )
 
 
+def _pair_status_from_headers(
+    metadata: DataFrame, listed: DataFrame, vector_files: DataFrame, index_width: int, dim: int | None
+) -> DataFrame:
+    files = listed.filter(F.col("folder") == EMBEDDINGS).join(pair_numbers(listed), "src_shard", "left_semi")
+    heads = files.select("src_shard", "file_name").join(vector_files, "file_name", "left")
+    wrong = F.lit(False) if dim is None else (F.col("dim") != F.lit(int(dim)))
+    v_agg = heads.groupBy("src_shard").agg(
+        F.sum(F.coalesce("n_rows", F.lit(0))).alias("n_vectors"),
+        F.sum(F.when(wrong & (F.col("n_rows") > 0), F.col("n_rows")).otherwise(F.lit(0))).alias("n_bad_shape"),
+    )
+    m = listed_side(metadata, listed, METADATA).select(
+        "src_shard", "row_pos", (~is_valid_key("image_path", index_width)).alias("bad_key")
+    )
+    m = m.join(F.broadcast(v_agg.select("src_shard", F.col("n_vectors").alias("_n"))), "src_shard", "left")
+    outside = (F.col("row_pos") < 0) | (F.col("row_pos") >= F.coalesce("_n", F.lit(0)))
+    m_agg = m.groupBy("src_shard").agg(
+        F.count(F.lit(1)).alias("n_metadata"),
+        F.count(F.when(F.col("bad_key"), 1)).alias("n_bad_key"),
+        F.count(F.when(outside, 1)).alias("n_missing"),
+    )
+    out = pair_numbers(listed).join(m_agg, "src_shard", "left").join(v_agg, "src_shard", "left")
+    reason = (
+        F.when(z("n_metadata") != z("n_vectors"), F.lit("count_mismatch"))
+        .when(z("n_missing") > 0, F.lit("missing_vector"))
+        .when(z("n_bad_key") > 0, F.lit("bad_key"))
+        .when(z("n_bad_shape") > 0, F.lit("bad_shape"))
+    )
+    return out.select(
+        "src_shard",
+        z("n_metadata").alias("n_metadata"),
+        z("n_vectors").alias("n_vectors"),
+        reason.isNull().alias("success"),
+        reason.alias("reason"),
+    )
+
+
 def run_summary(status: DataFrame) -> DataFrame:
     """Reduce per-pair status to ``n_succeeded, n_failed, failed_shards`` (ascending).
 

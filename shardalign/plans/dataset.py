@@ -5,6 +5,9 @@
 ``image_path`` and any carried columns such as ``caption`` and ``url``).
 ``vectors``: one row per vector (``file_name`` base name, ``row_pos``,
 ``embedding``).
+``vector_files`` (optional): one row per vector file (``file_name``,
+``n_rows``, ``dim``) read from file headers; when present, pairs are validated
+from it and the metadata alone, without scanning the vectors.
 
 Every operator works on this shape, whether it came from real folders (the
 ``.npy`` source and the Parquet reader) or from tables that already describe
@@ -28,6 +31,7 @@ class InferenceOutput:
     embeddings_dir: str = "img_emb"
     metadata_dir: str = "metadata"
     dtype: str | None = None
+    vector_files: DataFrame | None = None
 
     def listed(self) -> DataFrame:
         """The data files of the listing, tagged with folder and shard number.

@@ -136,7 +136,7 @@ def plan_reorder(
     require_paired(pairs)
     if limit is not None:
         listed = small_table(limit_pairs(listed, pairs, limit))
-    status = small_table(pair_status(data.metadata, data.vectors, listed, index_width, dim))
+    status = small_table(pair_status(data.metadata, data.vectors, listed, index_width, dim, data.vector_files))
     if on_error == "fail":
         bad = status.filter(~F.col("success")).orderBy("src_shard").limit(20).collect()
         if bad:

@@ -96,7 +96,8 @@ def read_inference_output(spark: SparkSession, embeddings_folder: str, metadata_
     files = emb.unionByName(meta)
     emb_files = [(r.path, r.size_bytes) for r in emb.select("path", "size_bytes").collect()]
     meta_paths = [r.path for r in meta.select("path").collect()]
-    dtypes = {r.dtype for r in read_npy_headers(spark, emb_files).select("dtype").distinct().collect()} if emb_files else set()
+    heads = _header_table(spark, emb_files)
+    dtypes = {r.dtype for r in heads.select("dtype").distinct().collect()} if emb_files else set()
     element = "double" if any(np.dtype(d) == np.float64 for d in dtypes) else "float"
     dtype = np.dtype(dtypes.pop()).name if len(dtypes) == 1 else None
     return InferenceOutput(
@@ -106,9 +107,20 @@ def read_inference_output(spark: SparkSession, embeddings_folder: str, metadata_
         embeddings_dir=_folder_name(embeddings_folder),
         metadata_dir=_folder_name(metadata_folder),
         dtype=dtype,
+        vector_files=heads.select("file_name", "n_rows", "dim"),
     )
 
 
+def _header_table(spark: SparkSession, files: list[tuple[str, int]]) -> DataFrame:
+    """One row per ``.npy`` file from its header: ``file_name, n_rows, dim, dtype`` (kept as a table)."""
+    from shardalign.session import small_table
+
+    if not files:
+        return spark.createDataFrame([], "file_name string, n_rows bigint, dim bigint, dtype string")
+    width = F.aggregate(F.slice("shape", 2, 64), F.lit(1).cast("bigint"), lambda a, x: a * x)
+    return small_table(read_npy_headers(spark, files).select("file_name", "n_rows", width.alias("dim"), "dtype"))
+
+
 def read_pair(spark: SparkSession, embedding_file: str, metadata_file: str) -> InferenceOutput:
     """A single embedding file and its metadata file as an :class:`InferenceOutput`."""
     emb = list_folder(spark, embedding_file)
