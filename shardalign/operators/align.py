@@ -137,12 +137,20 @@ def shard_fill_stats(placed: DataFrame, large: int = LARGE_GAP) -> DataFrame:
     )
 
 
-def attach_vectors(placed: DataFrame, vectors: DataFrame, listed: DataFrame, max_broadcast_rows: int = 4_000_000) -> DataFrame:
+# Largest number of placed keys broadcast into the positional join: four
+# integers per key, so about 50 MB as a hash relation.
+KEY_BROADCAST_ROWS = 1_000_000
+
+
+def attach_vectors(
+    placed: DataFrame, vectors: DataFrame, listed: DataFrame, max_broadcast_rows: int = KEY_BROADCAST_ROWS
+) -> DataFrame:
     """Give each placed key the vector at its position in the paired embedding file.
 
-    The key side is narrow (two integers per slot).  When a row count shows it
+    The key side is narrow (four integers per slot).  When a row count shows it
     is small enough it is broadcast and the vectors never move for this join;
-    beyond that bound both sides are shuffled on their unique position key.
+    beyond that bound both sides are shuffled on their unique position key,
+    which spreads evenly however the rows are spread over files.
     """
     from shardalign.operators.pairs import EMBEDDINGS
 
