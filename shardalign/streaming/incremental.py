@@ -3,12 +3,13 @@
 The folder listing is read as a stream.  Each micro-batch appends its entries
 to a listing ledger and finds the pairs that became complete (both files
 listed) and have not been handled yet.  Those pairs are validated and their
-status appended to a status table.  The image shards that their valid keys
-touch are then rebuilt from all valid pairs seen so far: the slot rows of
-those shards replace their partitions of a slot table (dynamic partition
-overwrite), and their ``.npy`` files are rewritten from it under temporary
-names and renamed over the old ones.  Shards no new pair touches are left
-alone, so a batch costs in proportion to the shards it changes.
+status appended to a status table, and a narrow table records which image
+shards each valid pair feeds.  The image shards the new pairs touch are then
+rebuilt from the valid pairs that feed them: the slot rows of those shards
+replace their partitions of a slot table (dynamic partition overwrite), and
+their ``.npy`` files are rewritten from it under temporary names and renamed
+over the old ones.  Shards no new pair touches, and pairs that feed none of
+them, are left alone, so a batch costs in proportion to what it changes.
 
 The stream checkpoint and every table live in one work folder on shared
 storage; after a restart the status table tells which pairs are done, so no
@@ -60,6 +61,7 @@ def incremental_reorder(
     """
     work = work.rstrip("/")
     listing_path, status_path, slots_path = f"{work}/listing", f"{work}/status", f"{work}/slots"
+    feeds_path = f"{work}/feeds"
     element = element_type_of(vectors)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -75,9 +77,15 @@ def incremental_reorder(
         new_listed = small_table(listed.join(new_pairs, "src_shard", "left_semi"))
         status = small_table(pair_status(metadata, vectors, new_listed, index_width, dim))
         status.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("append").parquet(status_path)
-        touched = placed_keys(metadata, new_listed, status, index_width).select("img_shard").distinct()
+        # Which image shards each new valid pair places keys into (narrow, kept as a table).
+        feeds_new = placed_keys(metadata, new_listed, status, index_width).select("src_shard", "img_shard").distinct()
+        feeds_new.write.mode("append").parquet(feeds_path)
+        feeds = spark.read.parquet(feeds_path)
+        touched = feeds.join(F.broadcast(new_pairs), "src_shard", "left_semi").select("img_shard").distinct()
+        # Only the pairs that feed a touched shard are read again.
+        feeding = feeds.join(touched, "img_shard", "left_semi").select("src_shard").distinct()
         all_status = small_table(spark.read.parquet(status_path).drop("batch_id").distinct())
-        done_listed = small_table(listed.join(all_status.select("src_shard"), "src_shard", "left_semi"))
+        done_listed = small_table(listed.join(F.broadcast(feeding), "src_shard", "left_semi"))
         placed = placed_keys(metadata, done_listed, all_status, index_width).join(touched, "img_shard", "left_semi")
         slots = fill_gaps(attach_vectors(placed, vectors, done_listed), dim, element, output_shard_width)
         (
