@@ -19,6 +19,7 @@ Steps:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,12 +85,19 @@ class ReorderPlan:
     pairs: DataFrame
     status: DataFrame
     placed: DataFrame
-    slots: DataFrame
     manifest: DataFrame
     dropped: DataFrame
     dim: int
     index_width: int
     output_shard_width: int
+    vectors: DataFrame
+    element_type: object
+
+    @cached_property
+    def slots(self) -> DataFrame:
+        """Built on first use, so plans that need only the keys never touch a vector."""
+        placed_vectors = attach_vectors(self.placed, self.vectors, self.listed)
+        return fill_gaps(placed_vectors, self.dim, self.element_type, self.output_shard_width)
 
 
 def limit_pairs(listed: DataFrame, pairs: DataFrame, limit: int | None) -> DataFrame:
@@ -143,19 +151,18 @@ def plan_reorder(
             detail = ", ".join(f"{r.src_shard}: {r.reason}" for r in bad)
             raise InvalidPairs(f"invalid input pairs ({detail})")
     placed = placed_keys(data.metadata, listed, status, index_width)
-    element = element_type_of(data.vectors)
-    slots = fill_gaps(attach_vectors(placed, data.vectors, listed), dim, element, output_shard_width)
     return ReorderPlan(
         listed=listed,
         pairs=pairs,
         status=status,
         placed=placed,
-        slots=slots,
         manifest=reorder_manifest(placed, dim, output_shard_width),
         dropped=dropped_duplicates(placed),
         dim=dim,
         index_width=index_width,
         output_shard_width=output_shard_width,
+        vectors=data.vectors,
+        element_type=element_type_of(data.vectors),
     )
 
 
