@@ -219,3 +219,12 @@ def write_inference_layout(spark: SparkSession, folder: str, num_shards: int = 8
     return meta.join(vec, ["new_shard", "row_pos"]).select(
         "new_shard", F.col("row_pos").alias("new_row"), "image_path", "caption", "url", "embedding"
     )
+
+
+def fill_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The reorder's slot rows computed in memory, without writing any file.
+
+    The same placement and gap filling as :func:`reorder_embeddings`, for a
+    caller that consumes the dense rows as a DataFrame.
+    """
+    return _plan(spark, folder).slots.select(*SLOT_COLUMNS)
