@@ -97,7 +97,8 @@ class NpyReader(DataSourceReader):
     def __init__(self, options: dict, schema: StructType):
         self.files = json.loads(options["files"])
         self.mode = options.get("mode", "rows")
-        self.split_bytes = int(options.get("splitBytes", TARGET_SPLIT_BYTES))
+        # Spark hands data-source options over with lower-cased keys.
+        self.split_bytes = int(options.get("splitbytes", TARGET_SPLIT_BYTES))
         self.element = "double" if "double" in schema.simpleString() else "float"
 
     def partitions(self):

@@ -33,7 +33,9 @@ def test_npy_round_trip(spark, scratch, dtype):
     np.save(os.path.join(scratch, "img_emb_4.npy"), np.zeros((0, 5), dtype=dtype))
     element = "double" if dtype == "float64" else "float"
     # A tiny split size cuts the file into many row ranges.
-    rows = read_npy(spark, _files(spark, scratch), element, split_bytes=64).collect()
+    df = read_npy(spark, _files(spark, scratch), element, split_bytes=64)
+    assert df.rdd.getNumPartitions() > 2
+    rows = df.collect()
     got = sorted((r.row_pos, r.embedding) for r in rows if r.file_name == "img_emb_3.npy")
     assert [p for p, _ in got] == list(range(37))
     back = np.array([e for _, e in got], dtype=np.float64)
