@@ -82,7 +82,22 @@ def resume_reorder(
     slots = plan.slots.join(redo, "img_shard", "left_semi")
     write_npy_shards(slots, output_folder, f"{work}/manifest", dim, dtype=dtype, overwrite=True)
     named = files.select("file_name")
-    leftovers = list_folder(spark, output_folder).select(F.substring_index("path", "/", -1).alias("file_name")).join(
+    stale = list_folder(spark, output_folder).select(F.substring_index("path", "/", -1).alias("file_name")).join(
         named, "file_name", "left_anti"
     )
-    return ResumeResult(output_folder, files, plan.status, leftovers)
+    hidden = spark.createDataFrame([(n,) for n in _hidden_entries(output_folder)], "file_name string")
+    return ResumeResult(output_folder, files, plan.status, stale.unionByName(hidden))
+
+
+def _hidden_entries(folder: str) -> list[str]:
+    """Names in ``folder`` starting with ``_`` or ``.`` (temporary folders of attempts, markers).
+
+    Spark's file listing skips such names, so they are listed here directly.
+    """
+    from pyarrow import fs as pafs
+
+    from shardalign.sources.npy import _filesystem
+
+    filesystem, root = _filesystem(folder)
+    entries = filesystem.get_file_info(pafs.FileSelector(root, recursive=False, allow_not_found=True))
+    return sorted(e.base_name for e in entries if e.base_name.startswith(("_", ".")))
