@@ -36,7 +36,7 @@ def _keys_by_position(metadata: DataFrame) -> DataFrame:
 def with_image_path(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     """Attach the metadata key at the same file number and position (null when absent)."""
     tagged = rows.withColumn("_fnum", file_number("file_name"))
-    return lookup(tagged, _keys_by_position(metadata), ["_fnum", "row_pos"]).drop("_fnum")
+    return lookup(tagged, _keys_by_position(metadata), ["_fnum", "row_pos"], unique=True).drop("_fnum")
 
 
 def check_vector_shapes(vectors: DataFrame, dim: int = 64) -> DataFrame:
@@ -104,12 +104,12 @@ def duplicate_keys(metadata: DataFrame, vectors: DataFrame, index_width: int = 4
     rows = m.join(bounded_broadcast(per_key), "image_path")
     rows = rows.withColumn("kept", (F.col("_fnum") == F.col("_kept._fnum")) & (F.col("row_pos") == F.col("_kept.row_pos")))
     vec = vectors.select(file_number("file_name").alias("_fnum"), "row_pos", "embedding")
-    own = lookup(rows, vec, ["_fnum", "row_pos"])
+    own = lookup(rows, vec, ["_fnum", "row_pos"], unique=True)
     kept_vec = vec.select(
         F.col("_fnum").alias("_kfnum"), F.col("row_pos").alias("_krow"), F.col("embedding").alias("_kept_emb")
     )
     own = own.withColumn("_kfnum", F.col("_kept._fnum")).withColumn("_krow", F.col("_kept.row_pos"))
-    both = lookup(own, kept_vec, ["_kfnum", "_krow"])
+    both = lookup(own, kept_vec, ["_kfnum", "_krow"], unique=True)
     present = F.col("embedding").isNotNull() & F.col("_kept_emb").isNotNull()
     same = F.when(present & F.col("kept"), F.lit(True)).when(
         present, F.coalesce(vectors_equal("embedding", "_kept_emb"), F.lit(False))

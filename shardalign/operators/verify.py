@@ -88,5 +88,5 @@ def verify_sample(
     Output: ``src_shard, src_row, image_path, verdict``.
     """
     c = _slot_of(sample_rows(checked, fraction, seed), shard_width)
-    j = lookup(c, _reordered_slots(reordered), ["img_shard", "img_index"])
+    j = lookup(c, _reordered_slots(reordered), ["img_shard", "img_index"], unique=True)
     return j.select("src_shard", "src_row", "image_path", _verdict().alias("verdict"))

@@ -69,6 +69,7 @@ def lookup(
     large: DataFrame,
     keys: list[str],
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    unique: bool = False,
 ) -> DataFrame:
     """``small LEFT JOIN large USING keys`` where ``small`` holds few rows of interest.
 
@@ -76,9 +77,14 @@ def lookup(
     ``large`` where it is read, so the large side is never shuffled; the
     matching rows are then joined back to ``small``.  Beyond the bound the
     left join is left to the optimizer.
+
+    ``unique=True`` declares that ``keys`` identify at most one row of
+    ``large``; the matching rows (then no more than the distinct keys) are
+    broadcast back as well, so many rows of ``small`` sharing one key never
+    meet in one task.
     """
     wanted = small.select(*keys).distinct()
     if wanted.count() > max_rows:
         return small.join(large, keys, "left")
     hits = large.join(F.broadcast(wanted), keys, "inner")
-    return small.join(hits, keys, "left")
+    return small.join(F.broadcast(hits) if unique else hits, keys, "left")
