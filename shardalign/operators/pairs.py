@@ -99,15 +99,26 @@ def listed_side(rows: DataFrame, listed: DataFrame, folder: str) -> DataFrame:
     return rows.join(F.broadcast(names), "file_name")
 
 
-def check_row_counts(metadata: DataFrame, vectors: DataFrame, listed: DataFrame) -> DataFrame:
+def check_row_counts(
+    metadata: DataFrame, vectors: DataFrame, listed: DataFrame, vector_files: DataFrame | None = None
+) -> DataFrame:
     """Rows of each side per listed pair; a pair succeeds only when the counts match.
 
     Output: ``src_shard, n_metadata, n_vectors, success``.  Counts are partial
     aggregates per file, so only one small row per file crosses the shuffle.
+    With ``vector_files`` (``file_name, n_rows`` from ``.npy`` headers) the
+    vector counts come from the headers and no vector is read; an empty file
+    then counts as zero even though it has no rows to group.
     """
     both = pair_numbers(listed)
     nm = listed_side(metadata, listed, METADATA).groupBy("src_shard").agg(F.count(F.lit(1)).alias("n_metadata"))
-    nv = listed_side(vectors, listed, EMBEDDINGS).groupBy("src_shard").agg(F.count(F.lit(1)).alias("n_vectors"))
+    if vector_files is None:
+        nv = listed_side(vectors, listed, EMBEDDINGS).groupBy("src_shard").agg(F.count(F.lit(1)).alias("n_vectors"))
+    else:
+        files = listed.filter(F.col("folder") == EMBEDDINGS).select("src_shard", "file_name")
+        nv = files.join(vector_files, "file_name", "left").groupBy("src_shard").agg(
+            F.sum(F.coalesce("n_rows", F.lit(0))).alias("n_vectors")
+        )
     out = both.join(nm, "src_shard", "left").join(nv, "src_shard", "left")
     n_m = F.coalesce("n_metadata", F.lit(0)).cast("bigint")
     n_v = F.coalesce("n_vectors", F.lit(0)).cast("bigint")

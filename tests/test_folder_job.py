@@ -63,3 +63,15 @@ def test_folder_reorder_and_verify(spark, scratch, inference_output):
     bad = verify_folders(spark, f"{root}/img_emb", f"{root}/metadata", out, index_width=4, shard_width=5).collect()
     # Only the dropped copy of the repeated key differs from what its slot holds.
     assert [(r.src_shard, r.src_row, r.reason) for r in bad] == [(1, 3, "mismatch")]
+
+
+def test_row_counts_from_headers_equal_scanned_counts(spark, inference_output):
+    from shardalign.operators.pairs import check_row_counts
+    from shardalign.sources.inference_output import read_inference_output
+
+    root, _, _ = inference_output
+    d = read_inference_output(spark, f"{root}/img_emb", f"{root}/metadata")
+    listed = d.listed()
+    scanned = sorted(map(tuple, check_row_counts(d.metadata, d.vectors, listed).collect()))
+    from_headers = sorted(map(tuple, check_row_counts(d.metadata, d.vectors, listed, d.vector_files).collect()))
+    assert scanned == from_headers == [(0, 4, 4, True), (1, 4, 4, True)]
