@@ -7,7 +7,7 @@ which its documents fill the target, and a filter on the point does the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardalign.llm.tables import documents, stored
@@ -61,6 +61,32 @@ def source_targets(sizes: DataFrame, weights: list[float], most: float) -> DataF
     return weighted.withColumn("target", F.least(limit, F.col("weight") * level)).drop("weight")
 
 
+def point(id_col: str) -> Column:
+    """The fixed pseudo-random point of a document."""
+    return F.shiftrightunsigned(F.xxhash64(id_col), 64 - LEVEL_BITS * LEVELS)
+
+
+def sized(df: DataFrame, id_col: str, source_col: str, text_col: str) -> DataFrame:
+    """``id``, ``source``, ``size`` in words and ``point`` of every row, written once."""
+    size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+    return stored(df.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), point(id_col).alias("point")), "sizes")
+
+
+def source_cuts(rows: DataFrame, weights: list[float], most: float) -> DataFrame:
+    """For each source (``of``) its target, the ``copies`` of every document, and the ``cut`` below which there is one more."""
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    cuts = (
+        source_targets(sizes, weights, most)
+        .withColumn("copies", copies)
+        .withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size"))
+        .withColumn("cut", F.lit(0).cast("long"))
+    )
+    for level in range(1, LEVELS + 1):
+        cuts = stored(_refined(rows, cuts, LEVEL_BITS * (LEVELS - level), last=level == LEVELS), "cuts")
+    return cuts.withColumnRenamed("source", "of")
+
+
 def mix_sources(
     df: DataFrame,
     weights: list[float],
@@ -81,32 +107,33 @@ def mix_sources(
     empty texts have no words; a null source is a source of its own.  Other
     columns are ignored.
     """
-    rows = stored(
-        df.select(
-            F.col(id_col).alias("id"),
-            F.col(source_col).alias("source"),
-            F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.shiftrightunsigned(F.xxhash64(id_col), 64 - LEVEL_BITS * LEVELS).alias("point"),
-        ),
-        "sizes",
-    )
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    cuts = (
-        source_targets(sizes, weights, most)
-        .withColumn("copies", copies)
-        .withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size"))
-        .withColumn("cut", F.lit(0).cast("long"))
-    )
-    for level in range(1, LEVELS + 1):
-        cuts = stored(_refined(rows, cuts, LEVEL_BITS * (LEVELS - level), last=level == LEVELS), "cuts")
-    cut = cuts.withColumnRenamed("source", "of")
+    rows = sized(df, id_col, source_col, text_col)
     taken = F.col("size") * (F.col("copies") + (F.col("point") < F.col("cut")).cast("long"))
-    return rows.join(cut, F.col("source").eqNullSafe(F.col("of"))).select(
+    return rows.join(source_cuts(rows, weights, most), F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("id").alias(id_col), "source", "size", "source_size", "target", taken.alias("taken")
     )
 
 
+def repeat_to_mix(
+    df: DataFrame,
+    weights: list[float],
+    most: float = 3,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows of ``df`` as often as ``mix_sources`` takes them, with the columns of ``df``.
+
+    Only the sources' thresholds are joined, so texts are not shuffled.
+    """
+    cuts = source_cuts(sized(df, id_col, source_col, text_col), weights, most)
+    plan = cuts.select("of", F.struct("copies", "cut").alias("plan"))
+    whole = df.select(F.struct("*").alias("row"))
+    joined = whole.join(plan, F.col(f"row.{source_col}").eqNullSafe(F.col("of")))
+    times = F.col("plan.copies") + (point(f"row.{id_col}") < F.col("plan.cut")).cast("long")
+    return joined.select("row", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("row.*")
+
+
 def _refined(rows: DataFrame, cuts: DataFrame, below: int, last: bool) -> DataFrame:
     """Move each source's ``cut`` up to the range of points in which ``rest`` words are reached.
 
