@@ -28,7 +28,7 @@ SHINGLE_WORDS = 5
 TOKENS = 64
 
 # Levels of a path before sets first meet, levels added where too many meet, and how often that is done.
-FIRST_LEVELS, MORE_LEVELS, EXTENSIONS = 5, 3, 2
+FIRST_LEVELS, MORE_LEVELS, EXTENSIONS = 4, 3, 2
 
 # Sets that are compared directly where they meet, and sets that one task checks against as many others.
 FEW, TILE = 50, 1000
@@ -88,12 +88,14 @@ def mixed_once(x: np.ndarray) -> np.ndarray:
 def runs_needed(threshold: float, recall: float) -> int:
     """Roots from which two sets of similarity ``threshold`` share a whole path with probability ``recall``.
 
-    A path goes on with one sampled token, or in half of the cases with two.
+    A path goes on with one sampled token, or in a quarter of the cases with
+    two.  Only sets in large groups follow it further, where each has many others
+    to be connected by.
     """
     survives = 1.0
-    for _ in range(FIRST_LEVELS + MORE_LEVELS * EXTENSIONS):
+    for _ in range(FIRST_LEVELS):
         lost = 1 - threshold * survives
-        survives = 1 - (lost + lost * lost) / 2
+        survives = 1 - (3 * lost + lost * lost) / 4
     return ceil(log(1 - recall) / log(1 - survives))
 
 
@@ -101,7 +103,7 @@ def follow(paths: np.ndarray, rows: np.ndarray, tokens: np.ndarray, levels: int)
     """Extend paths by ``levels`` tokens.  Which places are sampled depends on the path alone."""
     for _ in range(levels):
         draw = mixed(paths + np.uint64(_BASE))
-        twice = np.flatnonzero(draw >> np.uint64(63))
+        twice = np.flatnonzero(draw >> np.uint64(62) == 0)
         place = np.r_[draw % np.uint64(TOKENS), (draw >> np.uint64(20))[twice] % np.uint64(TOKENS)].astype(np.int64)
         rows, paths = np.r_[rows, rows[twice]], np.r_[paths, paths[twice]]
         paths = mixed(paths * np.uint64(_BASE) + (place.astype(np.uint64) << np.uint64(32)) + tokens[rows, place])
