@@ -38,7 +38,7 @@ def grams(text: str) -> np.ndarray:
     # Signs and digits say little about the language and much about junk.
     raw = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8).astype(np.uint32)
     raw = raw[((raw >= 97) & (raw <= 122)) | (raw >= 128) | (raw <= 32)]
-    if len(raw) < 3:
+    if len(raw) < 3 or not (raw > 32).any():
         return np.zeros(0, np.int64)
     joined = raw[:-2] << 16 | raw[1:-1] << 8 | raw[2:]
     return ((joined * np.uint32(2654435761)) >> np.uint32(32 - GRAM_BITS)).astype(np.int64)

@@ -99,7 +99,7 @@ class WordTokenizer:
         begins, sizes = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
         upto = np.cumsum(sizes)
         take = np.arange(upto[-1] if len(upto) else 0) + np.repeat(begins - upto + sizes, sizes)
-        bounds = np.r_[0, upto][np.cumsum([len(f) for f in found])]
+        bounds = np.r_[0, upto][np.cumsum([len(f) for f in found], dtype=np.int64)]
         return self.ids[take], np.diff(np.r_[0, bounds])
 
 

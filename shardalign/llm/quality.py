@@ -144,12 +144,11 @@ def classify(
 
     kind = rows.schema["id"].dataType.simpleString()
     learned = training.mapInArrow(features, f"id {kind}, label int, text array<float>, metadata array<float>").toArrow().sort_by("id")
-    views = [np.array(learned[c].to_pylist(), float).reshape(len(learned), -1) for c in ("text", "metadata")]
     marks = learned["label"].to_numpy()
     if not len(marks) or marks.max() < 0:
         constant = {c: F.lit(0.5) for c in ("text_score", "metadata_score", "score")}
         return rows.select(F.col("id").alias(id_col)).withColumns(constant)
-    model = co_train(views, marks)
+    model = co_train([np.array(learned[c].to_pylist(), float) for c in ("text", "metadata")], marks)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
