@@ -46,7 +46,7 @@ def placed_keys(
     output, one row per pair, so it is broadcast.
     """
     valid = status.filter("success").select("src_shard")
-    m = listed_side(metadata, listed, METADATA).join(F.broadcast(valid), "src_shard", "left_semi")
+    m = listed_side(metadata, listed, METADATA).join(valid, "src_shard", "left_semi")
     return split_keys(m, index_width).select(
         "src_shard", F.col("row_pos").alias("src_row"), "image_path", "img_shard", "img_index"
     )
@@ -57,11 +57,15 @@ def _slot_order() -> Window:
 
 
 def keep_first(placed: DataFrame) -> DataFrame:
-    """One row per slot: a repeated slot keeps its lowest ``(src_shard, src_row)``."""
-    w = _slot_order()
-    return placed.withColumn("_prev", F.lag("img_index").over(w)).filter(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("img_index"))
-    ).drop("_prev")
+    """One row per slot: a repeated slot keeps its lowest ``(src_shard, src_row)``.
+
+    A partial aggregate, so that a key repeated on very many rows shrinks to one
+    row a task before anything is shuffled.
+    """
+    slot = ["img_shard", "img_index"]
+    others = [c for c in placed.columns if c not in (*slot, "src_shard", "src_row")]
+    first = F.min(F.struct("src_shard", "src_row", *others)).alias("_first")
+    return placed.groupBy(*slot).agg(first).select(*slot, "_first.*").select(*placed.columns)
 
 
 def dropped_duplicates(placed: DataFrame) -> DataFrame:

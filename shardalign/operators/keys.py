@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardalign.functions.keys import is_digits, is_valid_key, key_problem, make_key
 from shardalign.functions.paths import tar_file_name
-from shardalign.session import bounded_broadcast
+from shardalign.session import bounded_broadcast, written_table
 
 
 def resolve_key(df: DataFrame) -> DataFrame:
@@ -177,7 +177,7 @@ def spanning_shards(keys: DataFrame) -> DataFrame:
 
 
 # Relative standard deviation asked of the distinct-count sketch.
-APPROX_RSD = 0.02
+APPROX_RSD = 0.01
 
 
 def approx_distinct_keys(metadata: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
@@ -202,7 +202,7 @@ def key_file_consistency(metadata: DataFrame, samples: DataFrame, key_length: in
     k = F.col("image_path")
     full = metadata.filter(F.coalesce(is_digits(k) & (F.length(k) == int(key_length)), F.lit(False)))
     attempted = samples.groupBy(F.col("key").alias("image_path")).agg(F.count(F.lit(1)).alias("_n")).select("image_path")
-    unknown = full.join(attempted, "image_path", "left_anti")
+    unknown = full.join(written_table(attempted), "image_path", "left_anti")
     tars = samples.groupBy("tar_name").agg(F.count(F.lit(1)).alias("_n")).select("tar_name", F.lit(True).alias("tar_exists"))
     j = unknown.withColumn("tar_name", F.concat(F.left(k, F.lit(int(shard_width))), F.lit(".tar"))).join(
         tars, "tar_name", "left"
@@ -213,10 +213,11 @@ def key_file_consistency(metadata: DataFrame, samples: DataFrame, key_length: in
 def caption_mismatch(metadata: DataFrame, current: DataFrame) -> DataFrame:
     """Metadata rows whose caption differs from the current sample caption of the same key.
 
-    Exact comparison; two nulls are equal.  ``current`` has one row per key.
+    Exact comparison; two nulls are equal.  ``current`` has one row per key; it
+    is written first, so that a key on very many rows can be split in the join.
     """
     s = current.select(F.col("key").alias("image_path"), F.col("caption").alias("sample_caption"))
-    j = metadata.select("file_name", "row_pos", "image_path", F.col("caption").alias("meta_caption")).join(s, "image_path")
+    j = metadata.select("file_name", "row_pos", "image_path", F.col("caption").alias("meta_caption")).join(written_table(s), "image_path")
     return j.filter(~F.col("meta_caption").eqNullSafe(F.col("sample_caption"))).select(
         "file_name", "row_pos", "image_path", "meta_caption", "sample_caption"
     )

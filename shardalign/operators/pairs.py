@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardalign.session import bounded_broadcast
 from shardalign.functions.keys import is_valid_key
 from shardalign.functions.paths import EMBEDDING_FILE, METADATA_FILE, data_file_pattern
 
@@ -79,24 +80,27 @@ def pair_shards(listed: DataFrame) -> DataFrame:
 def require_paired(pairs: DataFrame) -> None:
     """Raise :class:`PairingError` if any shard number is unpaired or repeated.
 
-    Collects only the offending shard numbers (at most one per file).
+    Only their number and the first 20 reach the driver.
     """
-    bad = pairs.filter(F.col("status") != "paired").orderBy("src_shard").collect()
-    if bad:
-        detail = ", ".join(f"{r.src_shard}: {r.status}" for r in bad[:20])
-        raise PairingError(f"{len(bad)} shard numbers do not pair up ({detail})")
+    bad = pairs.filter(F.col("status") != "paired")
+    first = bad.orderBy("src_shard").limit(20).collect()
+    if first:
+        detail = ", ".join(f"{r.src_shard}: {r.status}" for r in first)
+        raise PairingError(f"{bad.count()} shard numbers do not pair up ({detail})")
 
 
-def listed_side(rows: DataFrame, listed: DataFrame, folder: str) -> DataFrame:
+def listed_side(rows: DataFrame, listed: DataFrame, folder: str, paired: bool = True) -> DataFrame:
     """Rows of the listed files of one folder, tagged with ``src_shard``.
 
-    Only shard numbers present in both folders count.  ``listed`` has one row
-    per file (its size is checked by :func:`~shardalign.session.small_table`),
-    so it is broadcast and the data rows are never shuffled here.
+    With ``paired`` only shard numbers present in both folders count.  ``listed``
+    is a written table with one row per file: while it is small the optimizer
+    broadcasts it, and the data rows are not shuffled here.
     """
-    both = listed.groupBy("src_shard").agg(F.countDistinct("folder").alias("n_folders")).filter("n_folders = 2")
-    names = listed.filter(F.col("folder") == folder).join(both, "src_shard", "left_semi").select("file_name", "src_shard")
-    return rows.join(F.broadcast(names), "file_name")
+    names = listed.filter(F.col("folder") == folder)
+    if paired:
+        names = names.join(pair_numbers(listed), "src_shard", "left_semi")
+    names = names.select("file_name", "src_shard")
+    return rows.join(names, "file_name")
 
 
 def check_row_counts(
@@ -198,7 +202,7 @@ def _pair_status_from_headers(
     m = listed_side(metadata, listed, METADATA).select(
         "src_shard", "row_pos", (~is_valid_key("image_path", index_width)).alias("bad_key")
     )
-    m = m.join(F.broadcast(v_agg.select("src_shard", F.col("n_vectors").alias("_n"))), "src_shard", "left")
+    m = m.join(bounded_broadcast(v_agg.select("src_shard", F.col("n_vectors").alias("_n"))), "src_shard", "left")
     outside = (F.col("row_pos") < 0) | (F.col("row_pos") >= F.coalesce("_n", F.lit(0)))
     m_agg = m.groupBy("src_shard").agg(
         F.count(F.lit(1)).alias("n_metadata"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shardalign.functions.keys import is_digits
 from shardalign.functions.urls import normalise_message, url_host
-from shardalign.session import bounded_broadcast
+from shardalign.session import written_table
 
 SUCCESS = "success"
 FAILED_DOWNLOAD = "failed_to_download"
@@ -24,7 +24,7 @@ SAMPLE_COLUMNS = ["key", "tar_name", "url", "caption", "status", "error_message"
 PERCENTILE_ACCURACY = 10_000
 
 
-def current_samples(samples: DataFrame) -> DataFrame:
+def current_samples(samples: DataFrame, image: str = "bytes") -> DataFrame:
     """One current row per key, plus ``n_attempts`` (distinct attempts of the key).
 
     Exact repeats count once.  The latest attempt is the maximum of a struct
@@ -32,9 +32,15 @@ def current_samples(samples: DataFrame) -> DataFrame:
     table order (a value beats a null), so ties resolve the same way on every
     run.  An upsert by key: a later attempt
     replaces an earlier one.
+
+    ``image="digest"`` replaces the bytes by their SHA-256 where they are read,
+    so that only digests are shuffled.  ``image="none"`` does not read them: the
+    column is left out, and attempts that differ in their image alone count
+    once.  The image is the last to break a tie, so no other column changes.
     """
-    others = [c for c in SAMPLE_COLUMNS if c not in ("key", "fetched_at")]
-    attempts = samples.select(*SAMPLE_COLUMNS).distinct()
+    columns = [c for c in SAMPLE_COLUMNS if c != "image" or image != "none"]
+    others = [c for c in columns if c not in ("key", "fetched_at")]
+    attempts = samples.select(*[F.sha2(c, 256).alias(c) if c == "image" and image == "digest" else c for c in columns]).distinct()
     order = F.struct(
         F.col("fetched_at").alias("_t"), (F.col("status") == SUCCESS).alias("_ok"), *[F.col(c) for c in others]
     )
@@ -44,7 +50,7 @@ def current_samples(samples: DataFrame) -> DataFrame:
         *[F.col(f"_l.{c}").alias(c) for c in others if c != "fetched_at"],
         F.col("_l._t").alias("fetched_at"),
         "n_attempts",
-    ).select(*SAMPLE_COLUMNS, "n_attempts")
+    ).select(*columns, "n_attempts")
 
 
 def download_status_by_shard(current: DataFrame) -> DataFrame:
@@ -82,19 +88,14 @@ def successful(current: DataFrame) -> DataFrame:
 
 
 def duplicate_image_payloads(current: DataFrame) -> DataFrame:
-    """Successful keys whose image bytes equal another key's.
+    """Successful keys whose image equals another key's: ``key, tar_name, n_same, first_key``.
 
-    Candidates are found by grouping a SHA-256 of the bytes (a partial
-    aggregate); only candidate rows are then grouped by the bytes themselves, so
-    the result is exact.  Output: ``key, tar_name, n_same, first_key``.
+    ``current`` holds SHA-256 digests as ``image``.  The repeated digests are a
+    written table, so that one on very many keys can be split where it is joined.
     """
-    ok = successful(current).select("key", "tar_name", "image", F.sha2("image", 256).alias("_h"))
-    cand_h = ok.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).filter("_c > 1").select("_h")
-    cand = ok.join(bounded_broadcast(cand_h), "_h", "left_semi")
-    groups = cand.groupBy("_h", "image").agg(F.count(F.lit(1)).alias("n_same"), F.min("key").alias("first_key")).filter(
-        "n_same > 1"
-    )
-    return cand.join(groups, ["_h", "image"]).select("key", "tar_name", F.col("n_same").cast("bigint"), "first_key")
+    ok = successful(current).select("key", "tar_name", "image")
+    groups = ok.groupBy("image").agg(F.count(F.lit(1)).alias("n_same"), F.min("key").alias("first_key")).filter("n_same > 1")
+    return ok.join(written_table(groups), "image").select("key", "tar_name", F.col("n_same").cast("bigint"), "first_key")
 
 
 def image_size_quantiles(current: DataFrame) -> DataFrame:
@@ -112,15 +113,11 @@ def nine_digit(key_col: str) -> Column:
     return F.coalesce(is_digits(k) & (F.length(k) == 9), F.lit(False))
 
 
-def approx_failure_share_by_tar(current: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per tar: an estimate of distinct keys and the share of keys whose latest attempt failed.
+def approx_failure_share_by_tar(current: DataFrame) -> DataFrame:
+    """Per tar: its distinct keys and the share of those whose latest attempt failed.
 
-    ``current`` has one row per key.  The distinct count is a HyperLogLog++
-    sketch, so memory per tar is fixed; the share divides exact counts.
+    ``current`` has one row per key, so plain counts are exact and take no more
+    memory than estimates.
     """
-    s = current.groupBy("tar_name").agg(
-        F.approx_count_distinct("key", rsd).alias("approx_keys"),
-        F.count(F.lit(1)).alias("_n"),
-        F.count(F.when(F.col("status") != SUCCESS, 1)).alias("_failed"),
-    )
-    return s.select("tar_name", F.col("approx_keys").cast("bigint"), (F.col("_failed") / F.col("_n")).alias("approx_failed_share"))
+    failed = F.count(F.when(F.col("status") != SUCCESS, 1)) / F.count(F.lit(1))
+    return current.groupBy("tar_name").agg(F.count("key").alias("approx_keys"), failed.alias("approx_failed_share"))

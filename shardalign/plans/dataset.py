@@ -36,12 +36,12 @@ class InferenceOutput:
     def listed(self) -> DataFrame:
         """The data files of the listing, tagged with folder and shard number.
 
-        Evaluated once and held as a small local table (one row per file).
+        Evaluated once and kept as a written table (one row per file).
         """
         from shardalign.operators.pairs import data_files
-        from shardalign.session import small_table
+        from shardalign.session import written_table
 
-        return small_table(data_files(self.files, self.embeddings_dir, self.metadata_dir))
+        return written_table(data_files(self.files, self.embeddings_dir, self.metadata_dir))
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> "InferenceOutput":

@@ -15,18 +15,18 @@ from shardalign.tables import read_table
 SAMPLES_PER_SHARD = 100_000
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return S.current_samples(read_table(spark, folder, "image_samples"))
+def _current(spark: SparkSession, folder: str, image: str = "none") -> DataFrame:
+    return S.current_samples(read_table(spark, folder, "image_samples"), image)
 
 
 def current_samples(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per sample key after merging retries and repeats."""
-    return _current(spark, folder)
+    return _current(spark, folder, "bytes")
 
 
 def download_status_by_shard(spark: SparkSession, folder: str) -> DataFrame:
     """Final successes and failures per tar shard."""
-    return S.download_status_by_shard(_current(spark, folder))
+    return S.download_status_by_shard(_current(spark, folder, "digest"))
 
 
 def download_error_reasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def failure_rate_by_host(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_image_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Successful keys whose image bytes equal another key's."""
-    return S.duplicate_image_payloads(_current(spark, folder))
+    return S.duplicate_image_payloads(_current(spark, folder, "digest"))
 
 
 def image_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def image_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_failure_share_by_tar(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct keys and failed share per tar shard."""
+    """Distinct keys and failed share per tar shard."""
     return S.approx_failure_share_by_tar(_current(spark, folder))
 
 

@@ -52,14 +52,14 @@ def unmatched_rows(spark: SparkSession, folder: str) -> DataFrame:
 def read_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Metadata rows of the listed metadata files, tagged with shard number and position."""
     d = InferenceOutput.from_tables(spark, folder)
-    m = P.listed_side(d.metadata, _listed(d), P.METADATA)
+    m = P.listed_side(d.metadata, _listed(d), P.METADATA, paired=False)
     return m.select("src_shard", F.col("row_pos").alias("src_row"), "image_path", "caption", "url")
 
 
 def read_vector_files(spark: SparkSession, folder: str) -> DataFrame:
     """Vector rows of the listed embedding files with shard number, position and length."""
     d = InferenceOutput.from_tables(spark, folder)
-    v = P.listed_side(d.vectors, _listed(d), P.EMBEDDINGS)
+    v = P.listed_side(d.vectors, _listed(d), P.EMBEDDINGS, paired=False)
     return v.select(
         "src_shard", F.col("row_pos").alias("src_row"), F.size("embedding").cast("int").alias("dim"), "embedding"
     )

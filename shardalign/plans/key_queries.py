@@ -55,7 +55,7 @@ def preview_example_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Up to two seeded random keys from every listed metadata file."""
     d = InferenceOutput.from_tables(spark, folder)
     listed = d.listed().filter(F.col("folder") == P.METADATA).select("file_name", "src_shard")
-    m = K.resolve_key(d.metadata).join(F.broadcast(listed), "file_name").select(
+    m = K.resolve_key(d.metadata).join(listed, "file_name").select(
         "src_shard", F.col("row_pos").alias("src_row"), "image_path"
     )
     return K.example_keys(m, PREVIEW_ROWS, PREVIEW_SEED)
@@ -70,7 +70,7 @@ def spanning_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Image shards whose keys come from more than one listed metadata file."""
     d = InferenceOutput.from_tables(spark, folder)
     listed = d.listed().filter(F.col("folder") == P.METADATA).select("file_name", "src_shard")
-    m = d.metadata.join(F.broadcast(listed), "file_name")
+    m = d.metadata.join(listed, "file_name")
     from shardalign.functions.keys import key_shard
 
     keys = m.select("src_shard", key_shard("image_path", INDEX_WIDTH).alias("img_shard")).filter(
@@ -96,5 +96,5 @@ def key_file_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def caption_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Metadata rows whose caption differs from the current sample's caption."""
-    current = current_samples(read_table(spark, folder, "image_samples"))
+    current = current_samples(read_table(spark, folder, "image_samples"), image="none")
     return K.caption_mismatch(_metadata(spark, folder), current)

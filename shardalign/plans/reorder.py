@@ -29,6 +29,7 @@ from shardalign.operators.align import (
     attach_vectors,
     dropped_duplicates,
     fill_gaps,
+    keep_first,
     placed_keys,
     reorder_manifest,
 )
@@ -38,7 +39,7 @@ from shardalign.operators.pairs import (
     require_paired,
 )
 from shardalign.plans.dataset import InferenceOutput
-from shardalign.session import new_scratch_folder, small_table
+from shardalign.session import new_scratch_folder, written_table
 
 ON_ERROR = ("fail", "skip")
 
@@ -96,7 +97,7 @@ class ReorderPlan:
     @cached_property
     def slots(self) -> DataFrame:
         """Built on first use, so plans that need only the keys never touch a vector."""
-        placed_vectors = attach_vectors(self.placed, self.vectors, self.listed)
+        placed_vectors = attach_vectors(keep_first(self.placed), self.vectors, self.listed)
         return fill_gaps(placed_vectors, self.dim, self.element_type, self.output_shard_width)
 
 
@@ -139,12 +140,12 @@ def plan_reorder(
         raise ValueError("index_width must be at least 1")
     listed = data.listed()
     if only_pairs is not None:
-        listed = small_table(listed.join(only_pairs.select("src_shard").distinct(), "src_shard", "left_semi"))
+        listed = written_table(listed.join(only_pairs.select("src_shard").distinct(), "src_shard", "left_semi"))
     pairs = pair_shards(listed)
     require_paired(pairs)
     if limit is not None:
-        listed = small_table(limit_pairs(listed, pairs, limit))
-    status = small_table(pair_status(data.metadata, data.vectors, listed, index_width, dim, data.vector_files))
+        listed = written_table(limit_pairs(listed, pairs, limit))
+    status = written_table(pair_status(data.metadata, data.vectors, listed, index_width, dim, data.vector_files))
     if on_error == "fail":
         bad = status.filter(~F.col("success")).orderBy("src_shard").limit(20).collect()
         if bad:
@@ -190,7 +191,22 @@ def write_reorder(plan: ReorderPlan, output_folder: str, manifest_folder: str, o
     from shardalign.sources.npy import write_npy_shards
 
     manifest = write_npy_shards(plan.slots, output_folder, manifest_folder, plan.dim, dtype=dtype, overwrite=overwrite)
-    return ReorderResult(output_folder, manifest, plan.status, plan.dropped, plan.slots.select(*SLOT_COLUMNS))
+    return ReorderResult(output_folder, manifest, plan.status, plan.dropped, written_slots(plan, manifest))
+
+
+def written_slots(plan: ReorderPlan, manifest: DataFrame) -> DataFrame:
+    """The slots as the written files hold them, with the source of each that is not a filler.
+
+    The vectors are read back, so the reorder's joins are not run again.
+    """
+    from shardalign.sources.npy import read_npy
+
+    files = [(r["path"], r["bytes"]) for r in manifest.select("path", "bytes").collect()]
+    vectors = read_npy(manifest.sparkSession, files, plan.element_type.typeName()).withColumnRenamed("row_pos", "img_index")
+    rows = vectors.join(manifest.select("file_name", "img_shard"), "file_name")
+    sources = keep_first(plan.placed).select("img_shard", "img_index", "src_shard", "src_row")
+    joined = rows.join(written_table(sources), ["img_shard", "img_index"], "left")
+    return joined.withColumn("is_filled", F.col("src_shard").isNull()).select(*SLOT_COLUMNS)
 
 
 def run_reorder(

@@ -123,7 +123,7 @@ def write_npy_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    return current_samples(read_table(spark, folder, "image_samples"))
+    return current_samples(read_table(spark, folder, "image_samples"), image="none")
 
 
 def absent_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +148,7 @@ def embedding_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = InferenceOutput.from_tables(spark, folder)
     ok = _latest(spark, folder).filter(F.col("status") == SUCCESS).select("key", F.lit(1).alias("s"), F.lit(0).alias("e"))
-    meta = P.listed_side(data.metadata, data.listed(), P.METADATA)
+    meta = P.listed_side(data.metadata, data.listed(), P.METADATA, paired=False)
     emb = meta.select(F.col("image_path").alias("key"), F.lit(0).alias("s"), F.lit(1).alias("e"))
     both = ok.unionByName(emb).filter(nine_digit("key"))
     per_key = both.groupBy("key").agg(F.max("s").alias("s"), F.max("e").alias("e"))
@@ -178,7 +178,7 @@ def gap_causes(spark: SparkSession, folder: str) -> DataFrame:
     data = InferenceOutput.from_tables(spark, folder)
     fillers = filler_slots(plan.placed).withColumn("key", make_key("img_shard", "img_index", 5, INDEX_WIDTH))
     failed = plan.status.filter(~F.col("success")).select("src_shard")
-    bad_meta = P.listed_side(data.metadata, plan.listed, P.METADATA).join(F.broadcast(failed), "src_shard", "left_semi")
+    bad_meta = P.listed_side(data.metadata, plan.listed, P.METADATA).join(failed, "src_shard", "left_semi")
     bad_keys = bad_meta.select(F.col("image_path").alias("key")).distinct().withColumn("_invalid", F.lit(True))
     cur = _latest(spark, folder).select("key", "status", "error_message")
     j = fillers.join(bad_keys, "key", "left").join(cur, "key", "left")
@@ -208,7 +208,7 @@ def write_inference_layout(spark: SparkSession, folder: str, num_shards: int = 8
     plan = _plan(spark, folder)
     data = InferenceOutput.from_tables(spark, folder)
     valid = plan.status.filter("success").select("src_shard")
-    m = P.listed_side(data.metadata, plan.listed, P.METADATA).join(F.broadcast(valid), "src_shard", "left_semi")
+    m = P.listed_side(data.metadata, plan.listed, P.METADATA).join(valid, "src_shard", "left_semi")
     v = P.listed_side(data.vectors, plan.listed, P.EMBEDDINGS).select("src_shard", "row_pos", "embedding")
     rows = m.select("src_shard", "row_pos", "image_path", "caption", "url").join(v, ["src_shard", "row_pos"])
     out = new_scratch_folder(spark, "inference-layout")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-# Largest number of rows a narrow side table may have before it is broadcast.
-# A side is counted first; beyond the bound the join is left to a shuffle.
+# Largest side table that is broadcast, in rows and in bytes of its values.  Both
+# are measured first; beyond either bound the join is left to a shuffle.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 100_000_000
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -29,39 +31,47 @@ def new_scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/shardalign/{name}-{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
+def value_bytes(df: DataFrame) -> Column:
+    """About how many bytes the values of a row take: text and binary by length, arrays by element."""
+    sizes = []
+    for field in df.schema.fields:
+        kind = field.dataType
+        if isinstance(kind, (StringType, BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)) + 8)
+        elif isinstance(kind, ArrayType):
+            sizes.append(F.greatest(F.size(field.name), F.lit(0)) * 8 + 8)
+        else:
+            sizes.append(F.lit(8))
+    return sum(sizes, F.lit(0)).cast("bigint")
 
-    Beyond the bound the frame is returned unchanged and the optimizer plans a
-    shuffle join.  Use for side tables whose row count is the number of files or
-    pairs, never for data rows.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``BROADCAST_BYTES`` bytes of values."""
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(value_bytes(df))).first()
+    return rows <= max_rows and (size or 0) <= BROADCAST_BYTES
 
 
-# Largest number of rows of a per-file table (a listing or per-pair status).
-# Such a table is broadcast into joins with data rows; at this bound it is a
-# few tens of megabytes.
-MAX_FILE_ROWS = 1_000_000
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if its measured rows and bytes are within bounds.
+
+    Beyond them the frame is returned unchanged and the optimizer plans a
+    shuffle join.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def small_table(df: DataFrame, max_rows: int = MAX_FILE_ROWS) -> DataFrame:
-    """Evaluate a per-file table once, as a Parquet table below the shared scratch folder.
+def written_table(df: DataFrame) -> DataFrame:
+    """Evaluate a narrow table once, as Parquet below the shared scratch folder.
 
     Later uses read the written table: it is never recomputed, its lineage is
-    cut (a lost executor costs nothing), its scans stay in the JVM, and the
-    optimizer knows its size.  Raises when the table has more than
-    ``max_rows`` rows, which would mean it is not per-file; under that bound
-    callers may broadcast it into joins with data rows.
+    cut (a lost executor costs nothing), and the optimizer knows its size.  So a
+    listing of a few files is broadcast into joins and one of millions is
+    shuffled, and a join on a frequent key can be split, which is not possible
+    below an aggregation.
     """
-    spark = df.sparkSession
-    path = new_scratch_folder(spark, "table")
+    path = new_scratch_folder(df.sparkSession, "table")
     df.write.parquet(path)
-    table = spark.read.parquet(path)
-    if table.count() > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows, one per file")
-    return table
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def lookup(
@@ -84,7 +94,7 @@ def lookup(
     meet in one task.
     """
     wanted = small.select(*keys).distinct()
-    if wanted.count() > max_rows:
+    if not fits_broadcast(wanted, max_rows):
         return small.join(large, keys, "left")
     hits = large.join(F.broadcast(wanted), keys, "inner")
-    return small.join(F.broadcast(hits) if unique else hits, keys, "left")
+    return small.join(bounded_broadcast(hits, max_rows) if unique else hits, keys, "left")

@@ -113,12 +113,12 @@ def read_inference_output(spark: SparkSession, embeddings_folder: str, metadata_
 
 def _header_table(spark: SparkSession, files: list[tuple[str, int]]) -> DataFrame:
     """One row per ``.npy`` file from its header: ``file_name, n_rows, dim, dtype`` (kept as a table)."""
-    from shardalign.session import small_table
+    from shardalign.session import written_table
 
     if not files:
         return spark.createDataFrame([], "file_name string, n_rows bigint, dim bigint, dtype string")
     width = F.aggregate(F.slice("shape", 2, 64), F.lit(1).cast("bigint"), lambda a, x: a * x)
-    return small_table(read_npy_headers(spark, files).select("file_name", "n_rows", width.alias("dim"), "dtype"))
+    return written_table(read_npy_headers(spark, files).select("file_name", "n_rows", width.alias("dim"), "dtype"))
 
 
 def read_pair(spark: SparkSession, embedding_file: str, metadata_file: str) -> InferenceOutput:
@@ -166,37 +166,40 @@ def _pair_writer(root_uri: str, dim: int, dtype: str, meta_cols: list[str], run_
             done["n_rows"].append(cur["n"])
             cur["shard"] = None
 
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            shards = b.column("new_shard").to_numpy()
-            cuts = np.flatnonzero(np.diff(shards)) + 1
-            for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(shards)]):
-                part = b.slice(int(lo), int(hi - lo))
-                shard = int(shards[lo])
-                if cur["shard"] != shard:
-                    close()
-                    if not made:
-                        filesystem.create_dir(tmp, recursive=True)
-                        made = True
-                    n = int(part.column("_n")[0].as_py())
-                    npy_tmp, pq_tmp = f"{tmp}/img_emb_{shard}.npy", f"{tmp}/metadata_{shard}.parquet"
-                    npy = filesystem.open_output_stream(npy_tmp)
-                    npy.write(header_bytes(n, (dim,), np_dtype))
-                    meta_table = part.select(meta_cols)
-                    pq_stream = filesystem.open_output_stream(pq_tmp)
-                    writer = pq.ParquetWriter(pq_stream, meta_table.schema)
-                    cur.update(shard=shard, n=n, npy=npy, pq=writer, pq_stream=pq_stream, npy_tmp=npy_tmp, pq_tmp=pq_tmp, written=0)
-                emb = part.column("embedding")
-                values = np.asarray(emb.flatten().to_numpy(zero_copy_only=False), dtype=np_dtype)
-                if values.size != part.num_rows * dim:
-                    raise ValueError(f"new shard {shard}: a vector does not have {dim} elements")
-                cur["npy"].write(values.tobytes())
-                cur["pq"].write_batch(part.select(meta_cols))
-                cur["written"] += part.num_rows
-        close()
-        if made:
-            filesystem.delete_dir(tmp)
+        try:
+            for b in batches:
+                if b.num_rows == 0:
+                    continue
+                shards = b.column("new_shard").to_numpy()
+                cuts = np.flatnonzero(np.diff(shards)) + 1
+                for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(shards)]):
+                    part = b.slice(int(lo), int(hi - lo))
+                    shard = int(shards[lo])
+                    if cur["shard"] != shard:
+                        close()
+                        if not made:
+                            filesystem.create_dir(tmp, recursive=True)
+                            made = True
+                        n = int(part.column("_n")[0].as_py())
+                        npy_tmp, pq_tmp = f"{tmp}/img_emb_{shard}.npy", f"{tmp}/metadata_{shard}.parquet"
+                        npy = filesystem.open_output_stream(npy_tmp)
+                        npy.write(header_bytes(n, (dim,), np_dtype))
+                        meta_table = part.select(meta_cols)
+                        pq_stream = filesystem.open_output_stream(pq_tmp)
+                        writer = pq.ParquetWriter(pq_stream, meta_table.schema)
+                        cur.update(shard=shard, n=n, npy=npy, pq=writer, pq_stream=pq_stream, npy_tmp=npy_tmp, pq_tmp=pq_tmp, written=0)
+                    emb = part.column("embedding")
+                    values = np.asarray(emb.flatten().to_numpy(zero_copy_only=False), dtype=np_dtype)
+                    if values.size != part.num_rows * dim:
+                        raise ValueError(f"new shard {shard}: a vector does not have {dim} elements")
+                    cur["npy"].write(values.tobytes())
+                    cur["pq"].write_batch(part.select(meta_cols))
+                    cur["written"] += part.num_rows
+            close()
+        finally:
+            # A task that fails leaves no partial file either.
+            if made:
+                filesystem.delete_dir(tmp)
         yield pa.RecordBatch.from_pydict(done, schema=pa.schema([("new_shard", pa.int64()), ("n_rows", pa.int64())]))
 
     return write
@@ -235,7 +238,7 @@ def write_embedding_dataset(
     df = rows.withColumn("new_shard", shard)
     # Row counts per new shard (at most num_shards rows) for the .npy headers.
     counts = df.groupBy("new_shard").agg(F.count(F.lit(1)).alias("_n"))
-    df = df.join(F.broadcast(counts), "new_shard")
+    df = df.join(counts, "new_shard")
     df = df.select("new_shard", "_n", "embedding", *meta_cols, *[c for c in order_cols if c not in meta_cols])
     df = df.repartition("new_shard").sortWithinPartitions("new_shard", *order_cols)
     out = df.mapInArrow(_pair_writer(folder, int(dim), dtype, meta_cols, uuid.uuid4().hex[:12]), "new_shard bigint, n_rows bigint")

@@ -252,45 +252,48 @@ def _writer(folder: str, dtype: str, dim: int, run_tag: str):
             state["shard"] = None
 
         made_tmp = False
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            shards = b.column("img_shard").to_numpy()
-            cuts = np.flatnonzero(np.diff(shards)) + 1
-            for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(shards)]):
-                part = b.slice(int(lo), int(hi - lo))
-                shard = int(shards[lo])
-                if state["shard"] != shard:
-                    close()
-                    if not made_tmp:
-                        filesystem.create_dir(tmp_dir, recursive=True)
-                        made_tmp = True
-                    name = part.column("file_name")[0].as_py()
-                    n_rows = int(part.column("n_rows")[0].as_py())
-                    tmp = f"{tmp_dir}/{name}"
-                    stream = filesystem.open_output_stream(tmp)
-                    head = header_bytes(n_rows, (dim,), np_dtype)
-                    stream.write(head)
-                    state.update(shard=shard, name=name, n_rows=n_rows, tmp=tmp, stream=stream, written=0, filled=0, srcs=set(), bytes=len(head))
-                idx = part.column("img_index").to_numpy()
-                expected = np.arange(state["written"], state["written"] + len(idx))
-                if not np.array_equal(idx, expected):
-                    raise ValueError(f"shard {shard}: rows are not dense and in index order")
-                emb = part.column("embedding")
-                lengths = np.asarray(emb.value_lengths() if hasattr(emb, "value_lengths") else pa.compute.list_value_length(emb))
-                if (lengths != dim).any():
-                    raise ValueError(f"shard {shard}: vector of length other than {dim}")
-                values = np.asarray(emb.flatten().to_numpy(zero_copy_only=False), dtype=np_dtype)
-                data = values.tobytes()
-                state["stream"].write(data)
-                state["bytes"] += len(data)
-                state["written"] += len(idx)
-                state["filled"] += int(np.asarray(part.column("is_filled").to_numpy(zero_copy_only=False)).sum())
-                srcs = part.column("src_shard").drop_null().to_numpy()
-                state["srcs"].update(int(x) for x in np.unique(srcs))
-        close()
-        if made_tmp:
-            filesystem.delete_dir(tmp_dir)
+        try:
+            for b in batches:
+                if b.num_rows == 0:
+                    continue
+                shards = b.column("img_shard").to_numpy()
+                cuts = np.flatnonzero(np.diff(shards)) + 1
+                for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(shards)]):
+                    part = b.slice(int(lo), int(hi - lo))
+                    shard = int(shards[lo])
+                    if state["shard"] != shard:
+                        close()
+                        if not made_tmp:
+                            filesystem.create_dir(tmp_dir, recursive=True)
+                            made_tmp = True
+                        name = part.column("file_name")[0].as_py()
+                        n_rows = int(part.column("n_rows")[0].as_py())
+                        tmp = f"{tmp_dir}/{name}"
+                        stream = filesystem.open_output_stream(tmp)
+                        head = header_bytes(n_rows, (dim,), np_dtype)
+                        stream.write(head)
+                        state.update(shard=shard, name=name, n_rows=n_rows, tmp=tmp, stream=stream, written=0, filled=0, srcs=set(), bytes=len(head))
+                    idx = part.column("img_index").to_numpy()
+                    expected = np.arange(state["written"], state["written"] + len(idx))
+                    if not np.array_equal(idx, expected):
+                        raise ValueError(f"shard {shard}: rows are not dense and in index order")
+                    emb = part.column("embedding")
+                    lengths = np.asarray(emb.value_lengths() if hasattr(emb, "value_lengths") else pa.compute.list_value_length(emb))
+                    if (lengths != dim).any():
+                        raise ValueError(f"shard {shard}: vector of length other than {dim}")
+                    values = np.asarray(emb.flatten().to_numpy(zero_copy_only=False), dtype=np_dtype)
+                    data = values.tobytes()
+                    state["stream"].write(data)
+                    state["bytes"] += len(data)
+                    state["written"] += len(idx)
+                    state["filled"] += int(np.asarray(part.column("is_filled").to_numpy(zero_copy_only=False)).sum())
+                    srcs = part.column("src_shard").drop_null().to_numpy()
+                    state["srcs"].update(int(x) for x in np.unique(srcs))
+            close()
+        finally:
+            # A task that fails leaves no partial file either.
+            if made_tmp:
+                filesystem.delete_dir(tmp_dir)
         yield pa.RecordBatch.from_pydict(out, schema=_manifest_arrow_schema())
 
     return write

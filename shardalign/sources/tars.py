@@ -57,28 +57,31 @@ def _tar_writer(folder: str, with_url: bool, run_tag: str):
             cur["name"] = None
 
         made = False
-        for b in batches:
-            cols = b.to_pydict()
-            for i, name in enumerate(cols["tar_name"]):
-                if name != cur["name"]:
-                    close()
-                    if not made:
-                        filesystem.create_dir(tmp_dir, recursive=True)
-                        made = True
-                    tmp = f"{tmp_dir}/{name}"
-                    stream = filesystem.open_output_stream(tmp)
-                    cur.update(name=name, tmp=tmp, stream=stream, tar=tarfile.open(fileobj=stream, mode="w|"), n=0, first=None)
-                key = cols["key"][i]
-                _add(cur["tar"], f"{key}.jpg", cols["image"][i] or b"")
-                _add(cur["tar"], f"{key}.txt", (cols["caption"][i] or "").encode("utf-8"))
-                if with_url:
-                    _add(cur["tar"], f"{key}.json", json.dumps({"url": cols["url"][i]}).encode("utf-8"))
-                cur["n"] += 1
-                cur["first"] = key if cur["first"] is None else cur["first"]
-                cur["last"] = key
-        close()
-        if made:
-            filesystem.delete_dir(tmp_dir)
+        try:
+            for b in batches:
+                cols = b.to_pydict()
+                for i, name in enumerate(cols["tar_name"]):
+                    if name != cur["name"]:
+                        close()
+                        if not made:
+                            filesystem.create_dir(tmp_dir, recursive=True)
+                            made = True
+                        tmp = f"{tmp_dir}/{name}"
+                        stream = filesystem.open_output_stream(tmp)
+                        cur.update(name=name, tmp=tmp, stream=stream, tar=tarfile.open(fileobj=stream, mode="w|"), n=0, first=None)
+                    key = cols["key"][i]
+                    _add(cur["tar"], f"{key}.jpg", cols["image"][i] or b"")
+                    _add(cur["tar"], f"{key}.txt", (cols["caption"][i] or "").encode("utf-8"))
+                    if with_url:
+                        _add(cur["tar"], f"{key}.json", json.dumps({"url": cols["url"][i], "caption": cols["caption"][i]}).encode("utf-8"))
+                    cur["n"] += 1
+                    cur["first"] = key if cur["first"] is None else cur["first"]
+                    cur["last"] = key
+            close()
+        finally:
+            # A task that fails leaves no partial file either.
+            if made:
+                filesystem.delete_dir(tmp_dir)
         yield pa.RecordBatch.from_pydict(
             out,
             schema=pa.schema(
@@ -119,8 +122,10 @@ def _tar_reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows["tar_name"].append(tar_name)
                 rows["key"].append(key)
                 rows["image"].append(parts.get("jpg"))
-                rows["caption"].append(parts["txt"].decode("utf-8") if "txt" in parts else None)
-                rows["url"].append(json.loads(parts["json"]).get("url") if "json" in parts else None)
+                extra = json.loads(parts["json"]) if "json" in parts else {}
+                text = parts["txt"].decode("utf-8") if "txt" in parts else None
+                rows["caption"].append(extra.get("caption", text))
+                rows["url"].append(extra.get("url"))
 
             with filesystem.open_input_stream(p) as stream:
                 with tarfile.open(fileobj=stream, mode="r|") as tar:
@@ -147,7 +152,8 @@ def read_tar_shards(spark: SparkSession, folder: str) -> DataFrame:
     """One row per sample of every ``*.tar`` in ``folder``: ``tar_name, key, image, caption, url``.
 
     Members are grouped by base name; ``caption`` is the ``.txt`` text (empty
-    for an empty member) and ``url`` comes from a ``.json`` member when present.
+    for an empty member).  A ``.json`` member gives ``url``, and the caption where
+    it has one, which keeps a null apart from an empty text.
     Each tar is read by one task as a stream.
     """
     from shardalign.sources.listing import list_folder

@@ -12,20 +12,23 @@ over the old ones.  Shards no new pair touches, and pairs that feed none of
 them, are left alone, so a batch costs in proportion to what it changes.
 
 The stream checkpoint and every table live in one work folder on shared
-storage; after a restart the status table tells which pairs are done, so no
-pair is skipped or handled twice.
+storage.  After a restart the status table tells which pairs earlier batches
+finished.  The stopped batch runs again as a whole and replaces what it wrote,
+so no pair is skipped or handled twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardalign.operators.align import attach_vectors, fill_gaps, placed_keys
+from shardalign.operators.align import attach_vectors, fill_gaps, keep_first, placed_keys
 from shardalign.operators.pairs import pair_shards, pair_status
 from shardalign.plans.dataset import InferenceOutput
 from shardalign.plans.reorder import element_type_of
-from shardalign.session import small_table
+from shardalign.session import written_table
 from shardalign.sources.npy import write_npy_shards
 from shardalign.streaming.monitors import run_available
 
@@ -70,24 +73,25 @@ def incremental_reorder(
         listing = spark.read.parquet(listing_path).distinct()
         listed = InferenceOutput(files=listing, metadata=metadata, vectors=vectors).listed()
         paired = pair_shards(listed).filter(F.col("status") == "paired").select("src_shard")
-        done = _read_or_empty(spark, status_path, STATUS_SCHEMA).select("src_shard")
-        new_pairs = small_table(paired.join(done, "src_shard", "left_anti"))
+        # Rows of this very batch are left from a run of it that failed.
+        done = _read_or_empty(spark, status_path, STATUS_SCHEMA).filter(F.col("batch_id") != int(batch_id)).select("src_shard")
+        new_pairs = written_table(paired.join(done, "src_shard", "left_anti"))
         if new_pairs.isEmpty():
             return
-        new_listed = small_table(listed.join(new_pairs, "src_shard", "left_semi"))
-        status = small_table(pair_status(metadata, vectors, new_listed, index_width, dim))
+        new_listed = written_table(listed.join(new_pairs, "src_shard", "left_semi"))
+        status = written_table(pair_status(metadata, vectors, new_listed, index_width, dim))
         status.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("append").parquet(status_path)
         # Which image shards each new valid pair places keys into (narrow, kept as a table).
         feeds_new = placed_keys(metadata, new_listed, status, index_width).select("src_shard", "img_shard").distinct()
         feeds_new.write.mode("append").parquet(feeds_path)
         feeds = spark.read.parquet(feeds_path)
-        touched = feeds.join(F.broadcast(new_pairs), "src_shard", "left_semi").select("img_shard").distinct()
+        touched = feeds.join(new_pairs, "src_shard", "left_semi").select("img_shard").distinct()
         # Only the pairs that feed a touched shard are read again.
         feeding = feeds.join(touched, "img_shard", "left_semi").select("src_shard").distinct()
-        all_status = small_table(spark.read.parquet(status_path).drop("batch_id").distinct())
-        done_listed = small_table(listed.join(F.broadcast(feeding), "src_shard", "left_semi"))
+        all_status = written_table(spark.read.parquet(status_path).drop("batch_id").distinct())
+        done_listed = written_table(listed.join(feeding, "src_shard", "left_semi"))
         placed = placed_keys(metadata, done_listed, all_status, index_width).join(touched, "img_shard", "left_semi")
-        slots = fill_gaps(attach_vectors(placed, vectors, done_listed), dim, element, output_shard_width)
+        slots = fill_gaps(attach_vectors(keep_first(placed), vectors, done_listed), dim, element, output_shard_width)
         (
             slots.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -96,7 +100,7 @@ def incremental_reorder(
         )
         rewritten = spark.read.parquet(slots_path).join(touched, "img_shard", "left_semi")
         rewritten = rewritten.withColumn("img_shard", F.col("img_shard").cast("bigint"))
-        write_npy_shards(rewritten, output_folder, f"{work}/manifest-{batch_id}", dim, overwrite=True)
+        write_npy_shards(rewritten, output_folder, f"{work}/manifest-{batch_id}-{uuid.uuid4().hex}", dim, overwrite=True)
 
     run_available(listing_stream, handle, f"{work}/checkpoint")
     spark = listing_stream.sparkSession
@@ -107,4 +111,4 @@ def incremental_reorder(
 
 def pair_status_table(spark: SparkSession, work: str) -> DataFrame:
     """Per-pair status kept by :func:`incremental_reorder`, with the batch that handled each pair."""
-    return _read_or_empty(spark, f"{work.rstrip('/')}/status", STATUS_SCHEMA)
+    return _read_or_empty(spark, f"{work.rstrip('/')}/status", STATUS_SCHEMA).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 
-from shardalign.plans import reorder_queries
+from shardalign.plans import download_queries, key_queries, reorder_queries
 from shardalign.plans.dataset import InferenceOutput
 from shardalign.plans.reorder import plan_reorder
 from tests.conftest import data_root
@@ -32,10 +32,27 @@ def test_reorder_shuffles_vectors_once_on_image_shard(spark):
     plan = plan_reorder(InferenceOutput.from_tables(spark, folder), on_error="skip")
     writer_input = plan.slots.repartition("img_shard").sortWithinPartitions("img_shard", "img_index")
     text = _plan_text(spark, writer_input)
-    assert len(re.findall(r"Exchange hashpartitioning\(img_shard", text)) == 1
+    # Repeated keys are dropped by slot first, from the keys alone; the vectors move by image shard.
+    assert len(re.findall(r"Exchange hashpartitioning\(img_shard#\d+L?, \d+\)", text)) == 1
     # The vector scan streams through broadcast joins: no exchange between the scan and the shuffle on img_shard.
     scan = text.index("emb_vectors")
     above = text[:scan]
     last_exchange = above.rfind("Exchange")
     assert "hashpartitioning(img_shard" in above[last_exchange:last_exchange + 60]
     assert "BroadcastHashJoin" in above[last_exchange:]
+
+
+def test_status_queries_never_read_images(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    queries = [
+        download_queries.download_error_reasons,
+        download_queries.failure_rate_by_host,
+        download_queries.image_size_quantiles,
+        download_queries.approx_failure_share_by_tar,
+        reorder_queries.absent_shards,
+        reorder_queries.embedding_coverage,
+        reorder_queries.gap_causes,
+        key_queries.caption_mismatch,
+    ]
+    for query in queries:
+        assert "image:binary" not in _plan_text(spark, query(spark, folder)), query.__name__
