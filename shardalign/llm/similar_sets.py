@@ -104,7 +104,9 @@ def follow(paths: np.ndarray, rows: np.ndarray, tokens: np.ndarray, levels: int)
     for _ in range(levels):
         draw = mixed(paths + np.uint64(_BASE))
         twice = np.flatnonzero(draw >> np.uint64(62) == 0)
-        place = np.r_[draw % np.uint64(TOKENS), (draw >> np.uint64(20))[twice] % np.uint64(TOKENS)].astype(np.int64)
+        place = (draw % np.uint64(TOKENS)).astype(np.int64)
+        # The second place differs from the first, so no set reaches a path twice.
+        place = np.r_[place, (place[twice] + 1 + (draw[twice] >> np.uint64(20)).astype(np.int64) % (TOKENS - 1)) % TOKENS]
         rows, paths = np.r_[rows, rows[twice]], np.r_[paths, paths[twice]]
         paths = mixed(paths * np.uint64(_BASE) + (place.astype(np.uint64) << np.uint64(32)) + tokens[rows, place])
     return paths, rows
@@ -193,20 +195,29 @@ def candidate_edges(nodes: DataFrame, threshold: float, recall: float) -> DataFr
     # Tokens agree as often as sets are similar, give or take 0.05.
     least = threshold - 0.2
     paths = _extended(nodes, FIRST_LEVELS, runs_needed(threshold, recall))
-    edges = None
+    few = None
     for extension in range(EXTENSIONS + 1):
-        paths = stored(paths.distinct() if extension else paths, "paths")
-        shared = stored(paths.groupBy("path").agg(F.count("*").alias("sets"), F.min("node").alias("head")).where("sets > 1"), "shared")
-        met = paths.join(shared, "path")
-        few = _linked(met.where(F.col("sets") <= FEW).join(nodes, "node").select("path", "node", "tokens"), least)
-        edges = few if edges is None else edges.unionByName(few)
-        many = met.where(F.col("sets") > FEW)
-        if extension == EXTENSIONS:
-            # What still meets after so many shared tokens is alike.
-            return edges.unionByName(many.select(F.col("head").alias("a"), F.col("node").alias("b")))
-        if shared.where(F.col("sets") > FEW).isEmpty():
-            return edges
+        paths = stored(paths, "paths")
+        met = paths.join(_meetings(paths), "path")
+        small = met.where(F.col("sets") <= FEW).select("path", "node")
+        few = small if few is None else few.unionByName(small)
+        many = stored(met.where(F.col("sets") > FEW), "many")
+        if many.isEmpty():
+            break
         paths = _extended(many.join(nodes, "node").select("path", "node", "tokens"), MORE_LEVELS)
+    # What still meets after so many shared tokens is alike.
+    return _linked(few.join(nodes, "node"), least).unionByName(many.select(F.col("head").alias("a"), F.col("node").alias("b")))
+
+
+def _meetings(paths: DataFrame) -> DataFrame:
+    """Paths on which several sets meet: their number (``sets``) and lowest node (``head``).
+
+    Sets that are alike meet on many paths.  Where the same sets meet again, one
+    of the paths is enough.
+    """
+    members = [F.count("*").alias("sets"), F.min("node").alias("head"), F.max("node").alias("last"), F.bit_xor("node").alias("all")]
+    met = paths.groupBy("path").agg(*members).where("sets > 1")
+    return stored(met.groupBy("sets", "head", "last", "all").agg(F.min("path").alias("path")).select("path", "sets", "head"), "shared")
 
 
 def count_links(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
