@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shardalign.llm.components import components
 from shardalign.llm.tables import documents, stored, text_slices
+from shardalign.session import bounded_broadcast
 
 SHINGLE_WORDS = 5
 
@@ -153,23 +154,23 @@ def _extended(rows: DataFrame, levels: int, roots: int = 0) -> DataFrame:
 
 
 def _linked(small: DataFrame, least: float) -> DataFrame:
-    """Compare the sets that meet on a path by their tokens; edges that hold together what is alike."""
+    """Compare the sets under each ``head`` by their tokens; edges that hold together what is alike."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
-            # Rows are sorted by path; the last path of a batch may go on in the next.
+            # Rows are sorted by head; the last head of a batch may go on in the next.
             held.append(batch)
             table = pa.Table.from_batches(held).combine_chunks()
-            paths = table["path"].to_numpy()
-            whole = int(np.searchsorted(paths, paths[-1])) if len(paths) else 0
+            heads = table["head"].to_numpy()
+            whole = int(np.searchsorted(heads, heads[-1])) if len(heads) else 0
             yield edges(table.slice(0, whole))
             held = table.slice(whole).to_batches()
         if held:
             yield edges(pa.Table.from_batches(held))
 
     def edges(table: pa.Table) -> pa.RecordBatch:
-        nodes, starts = table["node"].to_numpy(), np.r_[np.flatnonzero(np.diff(table["path"].to_numpy(), prepend=-1) != 0), len(table)]
+        nodes, starts = table["node"].to_numpy(), np.r_[np.flatnonzero(np.diff(table["head"].to_numpy(), prepend=-1) != 0), len(table)]
         tokens, found = _tokens(table["tokens"]), []
         starts = np.unique(np.r_[0, starts])
         for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
@@ -187,7 +188,7 @@ def _linked(small: DataFrame, least: float) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     parts = small.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return small.repartition(int(parts), "path").sortWithinPartitions("path").mapInArrow(compared, "a bigint, b bigint")
+    return small.repartition(int(parts), "head").sortWithinPartitions("head").mapInArrow(compared, "a bigint, b bigint")
 
 
 def candidate_edges(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
@@ -199,14 +200,16 @@ def candidate_edges(nodes: DataFrame, threshold: float, recall: float) -> DataFr
     for extension in range(EXTENSIONS + 1):
         paths = stored(paths, "paths")
         met = paths.join(_meetings(paths), "path")
-        small = met.where(F.col("sets") <= FEW).select("path", "node")
+        small = met.where(F.col("sets") <= FEW).select("head", "node")
         few = small if few is None else few.unionByName(small)
         many = stored(met.where(F.col("sets") > FEW), "many")
         if many.isEmpty():
             break
-        paths = _extended(many.join(nodes, "node").select("path", "node", "tokens"), MORE_LEVELS)
+        paths = _extended(nodes.join(bounded_broadcast(many), "node").select("path", "node", "tokens"), MORE_LEVELS)
+    # Sets that are alike meet again and again under the same lowest node; each goes there once.
+    few = stored(few.distinct(), "few")
     # What still meets after so many shared tokens is alike.
-    return _linked(few.join(nodes, "node"), least).unionByName(many.select(F.col("head").alias("a"), F.col("node").alias("b")))
+    return _linked(nodes.join(bounded_broadcast(few), "node"), least).unionByName(many.select(F.col("head").alias("a"), F.col("node").alias("b")))
 
 
 def _meetings(paths: DataFrame) -> DataFrame:
@@ -255,9 +258,8 @@ def _checked(pdf: pd.DataFrame, threshold: float) -> pd.DataFrame:
         if one == other:
             np.fill_diagonal(links, False)
         else:
-            out += zip(nodes[right], links.T @ copies[left], np.where(links.any(axis=0), nodes[left][links.argmax(axis=0)], nodes[right]))
-        out += zip(nodes[left], links @ copies[right], np.where(links.any(axis=1), nodes[right][links.argmax(axis=1)], nodes[left]))
-        # Each set's first link may leave a group in parts; links between the parts join them.
+            out += zip(nodes[right], links.T @ copies[left], nodes[right])
+        out += zip(nodes[left], links @ copies[right], nodes[left])
         out += _bridges(nodes[left], nodes[right], links)
     return pd.DataFrame(out, columns=["node", "links", "linked"]).astype("int64")
 
@@ -294,7 +296,7 @@ def verified(df: DataFrame, nodes: DataFrame, groups: DataFrame, threshold: floa
     pairs = F.transform(F.sequence(F.lit(0), tiles - 1), lambda t: F.struct(F.least(t, F.col("tile")).alias("one"), F.greatest(t, F.col("tile")).alias("other")))
     texts = df.select(F.col(id_col).alias("first"), F.col(text_col).alias("text"))
     placed = (
-        texts.join(wanted, "first")
+        texts.join(bounded_broadcast(wanted), "first")
         .withColumn("tile", tile)
         .select("node", "copies", "text", "tile", F.col("label").alias("group"), "sets", F.inline(pairs))
         .withColumn("block", F.when(F.col("sets") <= TILE, F.pmod(F.xxhash64("group"), F.lit(bins))).otherwise(F.xxhash64("group", "one", "other")))
