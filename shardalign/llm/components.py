@@ -11,10 +11,12 @@ from shardalign.llm.tables import stored
 def components(edges: DataFrame) -> DataFrame:
     """The lowest node (``label``) that each ``node`` of ``edges`` (``a``, ``b``) is connected with.
 
-    In each pass a node merges into the first of itself and its neighbours in an
-    order drawn anew, and only edges between merged nodes go on.  Their number
-    falls by a constant share a pass, whatever the shape of the graph.  All steps
-    are written tables; nothing is gathered in one place.
+    In each pass a node merges into the first of itself and its neighbours, and
+    only edges between merged nodes go on.  The first pass goes by the nodes'
+    own order, so that groups tied to their lowest node merge at once; the others
+    draw an order anew, which leaves a constant share of the edges at most,
+    whatever the shape of the graph.  All steps are written tables; nothing is
+    gathered in one place.
     """
     merges: list[DataFrame] = []
     left = _between(edges.select("a", "b"))
@@ -42,7 +44,7 @@ def _merged(edges: DataFrame, turn: int) -> DataFrame:
     """What each ``node`` merges into (``label``)."""
 
     def rank(node: str) -> Column:
-        return F.xxhash64(node, F.lit(turn))
+        return F.xxhash64(node, F.lit(turn)) if turn else F.col(node)
 
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     first = both.groupBy(F.col("a").alias("node")).agg(F.min_by("b", rank("b")).alias("near"))

@@ -188,7 +188,7 @@ def _linked(small: DataFrame, least: float) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     parts = small.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return small.repartition(int(parts), "head").sortWithinPartitions("head").mapInArrow(compared, "a bigint, b bigint")
+    return small.repartition(int(parts), "head").sortWithinPartitions("head", "node").mapInArrow(compared, "a bigint, b bigint")
 
 
 def candidate_edges(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
