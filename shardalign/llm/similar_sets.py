@@ -199,10 +199,10 @@ def candidate_edges(nodes: DataFrame, threshold: float, recall: float) -> DataFr
     few = None
     for extension in range(EXTENSIONS + 1):
         paths = stored(paths, "paths")
-        met = paths.join(_meetings(paths), "path")
+        met = stored(paths.join(bounded_broadcast(_meetings(paths)), "path").select("head", "node", "path", "sets"), "met")
         small = met.where(F.col("sets") <= FEW).select("head", "node")
         few = small if few is None else few.unionByName(small)
-        many = stored(met.where(F.col("sets") > FEW), "many")
+        many = met.where(F.col("sets") > FEW)
         if many.isEmpty():
             break
         paths = _extended(nodes.join(bounded_broadcast(many), "node").select("path", "node", "tokens"), MORE_LEVELS)
