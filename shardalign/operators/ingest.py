@@ -8,8 +8,11 @@ pool and the model runs on fixed-size batches, with results in Arrow batches.
 
 from __future__ import annotations
 
+import io
 import urllib.request
-from concurrent.futures import ThreadPoolExecutor
+from collections import deque
+from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime, timezone
 from typing import Callable, Iterator
 
 import numpy as np
@@ -25,6 +28,23 @@ FETCH_SCHEMA = (
     "width int, height int, image binary, fetched_at timestamp_ntz"
 )
 
+# Bytes of images from which a task hands on what it has fetched.
+BATCH_BYTES = 32_000_000
+
+
+def resize_image(data: bytes, size: int) -> tuple[bytes, int, int]:
+    """Fit an image into ``size`` by ``size`` pixels on a white ground, as JPEG; with its original width and height.
+
+    Needs Pillow on the executors; without it every image counts as not resized.
+    """
+    from PIL import Image, ImageOps
+
+    with Image.open(io.BytesIO(data)) as image:
+        width, height = image.size
+        out = io.BytesIO()
+        ImageOps.pad(image.convert("RGB"), (size, size), color="white").save(out, "JPEG", quality=95)
+    return out.getvalue(), width, height
+
 
 def _fetch_one(url: str | None, timeout: float, image_size: int, transform: Callable | None):
     """``(status, error_message, width, height, image)`` for one URL."""
@@ -57,31 +77,38 @@ def fetch_images(
     and may raise to reject an image (``failed_to_resize``); without it the
     bytes are kept as fetched.  A failed fetch keeps its key with status
     ``failed_to_download`` and the error text, and later becomes a gap.  At most
-    ``threads`` fetches run at once in each task.
+    ``threads`` fetches run at once in each task, and images are handed on by
+    their size in bytes, so a task holds few of them.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import datetime
+    text = [(name, pa.string()) for name in ("key", "tar_name", "url", "caption", "status", "error_message")]
+    schema = pa.schema([*text, ("width", pa.int32()), ("height", pa.int32()), ("image", pa.binary()), ("fetched_at", pa.timestamp("us"))])
+
+    def fetched(pool: ThreadPoolExecutor, rows: list[dict]) -> Iterator[dict]:
+        """Results in row order; at most twice as many as threads are under way or waiting."""
+        begun: deque = deque()
+        for row in rows:
+            begun.append((row, pool.submit(_fetch_one, row["url"], timeout, image_size, transform)))
+            if len(begun) >= 2 * threads:
+                yield finished(*begun.popleft())
+        while begun:
+            yield finished(*begun.popleft())
 
+    def finished(row: dict, result: Future) -> dict:
+        values = dict(zip(("status", "error_message", "width", "height", "image"), result.result()))
+        return row | values | {"fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(max_workers=int(threads)) as pool:
-            for b in batches:
-                cols = b.to_pydict()
-                results = list(pool.map(lambda u: _fetch_one(u, timeout, image_size, transform), cols["url"]))
-                now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "key": cols["key"],
-                        "tar_name": cols["tar_name"],
-                        "url": cols["url"],
-                        "caption": cols["caption"],
-                        "status": [r[0] for r in results],
-                        "error_message": [r[1] for r in results],
-                        "width": pa.array([r[2] for r in results], pa.int32()),
-                        "height": pa.array([r[3] for r in results], pa.int32()),
-                        "image": pa.array([r[4] for r in results], pa.binary()),
-                        "fetched_at": pa.array([now] * len(results), pa.timestamp("us")),
-                    }
-                )
+            for batch in batches:
+                done, size = [], 0
+                for row in fetched(pool, batch.to_pylist()):
+                    done.append(row)
+                    size += len(row["image"] or b"")
+                    if size >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(done, schema)
+                        done, size = [], 0
+                yield pa.RecordBatch.from_pylist(done, schema)
 
     return keyed.select("key", "tar_name", "url", "caption").mapInArrow(run, FETCH_SCHEMA)
 

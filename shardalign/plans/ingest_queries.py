@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardalign.operators import urls as U
-from shardalign.operators.ingest import fetch_images as fetch
 from shardalign.operators.keys import assign_keys
-from shardalign.operators.samples import SUCCESS, current_samples, successful
+from shardalign.operators.samples import SUCCESS, current_samples
+from shardalign.plans import image_jobs
 from shardalign.session import new_scratch_folder
 from shardalign.sources import tars
 from shardalign.tables import read_table
@@ -50,36 +49,14 @@ def keyed_url_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_images(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch every keyed URL of the list with 64 threads per task; one status row per line.
-
-    Lines whose URL cannot be fetched (null, empty or malformed) are not
-    requested: they get ``failed_to_download`` with the validation reason.
-    """
-    keyed = keyed_url_list(spark, folder)
-    valid, bad = U.validate_url_lines(keyed)
-    fetched = fetch(valid, THREADS, IMAGE_SIZE)
-    rejected = bad.select(
-        "key",
-        "tar_name",
-        "url",
-        "caption",
-        F.lit("failed_to_download").alias("status"),
-        F.col("reason").alias("error_message"),
-        F.lit(None).cast("int").alias("width"),
-        F.lit(None).cast("int").alias("height"),
-        F.lit(None).cast("binary").alias("image"),
-        F.localtimestamp().alias("fetched_at"),
-    )
-    return fetched.unionByName(rejected)
+    """Fetch every keyed URL of the list with 64 threads per task and resize it to 256 pixels; one status row per line."""
+    return image_jobs.fetch_list(keyed_url_list(spark, folder), THREADS, IMAGE_SIZE)
 
 
 def download_images(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole download job: key the list, fetch, write a status table and tars of the successes.
+    """Whole download job: key the list, fetch, resize, write a status table and tars of the successes.
 
     Returns the per-sample status table as written (one row per line of the list).
     """
     out = new_scratch_folder(spark, "download")
-    fetch_images(spark, folder).write.parquet(f"{out}/status")
-    status = spark.read.parquet(f"{out}/status")
-    tars.write_tar_shards(successful(status), f"{out}/tars", f"{out}/manifest", with_url=True)
-    return status.select("key", "tar_name", "url", "caption", "status", "error_message", "width", "height", "fetched_at")
+    return image_jobs.download_keyed(keyed_url_list(spark, folder), out, threads=THREADS, image_size=IMAGE_SIZE).drop("image")

@@ -105,7 +105,7 @@ def test_tar_round_trip(spark, scratch):
         ]
     back = sorted(read_tar_shards(spark, out).collect(), key=lambda r: r.key)
     assert [(r.key, r.tar_name, bytes(r.image), r.caption, r.url) for r in back] == [
-        (k, t, i, c or "", u) for k, t, i, c, u in rows
+        (k, t, i, c, u) for k, t, i, c, u in rows
     ]
 
 
