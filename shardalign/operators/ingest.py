@@ -14,6 +14,7 @@ from collections import deque
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timezone
 from typing import Callable, Iterator
+from urllib.parse import quote, urlsplit, urlunsplit
 
 import numpy as np
 import pandas as pd
@@ -46,12 +47,20 @@ def resize_image(data: bytes, size: int) -> tuple[bytes, int, int]:
     return out.getvalue(), width, height
 
 
+def ascii_address(url: str) -> str:
+    """The URL as it is requested: spaces and letters beyond ASCII escaped, such a host name in its ASCII form."""
+    parts = urlsplit(url)
+    host = parts.netloc if parts.netloc.isascii() else parts.netloc.encode("idna").decode("ascii")
+    path, query = (quote(part, safe="%/:=&?~+!$,;'@()*[]") for part in (parts.path, parts.query))
+    return urlunsplit((parts.scheme, host, path, query, ""))
+
+
 def _fetch_one(url: str | None, timeout: float, image_size: int, transform: Callable | None):
     """``(status, error_message, width, height, image)`` for one URL."""
     if url is None:
         return FAILED_DOWNLOAD, "no url", None, None, None
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as r:
+        with urllib.request.urlopen(ascii_address(url), timeout=timeout) as r:
             data = r.read()
     except Exception as e:
         return FAILED_DOWNLOAD, str(e) or type(e).__name__, None, None, None

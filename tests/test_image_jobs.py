@@ -24,9 +24,10 @@ def test_from_list_to_file_pairs(spark, scratch, monkeypatch):
     monkeypatch.setattr(ingest, "BATCH_BYTES", 10)
     lines = ["url,caption"]
     for i in range(12):
-        with open(f"{scratch}/{i}.jpg", "wb") as f:
+        name = "a b ü.jpg" if i == 6 else f"{i}.jpg"
+        with open(f"{scratch}/{name}", "wb") as f:
             f.write(b"bad" if i == 4 else bytes([i + 1]) * (2 * i + 20))
-        lines.append(f'file://{scratch}/{i}.jpg,"image ""{i}"", of a list"')
+        lines.append(f'file://{scratch}/{name},"image ""{i}"", of a list"')
     lines[8] = f"file://{scratch}/missing.jpg,"
     lines.insert(3, ",no address")
     with open(f"{scratch}/list.csv", "w") as f:
@@ -49,3 +50,8 @@ def test_from_list_to_file_pairs(spark, scratch, monkeypatch):
     found = {keys[at][0]: vectors[at] for at in keys}
     assert found == {k: [len(r.image), r.image[0]] for k, r in got.items() if r.status == "success"}
     assert {url for _, url in keys.values()} == {r.url for r in got.values() if r.status == "success"}
+
+
+def test_requested_addresses():
+    assert ingest.ascii_address("http://bücher.example:80/ä b?q=%20é#top") == "http://xn--bcher-kva.example:80/%C3%A4%20b?q=%20%C3%A9"
+    assert ingest.ascii_address("https://a.example/x/1.jpg?w=2&h=3") == "https://a.example/x/1.jpg?w=2&h=3"
