@@ -11,7 +11,7 @@ hangs together after that, all pairs are checked exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log
+from math import ceil, comb
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,9 @@ FIRST_LEVELS, MORE_LEVELS, EXTENSIONS = 4, 3, 2
 # Sets that are compared directly where they meet, and sets that one task checks against as many others.
 FEW, TILE = 50, 1000
 
+# Tokens agree as often as sets are similar, give or take 0.05; sets that agree less often than the threshold by this are not linked.
+MARGIN = 0.2
+
 _BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0x100000001B3
 
@@ -90,14 +93,23 @@ def runs_needed(threshold: float, recall: float) -> int:
     """Roots from which two sets of similarity ``threshold`` share a whole path with probability ``recall``.
 
     A path goes on with one sampled token, or in a quarter of the cases with
-    two.  Only sets in large groups follow it further, where each has many others
-    to be connected by.
+    two.  Sets in large groups are compared only at its last level, so all
+    levels count.  How many of their sampled tokens agree differs from pair to
+    pair; the recall is the mean over all such pairs.
     """
-    survives = 1.0
-    for _ in range(FIRST_LEVELS):
-        lost = 1 - threshold * survives
-        survives = 1 - (3 * lost + lost * lost) / 4
-    return ceil(log(1 - recall) / log(1 - survives))
+    agree = np.arange(TOKENS + 1)
+    chance = np.array([comb(TOKENS, k) * threshold**k * (1 - threshold) ** (TOKENS - k) for k in agree.tolist()])
+    one, both = agree / TOKENS, agree * (agree - 1) / (TOKENS * (TOKENS - 1))
+    survives = np.ones(TOKENS + 1)
+    for _ in range(FIRST_LEVELS + MORE_LEVELS * EXTENSIONS):
+        survives = (5 * one * survives - both * survives**2) / 4
+    survives[one < threshold - MARGIN] = 0
+    if chance[survives == 0].sum() >= 1 - recall:
+        raise ValueError(f"a recall of {recall} cannot be reached with {TOKENS} tokens")
+    roots = 1
+    while chance @ (1 - survives) ** roots > 1 - recall:
+        roots += 1
+    return roots
 
 
 def follow(paths: np.ndarray, rows: np.ndarray, tokens: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,8 +205,6 @@ def _linked(small: DataFrame, least: float) -> DataFrame:
 
 def candidate_edges(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Edges between sets that may be similar; similar sets are connected with the wanted recall."""
-    # Tokens agree as often as sets are similar, give or take 0.05.
-    least = threshold - 0.2
     paths = _extended(nodes, FIRST_LEVELS, runs_needed(threshold, recall))
     few = None
     for extension in range(EXTENSIONS + 1):
@@ -209,18 +219,19 @@ def candidate_edges(nodes: DataFrame, threshold: float, recall: float) -> DataFr
     # Sets that are alike meet again and again under the same lowest node; each goes there once.
     few = stored(few.distinct(), "few")
     # What still meets after so many shared tokens is alike.
-    return _linked(nodes.join(bounded_broadcast(few), "node"), least).unionByName(many.select(F.col("head").alias("a"), F.col("node").alias("b")))
+    return _linked(nodes.join(bounded_broadcast(few), "node"), threshold - MARGIN).unionByName(many.select(F.col("head").alias("a"), F.col("node").alias("b")))
 
 
 def _meetings(paths: DataFrame) -> DataFrame:
     """Paths on which several sets meet: their number (``sets``) and lowest node (``head``).
 
-    Sets that are alike meet on many paths.  Where the same sets meet again, one
-    of the paths is enough.
+    Sets that are alike meet on many paths.  Where the same few sets meet again,
+    one of the paths is enough; many sets need each path, since it may part them.
     """
     members = [F.count("*").alias("sets"), F.min("node").alias("head"), F.max("node").alias("last"), F.bit_xor("node").alias("all")]
     met = paths.groupBy("path").agg(*members).where("sets > 1")
-    return stored(met.groupBy("sets", "head", "last", "all").agg(F.min("path").alias("path")).select("path", "sets", "head"), "shared")
+    own = F.when(F.col("sets") > FEW, F.col("path")).alias("own")
+    return stored(met.groupBy("sets", "head", "last", "all", own).agg(F.min("path").alias("path")).select("path", "sets", "head"), "shared")
 
 
 def count_links(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:

@@ -47,6 +47,20 @@ def test_classes_equal_all_pairs(spark, monkeypatch, tile):
     assert got == classes(texts)
 
 
+def test_similar_sets_share_a_path_of_all_levels():
+    draw, pairs = np.random.default_rng(5), 3000
+    left, right = draw.integers(0, 1 << 32, (2, pairs, similar_sets.TOKENS), np.uint32)
+    right = np.where(draw.random(right.shape) < 0.8, left, right)
+    levels = similar_sets.FIRST_LEVELS + similar_sets.MORE_LEVELS * similar_sets.EXTENSIONS
+    roots = similar_sets.runs_needed(0.8, 0.998)
+    ends = []
+    for tokens in (left, right):
+        paths, rows = np.tile(np.arange(1, roots + 1, dtype=np.uint64), pairs), np.repeat(np.arange(pairs), roots)
+        paths, rows = similar_sets.follow(paths, rows, tokens, levels)
+        ends.append(set(zip(rows.tolist(), paths.tolist())))
+    assert len({row for row, _ in ends[0] & ends[1]}) >= 0.995 * pairs
+
+
 def test_classes_of_odd_rows(spark):
     docs = odd_documents(spark)
     got = similar_sets.similar_documents(docs).collect()
