@@ -31,12 +31,17 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of lowest id of each near-duplicate class."""
-    classes = stored(similar_sets.similar_documents(docs), "classes")
-    dropped = classes.where("doc_id != class_id").select("doc_id")
-    kept = docs.join(stored(dropped, "dropped"), "doc_id", "left_anti").select(docs.columns)
-    repeated = classes.groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    """Keep the document of lowest id of each near-duplicate class.
+
+    Rows are told apart by a key of their own, so documents without an id, or
+    with the id of another, are dropped only as near-duplicates.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    classes = stored(similar_sets.similar_documents(rows.select("row", "doc.text"), id_col="row"), "classes")
+    lowest = F.min(F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row"))
+    kept = classes.join(rows, "row").groupBy("class_id").agg(lowest.alias("lowest")).select("lowest.row")
+    dropped = stored(classes.join(stored(kept, "kept"), "row", "left_anti").select("row"), "dropped")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
