@@ -8,7 +8,7 @@ in.  Hosts with few texts lean on their suffix, and suffixes on all texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardalign.llm.tables import documents, sampled, stored, text_slices
+from shardalign.llm.tables import documents, stored, text_slices
 
-# Texts to learn from (about), and languages to tell apart, at most.
-TRAINING_ROWS, LANGUAGES = 20_000, 64
+# Declared texts to learn each language from (about), at most.
+LANGUAGE_ROWS = 2_000
 
 # Three-byte sequences are counted by a hash of this many bits.
 GRAM_BITS = 15
@@ -44,8 +44,12 @@ def grams(text: str) -> np.ndarray:
     return ((joined * np.uint32(2654435761)) >> np.uint32(32 - GRAM_BITS)).astype(np.int64)
 
 
-def character_model(training: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The declared languages of ``training`` (``text``, ``declared``) and their log-probabilities of each gram."""
+def character_model(rows: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All declared languages of ``rows`` (``id``, ``text``, ``declared``) and their log-probabilities of each gram.
+
+    Languages are counted over all rows.  Each is learned from all its texts, or
+    from a part chosen by hash if it has very many.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -59,19 +63,30 @@ def character_model(training: DataFrame) -> tuple[list[str], np.ndarray]:
             kept = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(kept), pa.string()), pa.array(kept), pa.array(own[kept])], ["language", "gram", "n"])
 
-    common = training.where("declared is not null").groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(LANGUAGES)
-    known = sorted(row["declared"] for row in common.collect())
-    chosen = training.where(F.col("declared").isin(known)).select("text", "declared")
+    declared = rows.where("declared is not null")
+    sizes = stored(declared.groupBy("declared").agg(F.count("*").alias("texts")), "declared_languages")
+    known = sorted(row["declared"] for row in sizes.collect())
+    grains = 1 << 24
+    drawn = F.pmod(F.xxhash64("id", "text"), F.lit(grains)) * F.col("texts") < grains * LANGUAGE_ROWS
+    chosen = declared.join(F.broadcast(sizes), "declared").where((F.col("texts") <= LANGUAGE_ROWS) | drawn).select("text", "declared")
     counts = chosen.mapInArrow(counted, "language string, gram bigint, n bigint").groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas()
-    table = np.full((len(known), EMPTY), 0.5)
-    table[[known.index(c) for c in counts["language"]], counts["gram"].to_numpy(int)] += counts["n"].to_numpy(float)
+    table, place = np.full((len(known), EMPTY), 0.5), {language: i for i, language in enumerate(known)}
+    table[[place[c] for c in counts["language"]], counts["gram"].to_numpy(int)] += counts["n"].to_numpy(float)
     return known, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, not for each element of an array that ``use`` goes through."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+
 def _share(counts: Column, prior: Column) -> Column:
     """Shares of the languages among soft ``counts``, drawn towards ``prior``."""
-    total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
-    return F.zip_with(counts, prior, lambda n, p: (n + PRIOR_WEIGHT * p) / (total + PRIOR_WEIGHT))
+    return _once(_total(counts), lambda total: F.zip_with(counts, prior, lambda n, p: (n + PRIOR_WEIGHT * p) / (total + PRIOR_WEIGHT)))
 
 
 def identify(
@@ -98,7 +113,7 @@ def identify(
     rows = df.select(
         F.col(id_col).alias("id"), text.alias("text"), declared.alias("declared"), *[c.cast("string").alias(n) for c, n in zip(levels, names)]
     )
-    known, table = character_model(sampled(rows, F.col("id"), TRAINING_ROWS))
+    known, table = character_model(rows)
     if not known:
         nothing = {"language": F.lit(None).cast("string"), "confidence": F.lit(0.0), "reliable": F.lit(False)}
         return rows.select(F.col("id").alias(id_col), "declared").withColumns(nothing)
@@ -122,8 +137,8 @@ def identify(
     scored = stored(rows.mapInArrow(likelihoods, f"id {plain}, {kinds}, written boolean, logs array<double>"), "languages")
 
     def normal(logs: Column) -> Column:
-        odds = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-        return F.transform(odds, lambda x: x / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
+        odds = _once(F.array_max(logs), lambda most: F.transform(logs, lambda x: F.exp(x - most)))
+        return _once(odds, lambda own: _once(_total(own), lambda total: F.transform(own, lambda x: x / total)))
 
     # What the text alone says, counted by declaration and by each level of origin.
     alone = scored.where("written").withColumn("share", normal(F.col("logs")))

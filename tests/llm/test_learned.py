@@ -69,6 +69,20 @@ def test_languages(spark):
     assert [(got[i]["language"], got[i]["reliable"]) for i in (1000, 1001, 1002)] == [("fr", False), ("en", False), ("en", False)]
 
 
+def test_rare_languages_among_many_texts(spark):
+    # Each made-up language has ten words of its own.
+    def text(language: int, i: int) -> str:
+        own = random.Random(language)
+        words = ["".join(own.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(10)]
+        return " ".join(random.Random(i).choices(words, k=40))
+
+    rare = [(100 * k + i, text(k, i), f"l{k}") for k in range(1, 71) for i in range(2)]
+    common = spark.range(100_000, 125_000).select("id", F.lit(text(0, 0)).alias("text"), F.lit(None).cast("string").alias("lang"))
+    docs = spark.createDataFrame([*rare, (1, text(0, 1), "l0")], "id bigint, text string, lang string").unionByName(common)
+    got = languages.identify(docs, F.col("text"), F.col("lang"), [], id_col="id").where("id < 100000").collect()
+    assert len(got) == 141 and all(r["language"] == r["declared"] for r in got)
+
+
 def test_languages_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert languages.identify_documents(docs).count() == docs.count()
