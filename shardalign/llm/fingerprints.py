@@ -2,7 +2,7 @@
 
 A run of words is an anchor if the smallest of its inner word pairs, by hash,
 lies at one of its edges.  That depends on the run alone, so an edit moves no
-anchor outside it.  A fingerprint keeps the anchors of smallest hash.
+anchor outside it.  A fingerprint keeps all anchors at their word positions.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from shardalign.llm.tables import documents
 # Words end at white space; longer ones are cut, so that text without spaces has anchors too.
 WORD = r"\S{1,16}"
 
-# Anchors that a fingerprint keeps.
-KEPT = 64
-
 
 def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
-    """Add the array column ``name``: the smallest hashes of the closed syncmers of a text.
+    """Add the array column ``name``: for each run of a text its hash if it is a closed syncmer, else null.
+
+    A run's place in the array is the position of its first word.
 
     A run has four words, its inner pairs are the first, middle and last two.
     Texts of fewer words have what there is as one run; without words the array
@@ -39,17 +38,15 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
     return (
         df.withColumn("_words", F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(WORD), F.lit(0)))
         .withColumn("_pairs", F.transform("_words", pair))
-        .withColumn("_anchors", F.array_compact(anchors))
-        .withColumn(name, F.slice(F.sort_array(F.array_distinct("_anchors")), 1, KEPT))
-        .drop("_words", "_pairs", "_anchors")
+        .withColumn(name, anchors)
+        .drop("_words", "_pairs")
     )
 
 
-def likeness(a: Column, b: Column, kept: int = KEPT) -> Column:
-    """Estimated Jaccard similarity of two texts' anchors, 0 to 1; 1 if neither has any."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, kept)
-    shared = F.array_intersect(F.array_intersect(smallest, a), b)
-    return F.when(F.size(smallest) == 0, 1.0).otherwise(F.size(shared) / F.size(smallest))
+def likeness(a: Column, b: Column) -> Column:
+    """Share of two texts' different anchors that match, 0 to 1; 1 if neither has any."""
+    either = F.size(F.array_compact(F.array_union(a, b)))
+    return F.when(either == 0, 1.0).otherwise(F.size(F.array_compact(F.array_intersect(a, b))) / either)
 
 
 def _id_ranges(rows: DataFrame, id_col: str) -> Column:
@@ -100,16 +97,18 @@ def fingerprint_edits(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     The edited copy has its last half (rounded down, in characters) replaced by
     as many characters from the start of the next text in ascending id; the
     last text is followed by the first.  One row per row of ``df``: id,
-    ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``
-    (hashes in ascending order) and the likenesses ``near_edited`` and
-    ``near_next``.
+    ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint`` and
+    the likenesses ``near_edited`` and ``near_next``.  Fingerprints have one
+    entry for each word that a run begins at, split by single spaces: the
+    anchor's hash, or nothing where there is no anchor.
 
     Null texts count as empty, which have an empty fingerprint.  Equal texts
     have equal fingerprints.  Rows that repeat an id follow each other in a
     fixed order; null ids come first.  Other columns are ignored.
     """
     texts = df.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    pairs = with_next(with_fingerprint(texts, "text", "print"), "id", ["text", "print"])
+    # Anchors take more room than the text, so they are computed anew for the next text rather than shuffled.
+    pairs = with_fingerprint(with_fingerprint(with_next(texts, "id", ["text"]), "text", "print"), "next_text", "next_print")
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), F.col("n_chars") - half), F.substr("next_text", F.lit(1), half))
     both = with_fingerprint(pairs.withColumn("n_chars", F.length("text")).withColumn("edited", edited), "edited", "edited_print")
@@ -117,8 +116,8 @@ def fingerprint_edits(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("id").alias(id_col),
         F.col("n_chars").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        F.array_join(F.col("print").cast("array<string>"), " ").alias("fingerprint"),
-        F.array_join(F.col("edited_print").cast("array<string>"), " ").alias("edited_fingerprint"),
+        F.array_join(F.col("print").cast("array<string>"), " ", "").alias("fingerprint"),
+        F.array_join(F.col("edited_print").cast("array<string>"), " ", "").alias("edited_fingerprint"),
         likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
         likeness(F.col("print"), F.col("next_print")).alias("near_next"),
     )

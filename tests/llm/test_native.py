@@ -99,6 +99,16 @@ def test_fingerprints_of_edits(spark, partitions):
     assert all(r["near_edited"] > r["near_next"] for r in got[10:59])
 
 
+def test_fingerprints_place_a_short_passage_of_long_texts(spark):
+    passage = sentence(3, 100)
+    texts = [f"{sentence(1, 9_000)} {passage} {sentence(2, 9_000)}", f"{passage} {sentence(4, 18_000)}"]
+    one, other = fingerprints.fingerprint_edits(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).orderBy("doc_id").collect()
+    places, others = one["fingerprint"].split(" "), {*other["fingerprint"].split(" ")} - {""}
+    shared = [i for i, anchor in enumerate(places) if anchor in others]
+    assert len(places) == 18_097 and sum(9_000 <= i < 9_100 for i in shared) > 40
+    assert 0.001 < one["near_next"] == other["near_next"] < 0.01
+
+
 def test_fingerprints_of_odd_rows(spark):
     docs = odd_documents(spark)
     got = fingerprints.fingerprint_edits(docs).collect()
