@@ -32,18 +32,15 @@ STEMS = range(4, 8)
 TRAINING_ROWS = 10_000
 LEXICON_WORDS = 50_000
 
-# A word counts as toxic from this log-likelihood ratio on: about one word in a hundred thousand by chance.
+# A word has a score of its own from this log-likelihood ratio on: about one word in a hundred thousand by chance.
 SIGNIFICANT = 20.0
 
-# Share of the texts with an entry that must be toxic; it keeps out words that are merely common where toxic text is.
-TOXIC_SHARE = 0.8
-
 PASSAGES = "array<struct<begin:int,end:int,score:double,expected:double>>"
 
 
 @dataclass
 class ToxicityModel:
-    """Scores of toxic words and stems, the (negative) score of other words, and the law of chance scores.
+    """Scores of toxic (positive) and clean (negative) words and stems, of all other words, and the law of chance scores.
 
     A stem is written with a star behind it.  In ``n`` words of clean text, ``rate * n * exp(-decay * s)`` segments are
     expected to score ``s`` or more.
@@ -56,18 +53,22 @@ class ToxicityModel:
     coefficients: np.ndarray = field(default_factory=lambda: np.array([1.0, 0.0]))
 
     def __post_init__(self):
-        self.heads = {entry[: STEMS[0]].rstrip("*") for entry in self.lexicon}
+        self.seen: dict[str, float | None] = {}
+
+    def word_score(self, word: str) -> float | None:
+        """The score of a word, or else of its longest stem that has one."""
+        forms = [word, *(f"{word[:n]}*" for n in reversed(STEMS) if n < len(word))]
+        return next((self.lexicon[f] for f in forms if f in self.lexicon), None)
 
     def hits(self, text: str) -> tuple[list[tuple[int, float]], int]:
-        """Position and score of each toxic word, and the number of words."""
-        words, heads, head = WORDS.findall(text.lower()), self.heads, STEMS[0]
-        found = []
-        for i, word in enumerate(words):
-            if word[:head] in heads:
-                forms = [word, *(f"{word[:n]}*" for n in STEMS if n < len(word))]
-                if scores := [self.lexicon[f] for f in forms if f in self.lexicon]:
-                    found.append((i, max(scores)))
-        return found, len(words)
+        """Position and score of each word that has one, and the number of words."""
+        words, seen = WORDS.findall(text.lower()), self.seen
+        if len(seen) > 500_000:
+            seen.clear()
+        for word in words:
+            if word not in seen:
+                seen[word] = self.word_score(word)
+        return [(i, score) for i, word in enumerate(words) if (score := seen[word]) is not None], len(words)
 
     def surprise(self, score: float, words: int) -> float:
         """Minus the logarithm of how many such segments are expected by chance."""
@@ -77,13 +78,16 @@ class ToxicityModel:
 def segments(hits: list[tuple[int, float]], other: float) -> list[tuple[int, int, float]]:
     """All maximal segments (first word, last word, score) of a text, in linear time.
 
-    ``hits`` are the positions and scores of the toxic words; each word between
+    ``hits`` are the positions and scores of single words; each word between
     them scores ``other``.  A segment is merged with earlier ones as long as
     that makes its total higher.
     """
     total, upto, found = 0.0, -1, []
     for at, score in hits:
         total += other * (at - upto - 1)
+        if score <= 0:
+            total, upto = total + score, at
+            continue
         # Each candidate: first and last word, the running total before and after it, and the nearest earlier one that begins lower.
         first, before, total, upto = at, total, total + score, at
         below = len(found) - 1
@@ -105,9 +109,10 @@ def evidence(model: ToxicityModel, found: list[tuple[int, int, float]], words: i
 
 
 def scored_entries(training: DataFrame) -> dict[str, float]:
-    """Log-odds of significantly toxic words and stems in ``training`` (``text``, ``label``).
+    """Log-odds of words and stems significantly commoner in toxic or clean texts of ``training`` (``text``, ``label``).
 
-    Each is counted once a text.  The Dirichlet prior holds half a count of
+    Each is counted once a text.  Rates are taken within each class, so the
+    share of toxic texts does not matter.  The Dirichlet prior holds half a count of
     every entry and 100 more, spread as in all texts.
     """
     stems = [F.transform("words", lambda w, n=n: F.when(F.length(w) > n, F.concat(F.substring(w, 1, n), F.lit("*")))) for n in STEMS]
@@ -125,7 +130,7 @@ def scored_entries(training: DataFrame) -> dict[str, float]:
     ratio = 2 * (part(toxic, toxic_texts) + part(clean, clean_texts))
     top = (
         counts.withColumns({"gain": gain, "ratio": ratio})
-        .where((toxic >= TOXIC_SHARE * (toxic + clean)) & (gain > 0) & (F.col("ratio") >= SIGNIFICANT))
+        .where(F.col("ratio") >= SIGNIFICANT)
         .orderBy(F.desc("ratio"), "entry")
         .limit(LEXICON_WORDS)
     )
@@ -137,18 +142,24 @@ def learn(labelled: DataFrame) -> ToxicityModel:
     training = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")).where("label is not null")
     model = ToxicityModel(scored_entries(training))
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits, words = zip(*((len(h), n) for _, texts in text_slices(batch, "text") for h, n in map(model.hits, texts)))
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(hits), pa.array(words)], ["label", "hits", "words"])
+
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hits, words = zip(*(model.hits(t) for _, texts in text_slices(batch, "text") for t in texts))
-            places = pa.array([[i for i, _ in h] for h in hits], pa.list_(pa.int64()))
-            scores = pa.array([[s for _, s in h] for h in hits], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(words, pa.int64()), places, scores], ["label", "words", "places", "scores"])
+            own = pa.array([segments(h, model.other) for h in hits], pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("score", pa.float64())])))
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(words), own], ["label", "words", "segments"])
 
-    rows = training.mapInArrow(found, "label int, words bigint, places array<bigint>, scores array<double>").collect()
     # Other words are a little rarer in toxic text, since its toxic words take their place.
-    shares = [(sum(len(r["places"]) for r in rows if r["label"] == c) + 0.5) / (sum(r["words"] for r in rows if r["label"] == c) + 1) for c in (0, 1)]
+    sums = training.mapInArrow(counted, "label int, hits bigint, words bigint").groupBy("label").agg(F.sum("hits"), F.sum("words")).collect()
+    totals = {0: (0, 0), 1: (0, 0)} | {label: (hits, words) for label, hits, words in sums}
+    shares = [(totals[c][0] + 0.5) / (totals[c][1] + 1) for c in (0, 1)]
     model.other = min(-0.001, math.log(max(1 - shares[1], 0.01) / max(1 - shares[0], 0.01)))
-    texts = [(r["label"], r["words"], segments([*zip(r["places"], r["scores"])], model.other)) for r in rows]
+    rows = training.mapInArrow(found, "label int, words bigint, segments array<struct<first:bigint,last:bigint,score:double>>").collect()
+    texts = [(r["label"], r["words"], r["segments"]) for r in rows]
     # Chance scores fall off exponentially; their rate and decay come from the clean texts' segments.
     chance = [s for label, _, own in texts if not label for _, _, s in own]
     if len(chance) >= 20:

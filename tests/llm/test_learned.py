@@ -48,6 +48,18 @@ def test_toxic_passages_of_unseen_texts(spark):
     assert toxicity.score_texts(no_documents(spark), model).count() == 0
 
 
+def test_rare_toxic_texts_with_words_that_clean_texts_also_use(spark):
+    def text(i: int) -> str:
+        # One clean text in twelve has a single one of the nonsense insults.
+        return insulted(i) if i % 40 == 0 else f"{sentence(i, 60)} {['grobnak', 'vilzert', 'snarfing'][i % 3]}" if i % 12 == 5 else sentence(i, 60)
+
+    texts = spark.createDataFrame([(i, text(i), int(i % 40 == 0)) for i in range(3000)], "doc_id bigint, text string, label int")
+    model = toxicity.learn(texts.where("doc_id < 2000"))
+    got = toxicity.score_texts(texts.where("doc_id >= 2000"), model).collect()
+    assert sum((r["score"] >= 0.3) == (r["doc_id"] % 40 == 0) for r in got) >= 0.99 * len(got)
+    assert sum(r["score"] >= 0.3 for r in got if r["doc_id"] % 40 == 0) >= 22
+
+
 def test_toxicity_without_examples(spark):
     model = toxicity.learn(spark.createDataFrame([], "text string, label int"))
     assert {0 <= r["score"] <= 1 for r in toxicity.score_texts(odd_documents(spark), model).collect()} == {True}
