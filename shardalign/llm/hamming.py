@@ -20,8 +20,18 @@ BITS = 64
 
 
 def sign_code(vector: Column) -> Column:
-    """A 64-bit code of the signs of a vector's first 64 elements; null without a vector."""
-    bits = F.transform(F.slice(vector, 1, BITS), lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(0))
+    """A 64-bit code of the signs of a vector's elements; null without a vector.
+
+    In wider vectors every 64th element adds to the same bit, with a fixed
+    random sign, so that all elements count.
+    """
+
+    def further(i: Column) -> Column:
+        places = F.when(F.size(vector) > i + BITS, F.sequence(i + BITS, F.size(vector) - 1, F.lit(BITS))).otherwise(F.array().cast("array<int>"))
+        signed = lambda j: F.coalesce(F.get(vector, j).cast("double"), F.lit(0.0)) * (1 - 2 * F.pmod(F.hash(j), F.lit(2)))
+        return F.aggregate(places, F.lit(0.0), lambda total, j: total + signed(j))
+
+    bits = F.transform(F.slice(vector, 1, BITS), lambda x, i: F.when(x + further(i) > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(0))
     return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
 
 

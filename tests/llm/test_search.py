@@ -75,6 +75,14 @@ def test_components_of_a_long_chain(spark):
     assert {r["label"] for r in components(edges).where("node >= 100").collect()} == {100}
 
 
+def test_codes_of_wide_vectors_cover_all_elements(spark):
+    one = np.random.default_rng(3).normal(size=300)
+    vectors = [one, np.r_[one[:64], -one[64:]], one * 1.01]
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    first, turned, same = (r["code"] for r in docs.orderBy("vec_id").select(hamming.sign_code(F.col("embedding")).alias("code")).collect())
+    assert first == same and ((first ^ turned) & (1 << 64) - 1).bit_count() > 20
+
+
 @pytest.mark.parametrize("rows,distinct", [(400, 400), (400, 5), (6, 6), (0, 1)])
 def test_nearest_codes_equal_all_pairs(spark, rows, distinct):
     draw = np.random.default_rng(rows + distinct)
