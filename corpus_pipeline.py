@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 from shardalign.llm import languages, mixing, packing, similar_sets, toxicity
 from shardalign.llm.tables import documents, stored, tokenizer_text
 
-# A text is dropped as toxic from this probability on.
-TOXIC = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents with significant toxic passages."""
     model = toxicity.learn_from_labels(spark, docs, folder)
     scores = toxicity.score_texts(docs.select(F.struct("*").alias("row"), "text"), model, id_col="row")
-    return scores.where(F.col("score") < TOXIC).select("row.*")
+    return scores.where(F.col("score") < toxicity.TOXIC).select("row.*")
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

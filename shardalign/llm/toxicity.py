@@ -35,6 +35,9 @@ LEXICON_WORDS = 50_000
 # A word has a score of its own from this log-likelihood ratio on: about one word in a hundred thousand by chance.
 SIGNIFICANT = 20.0
 
+# A text counts as toxic from this probability on.
+TOXIC = 0.3
+
 PASSAGES = "array<struct<begin:int,end:int,score:double,expected:double>>"
 
 
@@ -214,9 +217,9 @@ def learn_from_labels(spark: SparkSession, docs: DataFrame, folder: str) -> Toxi
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of every document: ``score``, and ``predicted`` 1 from a score of 0.3 on."""
+    """Toxicity of every document: ``score``, and ``predicted`` 1 from a score of ``TOXIC`` on."""
     docs = documents(spark, folder)
     scores = score_texts(docs, learn_from_labels(spark, docs, folder))
     return scores.select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages"
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages"
     )

@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on small tables."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from shardalign.llm import toxicity
 from tests.llm.rows import sentence
 
 
@@ -12,3 +15,11 @@ def test_only_near_duplicates_are_dropped(spark):
     want = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[5])]
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_all_that_counts_as_toxic_is_dropped(spark, monkeypatch):
+    # The texts are their own scores.
+    monkeypatch.setattr(toxicity, "learn_from_labels", lambda *_: None)
+    monkeypatch.setattr(toxicity, "score_texts", lambda df, model, id_col: df.select(id_col, F.col("text").cast("double").alias("score")))
+    docs = spark.createDataFrame([(1, "0.2"), (2, "0.4"), (3, "0.6")], "doc_id bigint, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, docs, "").collect()] == [1]
