@@ -51,7 +51,7 @@ def test_toxic_passages_of_unseen_texts(spark):
 def test_rare_toxic_texts_with_words_that_clean_texts_also_use(spark):
     def text(i: int) -> str:
         # One clean text in twelve has a single one of the nonsense insults.
-        return insulted(i) if i % 40 == 0 else f"{sentence(i, 60)} {['grobnak', 'vilzert', 'snarfing'][i % 3]}" if i % 12 == 5 else sentence(i, 60)
+        return insulted(i) if i % 40 == 0 else f"{sentence(i, 60)} {['grobnak', 'vilzert', 'snarfing'][i // 12 % 3]}" if i % 12 == 5 else sentence(i, 60)
 
     texts = spark.createDataFrame([(i, text(i), int(i % 40 == 0)) for i in range(3000)], "doc_id bigint, text string, label int")
     model = toxicity.learn(texts.where("doc_id < 2000"))
