@@ -48,6 +48,11 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
+    """The same for a tokenizer file that is not text."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def text_slices(batch: pa.RecordBatch, column: str, size: int = 4_000_000) -> Iterator[tuple[int, list[str]]]:
     """The texts of a batch in slices of about ``size`` characters, each with its first row number.
 
