@@ -228,11 +228,12 @@ def structure_reports(turns: DataFrame) -> DataFrame:
     No text is shuffled.  The turns of a long conversation are collapsed by many
     tasks; only their runs meet in one.
     """
-    end = F.right(F.rtrim("text", F.lit(SPACE)), F.lit(1))
+    # Texts shrink to their last character before anything is shuffled.
+    ends = _named(turns).withColumn("end", F.coalesce(F.right(F.rtrim("text", F.lit(SPACE)), F.lit(1)), F.lit(""))).drop("text")
     seen = F.row_number().over(Window.partitionBy("conv_id", "name").orderBy("turn")) > 1
-    fault = F.when(F.coalesce(end, F.lit("")) == "", "b").when(seen, "d").when(~end.isin(*".!?"), "t").otherwise("-")
+    fault = F.when(F.col("end") == "", "b").when(seen, "d").when(~F.col("end").isin(*".!?"), "t").otherwise("-")
     initial = F.when(F.left("role", F.lit(1)).isin("s", "u", "a"), F.left("role", F.lit(1))).otherwise("?")
-    narrow = _named(turns).select("conv_id", "turn", "name", F.concat(initial, fault).alias("symbol"))
+    narrow = ends.select("conv_id", "turn", "name", F.concat(initial, fault).alias("symbol"))
     # Of equal turns the one that is no duplicate comes first.
     order = ["conv_id", "turn", "name", F.substring("symbol", 2, 1) == "d"]
     ordered = stored(narrow, "turns").repartitionByRange(*order).sortWithinPartitions(*order)

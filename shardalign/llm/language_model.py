@@ -18,17 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardalign.llm.ngram_trie import WORD_BITS, WORD_MASK, NgramLevel, restored
+from shardalign.llm.ngram_trie import CONTEXT_BITS, WORD_BITS, WORD_MASK, NgramLevel, restored
 from shardalign.llm.ragged_bpe import Codes
 from shardalign.llm.similar_sets import mixed
 from shardalign.llm.tables import documents, stored, text_slices
 
 # Words of a chunk and questions to a shard for each length, about.
-CHUNK_WORDS, SHARD_NGRAMS = 2_000_000, 4_000_000
+CHUNK_WORDS, SHARD_NGRAMS = 1_000_000, 2_000_000
 
 # Words of the longest n-grams.
 ORDER = 3
@@ -37,14 +38,14 @@ ORDER = 3
 END = b" "
 
 
-def planes(values: np.ndarray) -> bytes:
-    """Numbers byte by byte, all lowest bytes first, so that what is mostly zero is compressed away."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+def packed(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, all lowest bytes first, and compressed: high bytes are mostly alike."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
-def unplaned(data: bytes, kind: type) -> np.ndarray:
+def unpacked(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +60,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = np.fromiter(map(xxh3_64_intdigest, codes), np.uint64, len(codes))
         own = pa.concat_arrays(ids)
         lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (own, pa.concat_arrays(learned))]
-        blobs = [pa.array([b], pa.binary()) for b in (planes(np.concatenate(words)), hashes.tobytes())]
+        blobs = [pa.array([b], pa.binary()) for b in (packed(np.concatenate(words)), hashes.tobytes())]
         return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([held]), *lists, *blobs], ["chunk", "n_words", "ids", "learned", "words", "hashes"])
 
     for batch in batches:
@@ -94,7 +95,7 @@ class Ngrams:
             for _ in range(length - 1):
                 before = np.where(unbroken, np.r_[hashes[:1], before[:-1]], hashes[0])
                 context = mixed(context * np.uint64(0x9E3779B97F4A7C15) + before)
-            names = (context & np.uint64(0xFFFFFFFF)) << np.uint64(WORD_BITS) | word & np.uint64(WORD_MASK)
+            names = (context & np.uint64((1 << CONTEXT_BITS) - 1)) << np.uint64(WORD_BITS) | word & np.uint64(WORD_MASK)
         shard = ((context >> np.uint64(32)) % np.uint64(shards)).astype(np.uint32)
         order = np.argsort(names)
         order = order[np.argsort(shard[order].astype(np.uint16 if shards <= 1 << 16 else np.uint32), kind="stable")]
@@ -119,7 +120,7 @@ def _questions(order: int, shards: int):
         for batch in batches:
             for row in range(batch.num_rows):
                 chunk, learned, words, hashes = (batch.column(c)[row] for c in ("chunk", "learned", "words", "hashes"))
-                words, hashes = unplaned(words.as_py(), np.int32), np.frombuffer(hashes.as_py(), np.uint64)
+                words, hashes = unpacked(words.as_py(), np.int32), np.frombuffer(hashes.as_py(), np.uint64)
                 of_text = np.cumsum(words == 0) - (words == 0)
                 used = learned.values.to_numpy(zero_copy_only=False)[of_text]
                 for length in range(1, order + 1):
@@ -127,7 +128,7 @@ def _questions(order: int, shards: int):
                     counts = ngrams.counts(used)
                     cuts = np.flatnonzero(np.r_[True, ngrams.shard[1:] != ngrams.shard[:-1]])
                     rows = [
-                        (length, int(ngrams.shard[a]), planes(np.diff(ngrams.names[a:b], prepend=np.uint64(0))), planes(counts[a:b]))
+                        (length, int(ngrams.shard[a]), packed(np.diff(ngrams.names[a:b], prepend=np.uint64(0))), packed(counts[a:b]))
                         for a, b in zip(cuts, [*cuts[1:], len(ngrams.shard)])
                     ]
                     columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))]
@@ -138,18 +139,18 @@ def _questions(order: int, shards: int):
 
 def _answers(table: pa.Table) -> pa.Table:
     """Add up the questions to one shard and answer each chunk."""
-    names = [np.cumsum(unplaned(x.as_py(), np.uint64), dtype=np.uint64) for x in table.column("names")]
-    every, counts = np.concatenate(names), np.concatenate([unplaned(x.as_py(), np.int32) for x in table.column("counts")]).astype(np.int64)
+    names = [np.cumsum(unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in table.column("names")]
+    every, counts = np.concatenate(names), np.concatenate([unpacked(x.as_py(), np.int32) for x in table.column("counts")]).astype(np.int64)
     order = np.argsort(every)
     every, counts = every[order], counts[order]
     begins = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
     every, counts = every[begins], np.add.reduceat(counts, begins)
     used, length = counts > 0, table.column("length")[0].as_py()
     if length == 1:
-        answers = [planes(counts[np.searchsorted(every, own)]) for own in names]
+        answers = [packed(counts[np.searchsorted(every, own)]) for own in names]
     else:
         level = NgramLevel(every[used].astype(np.int64), counts[used])
-        answers = [b"".join(x.tobytes() for x in level.look_up(own.astype(np.int64))) for own in names]
+        answers = [packed(np.concatenate(level.look_up(own.astype(np.int64)))) for own in names]
     n = table.num_rows
     totals = [pa.array([int(x)] + [0] * (n - 1), pa.int64()) for x in (counts.sum(), used.sum())]
     return pa.table([table.column("chunk"), table.column("length"), table.column("shard"), pa.array(answers, pa.binary()), *totals], ["chunk", "length", "shard", "answers", "tokens", "types"])
@@ -158,18 +159,18 @@ def _answers(table: pa.Table) -> pa.Table:
 def _scores(order: int, shards: int, tokens: int, types: int):
     def put_together(chunks: pa.Table, answers: pa.Table) -> pa.Table:
         row = {name: chunks.column(name)[0] for name in ("ids", "learned", "words", "hashes")}
-        words, hashes = unplaned(row["words"].as_py(), np.int32), np.frombuffer(row["hashes"].as_py(), np.uint64)
+        words, hashes = unpacked(row["words"].as_py(), np.int32), np.frombuffer(row["hashes"].as_py(), np.uint64)
         got = {length: {} for length in range(1, order + 1)}
         for length, shard, answer in zip(*(answers.column(c) for c in ("length", "shard", "answers"))):
             got[length.as_py()][shard.as_py()] = answer
         in_order = {length: [own[s].as_py() for s in sorted(own)] for length, own in got.items()}
-        counts = np.concatenate([unplaned(x, np.int64) for x in in_order[1]])
+        counts = np.concatenate([unpacked(x, np.int64) for x in in_order[1]])
         counts = Ngrams(hashes, words, 1, shards).of_words(counts)
         alone = (counts + 0.5) / (tokens + 0.5 * (types + 1))
         p = alone
         for length in range(2, order + 1):
             ngrams = Ngrams(hashes, words, length, shards)
-            found, rest = (np.concatenate([np.frombuffer(x, np.uint8).reshape(2, -1)[k] for x in in_order[length]]) for k in (0, 1))
+            found, rest = (np.concatenate([unpacked(x, np.uint8).reshape(2, -1)[k] for x in in_order[length]]) for k in (0, 1))
             p = restored(ngrams.of_words(found)) + restored(ngrams.of_words(rest)) * p
         begins = np.r_[0, np.flatnonzero(words == 0)[:-1] + 1]
         add = lambda x: pa.array(np.add.reduceat(x, begins))

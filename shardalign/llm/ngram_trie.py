@@ -12,8 +12,8 @@ import tempfile
 
 import numpy as np
 
-# An n-gram is named by 60 bits: 32 for its context and 28 for its last word.
-WORD_BITS = 28
+# An n-gram is named by 52 bits: 28 for its context, which tells those of one shard apart, and 24 for its last word.
+CONTEXT_BITS, WORD_BITS = 28, 24
 WORD_MASK = (1 << WORD_BITS) - 1
 
 # Probabilities are kept as multiples of an eighth of a binary digit; 255 stands for none.
@@ -128,7 +128,7 @@ class NgramLevel:
             setattr(owner, name, np.asarray(self.file[begin : begin + n * kind.itemsize]).view(kind))
 
     def look_up(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Quantised probability of each n-gram, and quantised share that its context leaves to shorter ones.
+        """Quantised probability of each of the ascending ``names``, and quantised share that its context leaves to shorter ones.
 
         An unknown n-gram has no probability, and an unknown context leaves all.
         """
@@ -136,7 +136,9 @@ class NgramLevel:
         if not len(self.contexts) or not len(names):
             return found, rest
         # Equal contexts follow each other, so each is searched once.
-        contexts, own = np.unique(names >> WORD_BITS, return_inverse=True)
+        contexts = names >> WORD_BITS
+        new = np.r_[True, contexts[1:] != contexts[:-1]]
+        contexts, own = contexts[new], np.cumsum(new) - 1
         at = np.minimum(self.contexts.successor(contexts), len(self.contexts) - 1)
         known = (self.contexts[at] == contexts)[own]
         rest[known] = self.rest[at[own[known]]]
