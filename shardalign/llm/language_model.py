@@ -140,17 +140,23 @@ def _questions(order: int, shards: int):
 def _answers(table: pa.Table) -> pa.Table:
     """Add up the questions to one shard and answer each chunk."""
     names = [np.cumsum(unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in table.column("names")]
-    every, counts = np.concatenate(names), np.concatenate([unpacked(x.as_py(), np.int32) for x in table.column("counts")]).astype(np.int64)
+    counts = np.concatenate([unpacked(x.as_py(), np.int32) for x in table.column("counts")])
+    ends, every = np.cumsum([len(own) for own in names]), np.concatenate(names)
     order = np.argsort(every)
-    every, counts = every[order], counts[order]
-    begins = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
-    every, counts = every[begins], np.add.reduceat(counts, begins)
+    every = every[order]
+    new = np.r_[True, every[1:] != every[:-1]]
+    every, counts = every[new], np.add.reduceat(counts[order], np.flatnonzero(new), dtype=np.int64)
+    # Where each chunk's n-grams stand among all.
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    places = np.split(place, ends[:-1])
     used, length = counts > 0, table.column("length")[0].as_py()
     if length == 1:
-        answers = [packed(counts[np.searchsorted(every, own)]) for own in names]
+        answers = [packed(counts[own]) for own in places]
     else:
-        level = NgramLevel(every[used].astype(np.int64), counts[used])
-        answers = [packed(np.concatenate(level.look_up(own.astype(np.int64)))) for own in names]
+        every = every.astype(np.int64)
+        found, rest = NgramLevel(every[used], counts[used]).look_up(every)
+        answers = [packed(np.r_[found[own], rest[own]]) for own in places]
     n = table.num_rows
     totals = [pa.array([int(x)] + [0] * (n - 1), pa.int64()) for x in (counts.sum(), used.sum())]
     return pa.table([table.column("chunk"), table.column("length"), table.column("shard"), pa.array(answers, pa.binary()), *totals], ["chunk", "length", "shard", "answers", "tokens", "types"])

@@ -70,8 +70,15 @@ class EliasFano:
         high = word * 64 + place - at
         return (high << self.low_bits) + (self.low[at].astype(np.int64) if self.low_bits else 0)
 
+    def decoded(self) -> np.ndarray:
+        """The whole sequence as a plain array."""
+        high = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) - np.arange(self.n)
+        return (high << self.low_bits) + (self.low.astype(np.int64) if self.low_bits else 0)
+
     def successor(self, values: np.ndarray) -> np.ndarray:
         """Position of the first value not below each of ``values``."""
+        if 4 * len(values) > self.n:
+            return np.searchsorted(self.decoded(), values)
         block = np.searchsorted(self.samples, values)
         return first_not_below(self.__getitem__, values, np.maximum(block - 1, 0) * 64, np.minimum(block * 64, self.n))
 

@@ -13,12 +13,11 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
-from hashlib import sha256
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardalign.llm.ragged_bpe import Codes, byte_alphabet
@@ -185,7 +184,12 @@ class TokenAligner:
 
 
 def align_tokens(
-    df: DataFrame, definition: str, model: bytes, id_col: str = "doc_id", text_col: str = "text"
+    df: DataFrame,
+    definition: str,
+    model: bytes,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    groups_as: Callable[[Column], Column] = lambda groups: groups,
 ) -> tuple[DataFrame, DataFrame]:
     """Align the tokens of every text of ``df``; returns its measures and the table of token pairs.
 
@@ -199,7 +203,9 @@ def align_tokens(
     pair is in no fewer documents than any other of its A token) and ``count_sum``
     (over the links, how many documents hold the pair).  Null and empty texts, and
     those that a vocabulary cannot give back, have zeros and no groups.
-    Repeated rows count each.  Other columns are ignored.
+    Repeated rows count each.  Other columns are ignored.  ``groups_as`` turns the
+    written groups, which are longer than the text, into what is wanted of them
+    before they are moved.
 
     Pairs: ``a, b, documents`` (how many hold the pair linked) and ``best``.
     """
@@ -220,7 +226,7 @@ def align_tokens(
     distinct = df.where(F.col(text_col) != "").groupBy(F.col(text_col).alias("text")).agg(F.count(F.lit(1)).alias("copies"))
     schema = f"name binary, copies bigint, {', '.join(f'{m} bigint' for m in MEASURES)}, groups string, links array<struct<a:int,b:int,times:bigint>>"
     texts = distinct.select(F.unhex(F.sha2("text", 256)).alias("name"), "copies", "text").mapInArrow(aligned, schema)
-    texts = stored(texts.withColumn("number", F.monotonically_increasing_id()), "aligned")
+    texts = stored(texts.withColumns({"groups": groups_as(F.col("groups")), "number": F.monotonically_increasing_id()}), "aligned")
 
     links = texts.select("number", "copies", F.inline("links"))
     counts = stored(links.groupBy("a", "b").agg(F.sum("copies").alias("documents")), "pairs")
@@ -243,6 +249,7 @@ def align_tokens(
 
 def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """Alignment of two public vocabularies over all documents, with the groups as a SHA-256 digest."""
-    measures, _ = align_tokens(documents(spark, folder), tokenizer_text("byte_bpe_50k.json"), tokenizer_bytes("piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return measures.select("doc_id", *MEASURES, "n_best", "count_sum", digest.alias("groups_sha256"))
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    vocabularies = tokenizer_text("byte_bpe_50k.json"), tokenizer_bytes("piece_bpe_32k.model")
+    measures, _ = align_tokens(documents(spark, folder), *vocabularies, groups_as=digest)
+    return measures.select("doc_id", *MEASURES, "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
