@@ -181,9 +181,9 @@ def _with(rows: DataFrame, counts: DataFrame, keys: list[str], name: str) -> Dat
     return rows.join(side, same, "left").drop(*[f"_{k}" for k in keys])
 
 
-def identify_documents(docs: DataFrame) -> DataFrame:
+def identify_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The language of documents by text, declared language (``lang``) and ``source``."""
-    return identify(docs, F.col("text"), F.col("lang"), [F.col("source")])
+    return identify(docs, F.col("text"), F.col("lang"), [F.col("source")], id_col=id_col)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from shardalign.llm.tables import documents, stored, text_slices, tokenizer_text
 WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
 # Distinct words a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 # Pieces that one task packs together.
 PIECES_PER_GROUP = 20_000

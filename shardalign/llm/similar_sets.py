@@ -11,6 +11,7 @@ hangs together after that, all pairs are checked exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil, comb
 
 import numpy as np
@@ -37,6 +38,10 @@ FEW, TILE = 50, 1000
 # Tokens agree as often as sets are similar, give or take 0.05; sets that agree less often than the threshold by this are not linked.
 MARGIN = 0.2
 
+# In a crowd, sets whose tokens agree this often with those of its lowest node go no further: what is similar to
+# them agrees with that node often enough to be linked to it.
+NEAR, LINKED = 0.8, 0.5
+
 _BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0x100000001B3
 
@@ -203,10 +208,24 @@ def _linked(small: DataFrame, least: float) -> DataFrame:
     return small.repartition(int(parts), "head").sortWithinPartitions("head", "node").mapInArrow(compared, "a bigint, b bigint")
 
 
+def _beside_heads(nodes: DataFrame, crowds: DataFrame) -> DataFrame:
+    """How often the tokens of each set in ``crowds`` agree with those of its head."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            agree = (_tokens(batch.column("tokens")) == _tokens(batch.column("head_tokens"))).mean(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("path"), batch.column("node"), batch.column("head"), pa.array(agree)], ["path", "node", "head", "agree"])
+
+    heads = crowds.select("head").distinct().join(nodes.select(F.col("node").alias("head"), F.col("tokens").alias("head_tokens")), "head")
+    sets = nodes.join(bounded_broadcast(crowds.select("path", "node", "head")), "node")
+    rows = sets.join(bounded_broadcast(stored(heads, "heads")), "head").select("path", "node", "head", "tokens", "head_tokens")
+    return stored(rows.mapInArrow(compared, "path bigint, node bigint, head bigint, agree double"), "beside_heads")
+
+
 def candidate_edges(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Edges between sets that may be similar; similar sets are connected with the wanted recall."""
     paths = _extended(nodes, FIRST_LEVELS, runs_needed(threshold, recall))
-    few = None
+    few, near = None, []
     for extension in range(EXTENSIONS + 1):
         paths = stored(paths, "paths")
         met = stored(paths.join(bounded_broadcast(_meetings(paths)), "path").select("head", "node", "path", "sets"), "met")
@@ -215,11 +234,15 @@ def candidate_edges(nodes: DataFrame, threshold: float, recall: float) -> DataFr
         many = met.where(F.col("sets") > FEW)
         if many.isEmpty():
             break
-        paths = _extended(nodes.join(bounded_broadcast(many), "node").select("path", "node", "tokens"), MORE_LEVELS)
+        beside = _beside_heads(nodes, many)
+        near.append(beside.where(F.col("agree") >= LINKED).select(F.col("head").alias("a"), F.col("node").alias("b")).distinct())
+        apart = beside.where(F.col("agree") < NEAR).select("path", "node")
+        paths = _extended(nodes.join(bounded_broadcast(apart), "node").select("path", "node", "tokens"), MORE_LEVELS)
     # Sets that are alike meet again and again under the same lowest node; each goes there once.
     few = stored(few.distinct(), "few")
     # What still meets after so many shared tokens is alike.
-    return _linked(nodes.join(bounded_broadcast(few), "node"), threshold - MARGIN).unionByName(many.select(F.col("head").alias("a"), F.col("node").alias("b")))
+    crowded = many.select(F.col("head").alias("a"), F.col("node").alias("b"))
+    return reduce(DataFrame.unionByName, [_linked(nodes.join(bounded_broadcast(few), "node"), threshold - MARGIN), crowded, *near])
 
 
 def _meetings(paths: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
-def text_slices(batch: pa.RecordBatch, column: str, size: int = 4_000_000) -> Iterator[tuple[int, list[str]]]:
+def text_slices(batch: pa.RecordBatch, column: str, size: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
     """The texts of a batch in slices of about ``size`` characters, each with its first row number.
 
     Nulls come as empty texts.  A slice bounds what a task holds as Python

@@ -66,7 +66,7 @@ class ToxicityModel:
     def hits(self, text: str) -> tuple[list[tuple[int, float]], int]:
         """Position and score of each word that has one, and the number of words."""
         words, seen = WORDS.findall(text.lower()), self.seen
-        if len(seen) > 500_000:
+        if len(seen) > 100_000:
             seen.clear()
         for word in words:
             if word not in seen:
