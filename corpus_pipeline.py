@@ -13,32 +13,41 @@ from shardalign.llm import languages, mixing, packing, similar_sets, toxicity
 from shardalign.llm.tables import documents, stored, tokenizer_text
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a key of their own, written once.
+
+    Stages decide by this key: documents without an id, or with the id of
+    another, are judged each for themselves.
+    """
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose key is not in ``dropped``."""
+    return rows.join(stored(dropped.select("row"), "dropped"), "row", "left_anti").select("doc.*")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents with significant toxic passages."""
-    model = toxicity.learn_from_labels(spark, docs, folder)
-    scores = toxicity.score_texts(docs.select(F.struct("*").alias("row"), "text"), model, id_col="row")
-    return scores.where(F.col("score") < toxicity.TOXIC).select("row.*")
+    """Drop documents with significant toxic passages; those without a text stay."""
+    rows, model = keyed(docs), toxicity.learn_from_labels(spark, docs, folder)
+    scores = toxicity.score_texts(rows.select("row", "doc.text"), model, id_col="row")
+    return without(rows, scores.where(F.col("score") >= toxicity.TOXIC))
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language is not certain, such as those without letters."""
-    found = languages.identify_documents(docs)
-    rejected = stored(found.where(~F.col("reliable")).select("doc_id").distinct(), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    found = languages.identify_documents(rows.select("row", "doc.text", "doc.lang", "doc.source"), id_col="row")
+    return without(rows, found.where(~F.col("reliable")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of lowest id of each near-duplicate class.
-
-    Rows are told apart by a key of their own, so documents without an id, or
-    with the id of another, are dropped only as near-duplicates.
-    """
-    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    """Keep the document of lowest id of each near-duplicate class; documents without an id come last."""
+    rows = keyed(docs)
     classes = stored(similar_sets.similar_documents(rows.select("row", "doc.text"), id_col="row"), "classes")
     lowest = F.min(F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row"))
     kept = classes.join(rows, "row").groupBy("class_id").agg(lowest.alias("lowest")).select("lowest.row")
-    dropped = stored(classes.join(stored(kept, "kept"), "row", "left_anti").select("row"), "dropped")
-    return rows.join(dropped, "row", "left_anti").select("doc.*")
+    return without(rows, classes.join(stored(kept, "kept"), "row", "left_anti"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
