@@ -200,9 +200,11 @@ def fill_gaps(
         (~real).alias("is_filled"),
         F.when(real, F.col("src_shard")).alias("src_shard"),
         F.when(real, F.col("src_row")).alias("src_row"),
-        F.when(real, F.col("embedding")).otherwise(zero_vector(dim, element_type)).cast(ArrayType(element_type)).alias(
-            "embedding"
-        ),
+        # An expression loses its column's metadata, which name the type and shape of the source's arrays.
+        F.when(real, F.col("embedding"))
+        .otherwise(zero_vector(dim, element_type))
+        .cast(ArrayType(element_type))
+        .alias("embedding", metadata=placed_vectors.schema["embedding"].metadata),
         (F.col("_top") + 1).alias("n_rows"),
     )
 

@@ -30,7 +30,6 @@ class InferenceOutput:
     vectors: DataFrame
     embeddings_dir: str = "img_emb"
     metadata_dir: str = "metadata"
-    dtype: str | None = None
     vector_files: DataFrame | None = None
 
     def listed(self) -> DataFrame:

@@ -201,7 +201,7 @@ def written_slots(plan: ReorderPlan, manifest: DataFrame) -> DataFrame:
     """
     from shardalign.sources.npy import read_npy
 
-    files = [(r["path"], r["bytes"]) for r in manifest.select("path", "bytes").collect()]
+    files = manifest.select("path", F.col("bytes").alias("size_bytes"))
     vectors = read_npy(manifest.sparkSession, files, plan.element_type.typeName()).withColumnRenamed("row_pos", "img_index")
     rows = vectors.join(manifest.select("file_name", "img_shard"), "file_name")
     sources = keep_first(plan.placed).select("img_shard", "img_index", "src_shard", "src_row")
@@ -249,16 +249,17 @@ def reorder_embeddings(
 
     Reads ``embeddings_folder/*.npy`` and ``metadata_folder/*.parquet``, writes
     ``output_folder/img_emb_<shard>.npy``.  ``dim`` defaults to the row length
-    recorded in the first embedding file's header.  The source dtype is kept.
+    recorded in most embedding files' headers.  The source's dtype and the shape
+    of its rows are kept.
     """
     from shardalign.sources.inference_output import read_inference_output, vector_width
 
     data = read_inference_output(spark, embeddings_folder, metadata_folder)
     if dim is None:
-        dim = vector_width(spark, embeddings_folder)
+        dim = vector_width(data)
     plan = plan_reorder(data, index_width, output_shard_width, dim, limit, on_error)
     check_duplicates(plan, on_duplicate)
-    return write_reorder(plan, output_folder, new_scratch_folder(spark, "reorder-manifest"), overwrite, data.dtype)
+    return write_reorder(plan, output_folder, new_scratch_folder(spark, "reorder-manifest"), overwrite)
 
 
 def reorder_single_pair(
@@ -272,11 +273,11 @@ def reorder_single_pair(
     overwrite: bool = False,
 ) -> ReorderResult:
     """Reorder one given pair of files; an invalid pair writes nothing and says why."""
-    from shardalign.sources.inference_output import read_pair, vector_width_of
+    from shardalign.sources.inference_output import read_pair, vector_width
 
     data = read_pair(spark, embedding_file, metadata_file)
     if dim is None:
-        dim = vector_width_of(spark, embedding_file)
+        dim = vector_width(data)
     return run_reorder(data, output_folder, index_width, output_shard_width, dim, None, "skip", overwrite)
 
 

@@ -112,14 +112,12 @@ def write_npy_shards(spark: SparkSession, folder: str) -> DataFrame:
     Output: ``file_name, row, embedding`` read back from every written file with
     the ``.npy`` source.
     """
-    from shardalign.sources.listing import list_folder
-    from shardalign.sources.npy import read_npy, write_npy_shards as write
+    from shardalign.sources.npy import read_npy_folder, write_npy_shards as write
 
     plan = _plan(spark, folder)
     out = new_scratch_folder(spark, "npy-shards")
     write(plan.slots, f"{out}/img_emb", f"{out}/manifest", DIM)
-    files = [(r.path, r.size_bytes) for r in list_folder(spark, f"{out}/img_emb", "*.npy").collect()]
-    return read_npy(spark, files).select("file_name", F.col("row_pos").alias("row"), "embedding")
+    return read_npy_folder(spark, f"{out}/img_emb").select("file_name", F.col("row_pos").alias("row"), "embedding")
 
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,5 +43,4 @@ def verify_folders(
     from shardalign.sources.inference_output import read_inference_output, vector_width
 
     data = read_inference_output(spark, embeddings_folder, metadata_folder)
-    dim = vector_width(spark, embeddings_folder)
-    return V.verify_reorder(checked_rows(data, index_width, dim), read_reordered(spark, reordered_folder), shard_width)
+    return V.verify_reorder(checked_rows(data, index_width, vector_width(data)), read_reordered(spark, reordered_folder), shard_width)

@@ -14,29 +14,33 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from shardalign.plans.dataset import InferenceOutput
+from shardalign.session import written_table
 from shardalign.sources.listing import list_folder
-from shardalign.sources.npy import _filesystem, header_bytes, prepare_output_folder, read_npy, read_npy_headers
+from shardalign.sources.npy import _filesystem, array_kind, header_bytes, prepare_output_folder, read_npy, read_npy_headers, staging_folder
 
 
 def _folder_name(folder: str) -> str:
     return folder.rstrip("/").rsplit("/", 1)[-1]
 
 
-def read_metadata_files(spark: SparkSession, paths: list[str], columns: list[str] | None = None) -> DataFrame:
-    """Rows of the given Parquet files tagged with base name and physical row position.
+def read_metadata_files(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Rows of the Parquet files at ``path`` (a folder or one file) tagged with base name and physical row position.
 
     ``row_pos`` is the row's position in its file (``_metadata.row_index``), which
     stays right when a file is split across tasks and ignores any saved pandas
     index.  The key column is ``image_path``, or ``key`` when that is absent.
     """
-    if not paths:
-        return spark.createDataFrame([], "file_name string, row_pos bigint, image_path string")
-    df = spark.read.parquet(*paths)
+    try:
+        df = spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return spark.createDataFrame([], "file_name string, row_pos bigint, image_path string")
+        raise
     from shardalign.operators.keys import resolve_key
 
     df = resolve_key(df)
@@ -51,103 +55,77 @@ def read_metadata_files(spark: SparkSession, paths: list[str], columns: list[str
 
 def read_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Metadata rows of every ``*.parquet`` in ``folder`` with base name and position."""
-    paths = [r.path for r in list_folder(spark, folder, "*.parquet").select("path").collect()]
-    return read_metadata_files(spark, paths)
+    return read_metadata_files(spark, folder)
 
 
-def _vector_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    return [(r.path, r.size_bytes) for r in list_folder(spark, folder, "*.npy").select("path", "size_bytes").collect()]
+HEADS = "file_name string, n_rows bigint, dim bigint, shape array<bigint>, dtype string"
 
 
-def vector_width(spark: SparkSession, folder: str) -> int:
-    """Elements per row recorded in the headers of a folder's ``.npy`` files (the most common)."""
-    files = _vector_files(spark, folder)
-    return _width_from_headers(spark, files)
+def _header_table(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """One row per ``.npy`` file from its header: ``file_name, n_rows, dim, shape, dtype`` (kept as a table).
 
+    ``shape`` is that of one row and ``dim`` its number of elements.
+    """
+    heads = read_npy_headers(spark, files).withColumn("shape", F.slice("shape", 2, 64))
+    dim = F.aggregate("shape", F.lit(1).cast("bigint"), lambda a, x: a * x)
+    return written_table(heads.select("file_name", "n_rows", dim.alias("dim"), "shape", "dtype"))
 
-def vector_width_of(spark: SparkSession, path: str) -> int:
-    size = list_folder(spark, path).select("size_bytes").first()
-    return _width_from_headers(spark, [(path, size.size_bytes if size else 0)])
 
+def _most_common(heads: DataFrame, *columns: str) -> Row | None:
+    return heads.groupBy(*columns).count().orderBy(F.desc("count"), *columns).first()
 
-def _width_from_headers(spark: SparkSession, files: list[tuple[str, int]]) -> int:
-    if not files:
-        return 0
-    row = (
-        read_npy_headers(spark, files)
-        .select(F.aggregate(F.slice("shape", 2, 64), F.lit(1).cast("bigint"), lambda a, x: a * x).alias("w"))
-        .groupBy("w")
-        .count()
-        .orderBy(F.desc("count"))
-        .first()
-    )
-    return int(row.w) if row else 0
 
+def vector_width(data: InferenceOutput) -> int:
+    """Elements per row recorded in the headers of the ``.npy`` files (the most common)."""
+    row = _most_common(data.vector_files, "dim")
+    return int(row["dim"]) if row else 0
 
-def read_inference_output(spark: SparkSession, embeddings_folder: str, metadata_folder: str) -> InferenceOutput:
-    """Both folders as an :class:`InferenceOutput`.
 
-    Only file lists and one header row per vector file reach the driver.  The
-    element type is double when any file holds float64, else float (float16 is
-    widened exactly); the source dtype is recorded for the writer.
-    """
-    emb = list_folder(spark, embeddings_folder, "*.npy")
-    meta = list_folder(spark, metadata_folder, "*.parquet")
-    files = emb.unionByName(meta)
-    emb_files = [(r.path, r.size_bytes) for r in emb.select("path", "size_bytes").collect()]
-    meta_paths = [r.path for r in meta.select("path").collect()]
-    heads = _header_table(spark, emb_files)
-    dtypes = {r.dtype for r in heads.select("dtype").distinct().collect()} if emb_files else set()
-    element = "double" if any(np.dtype(d) == np.float64 for d in dtypes) else "float"
-    dtype = np.dtype(dtypes.pop()).name if len(dtypes) == 1 else None
+def _inference_output(spark: SparkSession, embeddings: str, metadata: str, embeddings_dir: str, metadata_dir: str) -> InferenceOutput:
+    emb, meta = list_folder(spark, embeddings, "*.npy"), list_folder(spark, metadata, "*.parquet")
+    heads = _header_table(spark, emb)
+    kinds = heads.agg(
+        F.count_distinct("dtype").alias("n"), F.min("dtype").alias("dtype"), F.coalesce(F.bool_or(F.col("dtype").endswith("f8")), F.lit(False)).alias("double")
+    ).first()
+    dtype = np.dtype(kinds["dtype"]).name if kinds["n"] == 1 else None
+    shape = _most_common(heads, "shape")
     return InferenceOutput(
-        files=files,
-        metadata=read_metadata_files(spark, meta_paths),
-        vectors=read_npy(spark, emb_files, element),
-        embeddings_dir=_folder_name(embeddings_folder),
-        metadata_dir=_folder_name(metadata_folder),
-        dtype=dtype,
-        vector_files=heads.select("file_name", "n_rows", "dim"),
+        files=emb.unionByName(meta),
+        metadata=read_metadata_files(spark, metadata),
+        vectors=read_npy(spark, emb, "double" if kinds["double"] else "float", dtype=dtype, shape=shape and tuple(shape["shape"])),
+        embeddings_dir=embeddings_dir,
+        metadata_dir=metadata_dir,
+        vector_files=heads,
     )
 
 
-def _header_table(spark: SparkSession, files: list[tuple[str, int]]) -> DataFrame:
-    """One row per ``.npy`` file from its header: ``file_name, n_rows, dim, dtype`` (kept as a table)."""
-    from shardalign.session import written_table
+def read_inference_output(spark: SparkSession, embeddings_folder: str, metadata_folder: str) -> InferenceOutput:
+    """Both folders as an :class:`InferenceOutput`.
 
-    if not files:
-        return spark.createDataFrame([], "file_name string, n_rows bigint, dim bigint, dtype string")
-    width = F.aggregate(F.slice("shape", 2, 64), F.lit(1).cast("bigint"), lambda a, x: a * x)
-    return written_table(read_npy_headers(spark, files).select("file_name", "n_rows", width.alias("dim"), "dtype"))
+    Files are listed, and their headers read, as tables.  The element type is
+    double when any file holds float64, else float (float16 is widened exactly).
+    The source's dtype, if it is the same everywhere, and the shape of a row are
+    noted in the metadata of ``embedding`` for the writer.
+    """
+    return _inference_output(spark, embeddings_folder, metadata_folder, _folder_name(embeddings_folder), _folder_name(metadata_folder))
 
 
 def read_pair(spark: SparkSession, embedding_file: str, metadata_file: str) -> InferenceOutput:
     """A single embedding file and its metadata file as an :class:`InferenceOutput`."""
-    emb = list_folder(spark, embedding_file)
-    meta = list_folder(spark, metadata_file)
-    emb_files = [(r.path, r.size_bytes) for r in emb.collect()]
-    dtypes = {r.dtype for r in read_npy_headers(spark, emb_files).collect()} if emb_files else set()
-    element = "double" if any(np.dtype(d) == np.float64 for d in dtypes) else "float"
-    return InferenceOutput(
-        files=emb.unionByName(meta),
-        metadata=read_metadata_files(spark, [r.path for r in meta.collect()]),
-        vectors=read_npy(spark, emb_files, element),
-        embeddings_dir=_folder_name(embedding_file.rsplit("/", 1)[0]),
-        metadata_dir=_folder_name(metadata_file.rsplit("/", 1)[0]),
-        dtype=np.dtype(dtypes.pop()).name if len(dtypes) == 1 else None,
-    )
+    folders = (_folder_name(path.rsplit("/", 1)[0]) for path in (embedding_file, metadata_file))
+    return _inference_output(spark, embedding_file, metadata_file, *folders)
 
 
 # ---------------------------------------------------------------------------
 # Writer
 
 
-def _pair_writer(root_uri: str, dim: int, dtype: str, meta_cols: list[str], run_tag: str):
-    np_dtype = np.dtype(dtype)
+def _pair_writer(root_uri: str, shape: tuple[int, ...], dtype: str, meta_cols: list[str], staging: str):
+    np_dtype, dim = np.dtype(dtype), int(np.prod(shape, dtype=np.int64))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = _filesystem(root_uri)
-        tmp = f"{root}/_tmp-{run_tag}-{uuid.uuid4().hex}"
+        tmp = f"{staging}/{uuid.uuid4().hex}"
         made = False
         done = {"new_shard": [], "n_rows": []}
         cur = {"shard": None}
@@ -183,7 +161,7 @@ def _pair_writer(root_uri: str, dim: int, dtype: str, meta_cols: list[str], run_
                         n = int(part.column("_n")[0].as_py())
                         npy_tmp, pq_tmp = f"{tmp}/img_emb_{shard}.npy", f"{tmp}/metadata_{shard}.parquet"
                         npy = filesystem.open_output_stream(npy_tmp)
-                        npy.write(header_bytes(n, (dim,), np_dtype))
+                        npy.write(header_bytes(n, shape, np_dtype))
                         meta_table = part.select(meta_cols)
                         pq_stream = filesystem.open_output_stream(pq_tmp)
                         writer = pq.ParquetWriter(pq_stream, meta_table.schema)
@@ -214,6 +192,7 @@ def write_embedding_dataset(
     meta_cols: list[str] = ("image_path", "caption", "url"),
     dtype: str | None = None,
     overwrite: bool = False,
+    shape: tuple[int, ...] | None = None,
 ) -> DataFrame:
     """Lay out rows as ``num_shards`` row-aligned pairs ``img_emb/img_emb_<n>.npy`` and
     ``metadata/metadata_<n>.parquet`` under ``folder``.
@@ -230,18 +209,14 @@ def write_embedding_dataset(
     filesystem, root = _filesystem(folder)
     filesystem.create_dir(f"{root}/img_emb", recursive=True)
     filesystem.create_dir(f"{root}/metadata", recursive=True)
-    if dtype is None:
-        element = rows.schema["embedding"].dataType.elementType
-        dtype = "float64" if isinstance(element, DoubleType) else "float32"
+    dtype, shape = array_kind(rows, dim, dtype, shape)
     meta_cols = list(meta_cols)
-    shard = F.pmod(F.xxhash64(*order_cols), F.lit(int(num_shards))).cast("bigint")
-    df = rows.withColumn("new_shard", shard)
-    # Row counts per new shard (at most num_shards rows) for the .npy headers.
-    counts = df.groupBy("new_shard").agg(F.count(F.lit(1)).alias("_n"))
-    df = df.join(counts, "new_shard")
+    shard_of = F.pmod(F.xxhash64(*order_cols), F.lit(int(num_shards))).cast("bigint")
+    # The rows of a new shard are counted where they are written, so the input is computed once.
+    n = F.count(F.lit(1)).over(Window.partitionBy("new_shard"))
+    df = rows.withColumn("new_shard", shard_of).repartition("new_shard").withColumn("_n", n)
     df = df.select("new_shard", "_n", "embedding", *meta_cols, *[c for c in order_cols if c not in meta_cols])
-    df = df.repartition("new_shard").sortWithinPartitions("new_shard", *order_cols)
-    out = df.mapInArrow(_pair_writer(folder, int(dim), dtype, meta_cols, uuid.uuid4().hex[:12]), "new_shard bigint, n_rows bigint")
-    # Runs the write once; the summary has one row per new shard (at most num_shards).
-    summary = out.collect()
-    return rows.sparkSession.createDataFrame(summary, "new_shard bigint, n_rows bigint")
+    df = df.sortWithinPartitions("new_shard", *order_cols)
+    with staging_folder(folder) as staging:
+        writer = _pair_writer(folder, shape, dtype, meta_cols, staging)
+        return written_table(df.mapInArrow(writer, "new_shard bigint, n_rows bigint"))

@@ -1,37 +1,40 @@
-"""NumPy ``.npy`` shards as a Spark source and sink.
-
-Reader: a Python data source (``spark.read.format("npy")``) yielding one row per
-array row, ``file_name, row_pos, embedding``.  Files larger than a target size
-are split into row ranges computed on the executor from the header, so a hot
-file is read by many tasks and the driver never opens a data file.  Trailing
-dimensions are flattened; float16 is widened to float32 (exact), float64 stays
-double.  Object arrays and Fortran-ordered files are rejected; nothing is ever
+"""NumPy ``.npy`` shards as DataFrames.
+
+Reader: the files to read are themselves a DataFrame.  Each is cut into row
+ranges of a target size, which are spread over the tasks like any rows; so no
+list of files reaches Spark's driver, and a hot file is read by many tasks.
+Rows come as ``file_name, row_pos, embedding``.
+
+Spark's arrays have one dimension and no half precision.  Trailing dimensions
+are flattened and float16 is widened to float32 (exact); the column's metadata
+keep ``dtype`` and ``shape``, from which the sink restores both.  Fortran-ordered
+files are read column by column.  Object arrays are rejected; nothing is ever
 unpickled.
 
 Sink: :func:`write_npy_shards` streams rows grouped by image shard, in index
-order, into one ``.npy`` per shard.  Each file is written under a temporary
-name unique to the task attempt and renamed into place when complete, so a
-retried or speculative task never leaves a partial file.
+order, into one ``.npy`` per shard.  Each file is written in the run's own staging
+folder and renamed into place when complete.  The staging folder goes when the
+job ends, so not even a killed executor leaves a partial file.
 """
 
 from __future__ import annotations
 
 import io
-import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 # Target bytes of array data per read task.
 TARGET_SPLIT_BYTES = 128 * 1024 * 1024
-# Rows per Arrow batch yielded by a read task.
-READ_BATCH_ROWS = 8192
+# Bytes of array data per Arrow batch yielded by a read task.
+READ_BATCH_BYTES = 8 * 1024 * 1024
 
 HEADER_SCHEMA = "path string, file_name string, n_rows bigint, shape array<bigint>, dtype string, header_bytes bigint"
 
@@ -41,6 +44,7 @@ class NpyHeader:
     shape: tuple[int, ...]
     dtype: np.dtype
     offset: int
+    fortran: bool = False
 
     @property
     def n_rows(self) -> int:
@@ -62,9 +66,7 @@ def parse_header(stream) -> NpyHeader:
         raise ValueError(f"unsupported .npy version {version}")
     if dtype.hasobject:
         raise ValueError("object arrays are not supported")
-    if fortran and len(shape) > 1:
-        raise ValueError("Fortran-ordered arrays are not supported")
-    return NpyHeader(tuple(int(s) for s in shape), dtype, stream.tell())
+    return NpyHeader(tuple(int(s) for s in shape), dtype, stream.tell(), fortran and len(shape) > 1)
 
 
 def header_bytes(n_rows: int, row_shape: tuple[int, ...], dtype: np.dtype) -> bytes:
@@ -83,109 +85,99 @@ def _open_input(path: str):
     return filesystem.open_input_file(p)
 
 
-def _spark_type(dtype: np.dtype):
-    return DoubleType() if np.dtype(dtype) == np.float64 else FloatType()
-
-
-class NpyPartition(InputPartition):
-    def __init__(self, path: str, part: int, n_parts: int):
-        super().__init__((path, part, n_parts))
-        self.path, self.part, self.n_parts = path, part, n_parts
-
-
-class NpyReader(DataSourceReader):
-    def __init__(self, options: dict, schema: StructType):
-        self.files = json.loads(options["files"])
-        self.mode = options.get("mode", "rows")
-        # Spark hands data-source options over with lower-cased keys.
-        self.split_bytes = int(options.get("splitbytes", TARGET_SPLIT_BYTES))
-        self.element = "double" if "double" in schema.simpleString() else "float"
-
-    def partitions(self):
-        parts = []
-        for path, size in self.files:
-            n = 1 if self.mode == "header" else max(1, -(-int(size) // self.split_bytes))
-            parts.extend(NpyPartition(path, i, n) for i in range(n))
-        return parts or [NpyPartition("", 0, 0)]
-
-    def read(self, partition: NpyPartition) -> Iterator[pa.RecordBatch]:
-        if not partition.path:
-            return
-        name = partition.path.rstrip("/").rsplit("/", 1)[-1]
-        with _open_input(partition.path) as f:
-            h = parse_header(f)
-            if self.mode == "header":
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "path": [partition.path],
-                        "file_name": [name],
-                        "n_rows": [h.n_rows],
-                        "shape": [list(h.shape)],
-                        "dtype": [h.dtype.str],
-                        "header_bytes": [h.offset],
-                    }
-                )
-                return
-            lo = h.n_rows * partition.part // partition.n_parts
-            hi = h.n_rows * (partition.part + 1) // partition.n_parts
-            width = h.row_items
-            row_bytes = width * h.dtype.itemsize
-            value_type = pa.float64() if self.element == "double" else pa.float32()
-            out_dtype = np.float64 if self.element == "double" else np.float32
-            for start in range(lo, hi, READ_BATCH_ROWS):
-                stop = min(hi, start + READ_BATCH_ROWS)
-                f.seek(h.offset + start * row_bytes)
-                raw = f.read((stop - start) * row_bytes)
-                values = np.frombuffer(raw, dtype=h.dtype).astype(out_dtype, copy=False)
-                offsets = np.arange(0, (stop - start + 1) * width, width, dtype=np.int32)
-                emb = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=value_type))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * (stop - start)), pa.array(np.arange(start, stop, dtype=np.int64)), emb],
-                    names=["file_name", "row_pos", "embedding"],
-                )
-
-
-class NpyDataSource(DataSource):
-    """``spark.read.format("npy").option("files", json list of [path, size])``.
-
-    Option ``element`` is ``float`` (default) or ``double``; ``mode=header``
-    returns one row per file with its shape and dtype instead of the rows.
-    """
-
-    @classmethod
-    def name(cls) -> str:
-        return "npy"
-
-    def schema(self) -> str:
-        if self.options.get("mode") == "header":
-            return HEADER_SCHEMA
-        element = self.options.get("element", "float")
-        return f"file_name string, row_pos bigint, embedding array<{element}>"
-
-    def reader(self, schema: StructType) -> NpyReader:
-        return NpyReader(dict(self.options), schema)
-
+def read_rows(stream, h: NpyHeader, start: int, stop: int) -> np.ndarray:
+    """Rows ``start`` to ``stop`` of an array, each flattened in C order."""
+    n, size = stop - start, h.dtype.itemsize
+    if not h.fortran:
+        stream.seek(h.offset + start * h.row_items * size)
+        return np.frombuffer(stream.read(n * h.row_items * size), h.dtype).reshape(n, h.row_items)
+    columns = np.empty((h.row_items, n), h.dtype)
+    for i in range(h.row_items):
+        # The first index runs fastest, so a column's rows lie together.
+        stream.seek(h.offset + (i * h.n_rows + start) * size)
+        columns[i] = np.frombuffer(stream.read(n * size), h.dtype)
+    return columns.reshape(*reversed(h.shape[1:]), n).T.reshape(n, h.row_items)
+
+
+def _row_reader(element: str):
+    value_type, out_dtype = (pa.float64(), np.float64) if element == "double" else (pa.float32(), np.float32)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, part, n_parts in zip(*(batch.column(c).to_pylist() for c in ("path", "part", "n_parts"))):
+                with _open_input(path) as f:
+                    h = parse_header(f)
+                    lo, hi = h.n_rows * part // n_parts, h.n_rows * (part + 1) // n_parts
+                    step = max(1, READ_BATCH_BYTES // max(1, h.row_items * h.dtype.itemsize))
+                    for start in range(lo, hi, step):
+                        stop = min(hi, start + step)
+                        values = read_rows(f, h, start, stop).astype(out_dtype, copy=False).reshape(-1)
+                        offsets = np.arange(stop - start + 1, dtype=np.int32) * h.row_items
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                pa.array([path.rstrip("/").rsplit("/", 1)[-1]] * (stop - start)),
+                                pa.array(np.arange(start, stop, dtype=np.int64)),
+                                pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=value_type)),
+                            ],
+                            names=["file_name", "row_pos", "embedding"],
+                        )
+
+    return read
+
+
+def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for path in batch.column("path").to_pylist():
+            with _open_input(path) as f:
+                h = parse_header(f)
+            rows.append((path, path.rstrip("/").rsplit("/", 1)[-1], h.n_rows, list(h.shape), h.dtype.str, h.offset))
+        kinds = (pa.string(), pa.string(), pa.int64(), pa.list_(pa.int64()), pa.string(), pa.int64())
+        columns = zip(*rows) if rows else [[]] * len(kinds)
+        names = ["path", "file_name", "n_rows", "shape", "dtype", "header_bytes"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+
+def _file_table(spark: SparkSession, files: DataFrame | list[tuple[str, int]]) -> DataFrame:
+    if isinstance(files, DataFrame):
+        return files.select("path", "size_bytes")
+    return spark.createDataFrame(files, "path string, size_bytes bigint")
+
+
+def array_metadata(dtype: str | None, shape: tuple[int, ...] | None) -> dict:
+    """What a column's metadata say about the arrays its values were read from."""
+    return {k: v for k, v in (("dtype", dtype), ("shape", None if shape is None else list(shape))) if v is not None}
+
+
+def read_npy(
+    spark: SparkSession,
+    files: DataFrame | list[tuple[str, int]],
+    element: str = "float",
+    split_bytes: int = TARGET_SPLIT_BYTES,
+    dtype: str | None = None,
+    shape: tuple[int, ...] | None = None,
+) -> DataFrame:
+    """Vector rows of ``files`` (``path, size_bytes``): ``file_name, row_pos, embedding``.
 
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(NpyDataSource)
+    ``element`` is ``float`` or ``double``.  ``dtype`` and ``shape`` (of one row) are
+    noted in the metadata of ``embedding``, for a sink to restore.
+    """
+    n_parts = F.greatest(F.lit(1), F.ceil(F.col("size_bytes") / split_bytes)).cast("bigint")
+    ranges = _file_table(spark, files).select("path", n_parts.alias("n_parts"))
+    tasks = ranges.agg(F.sum("n_parts")).first()[0] or 1
+    ranges = ranges.select("path", "n_parts", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_parts") - 1)).alias("part"))
+    rows = ranges.repartition(int(tasks)).mapInArrow(_row_reader(element), f"file_name string, row_pos bigint, embedding array<{element}>")
+    return rows.select("file_name", "row_pos", F.col("embedding").alias("embedding", metadata=array_metadata(dtype, shape)))
 
 
-def read_npy(spark: SparkSession, files: list[tuple[str, int]], element: str = "float", split_bytes: int = TARGET_SPLIT_BYTES) -> DataFrame:
-    """Vector rows of the given ``(path, size_bytes)`` files: ``file_name, row_pos, embedding``."""
-    register(spark)
-    return (
-        spark.read.format("npy")
-        .option("files", json.dumps([[p, int(s)] for p, s in files]))
-        .option("element", element)
-        .option("splitBytes", str(split_bytes))
-        .load()
-    )
+# Files whose headers one task reads.
+HEADERS_PER_TASK = 200
 
 
-def read_npy_headers(spark: SparkSession, files: list[tuple[str, int]]) -> DataFrame:
+def read_npy_headers(spark: SparkSession, files: DataFrame | list[tuple[str, int]]) -> DataFrame:
     """One row per file: ``path, file_name, n_rows, shape, dtype, header_bytes`` from headers only."""
-    register(spark)
-    return spark.read.format("npy").option("mode", "header").option("files", json.dumps([[p, int(s)] for p, s in files])).load()
+    table = _file_table(spark, files)
+    return table.repartition(-(-max(1, table.count()) // HEADERS_PER_TASK)).mapInArrow(_read_headers, HEADER_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -222,12 +214,28 @@ def prepare_output_folder(folder: str, overwrite: bool = False) -> None:
     filesystem.create_dir(root, recursive=True)
 
 
-def _writer(folder: str, dtype: str, dim: int, run_tag: str):
-    np_dtype = np.dtype(dtype)
+@contextmanager
+def staging_folder(folder: str) -> Iterator[str]:
+    """A new folder below ``folder`` in which tasks write what they rename when it is complete.
+
+    It is removed when the job ends, however it ends, with whatever killed tasks
+    left in it.
+    """
+    filesystem, root = _filesystem(folder)
+    path = f"{root}/_tmp-{uuid.uuid4().hex}"
+    filesystem.create_dir(path, recursive=True)
+    try:
+        yield path
+    finally:
+        filesystem.delete_dir(path)
+
+
+def _writer(folder: str, dtype: str, shape: tuple[int, ...], staging: str):
+    np_dtype, dim = np.dtype(dtype), int(np.prod(shape, dtype=np.int64))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = _filesystem(folder)
-        tmp_dir = f"{root}/_tmp-{run_tag}-{uuid.uuid4().hex}"
+        tmp_dir = f"{staging}/{uuid.uuid4().hex}"
         out = {k: [] for k in ("file_name", "img_shard", "n_rows", "n_filled", "n_vectors", "dim", "src_shards", "path", "bytes")}
         state = {"shard": None}
 
@@ -270,7 +278,7 @@ def _writer(folder: str, dtype: str, dim: int, run_tag: str):
                         n_rows = int(part.column("n_rows")[0].as_py())
                         tmp = f"{tmp_dir}/{name}"
                         stream = filesystem.open_output_stream(tmp)
-                        head = header_bytes(n_rows, (dim,), np_dtype)
+                        head = header_bytes(n_rows, shape, np_dtype)
                         stream.write(head)
                         state.update(shard=shard, name=name, n_rows=n_rows, tmp=tmp, stream=stream, written=0, filled=0, srcs=set(), bytes=len(head))
                     idx = part.column("img_index").to_numpy()
@@ -315,6 +323,17 @@ def _manifest_arrow_schema() -> pa.Schema:
     )
 
 
+def array_kind(
+    rows: DataFrame, dim: int, dtype: str | None = None, shape: tuple[int, ...] | None = None
+) -> tuple[str, tuple[int, ...]]:
+    """Element type and row shape of the arrays to write ``embedding`` to; the shape must have ``dim`` elements."""
+    field = rows.schema["embedding"]
+    double = isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, DoubleType)
+    dtype = dtype or field.metadata.get("dtype") or ("float64" if double else "float32")
+    shape = tuple(shape or field.metadata.get("shape") or ())
+    return dtype, shape if int(np.prod(shape, dtype=np.int64)) == int(dim) and shape else (int(dim),)
+
+
 def write_npy_shards(
     slots: DataFrame,
     folder: str,
@@ -322,6 +341,7 @@ def write_npy_shards(
     dim: int,
     dtype: str | None = None,
     overwrite: bool = False,
+    shape: tuple[int, ...] | None = None,
 ) -> DataFrame:
     """Write one dense ``.npy`` per image shard and return the manifest of written files.
 
@@ -331,19 +351,20 @@ def write_npy_shards(
     shard and sorted by index within each partition, then streamed; a task holds
     one batch at a time, never a whole shard.
 
+    ``dtype`` and ``shape`` (of one row) default to what the metadata of
+    ``embedding`` say, else to its element type and ``(dim,)``.
+
     The manifest (one row per file) is written as a Parquet table to
     ``manifest_folder`` in the same job, and the returned DataFrame reads it, so
     evaluating the result again never rewrites the files.
     """
-    element = slots.schema["embedding"].dataType
-    if dtype is None:
-        dtype = "float64" if isinstance(element, ArrayType) and isinstance(element.elementType, DoubleType) else "float32"
+    dtype, shape = array_kind(slots, dim, dtype, shape)
     prepare_output_folder(folder, overwrite)
-    run_tag = uuid.uuid4().hex[:12]
     cols = ["img_shard", "img_index", "file_name", "is_filled", "src_shard", "embedding", "n_rows"]
     ordered = slots.select(*cols).repartition("img_shard").sortWithinPartitions("img_shard", "img_index")
-    manifest = ordered.mapInArrow(_writer(folder, dtype, int(dim), run_tag), MANIFEST_SCHEMA)
-    manifest.write.mode("errorifexists").parquet(manifest_folder)
+    with staging_folder(folder) as staging:
+        manifest = ordered.mapInArrow(_writer(folder, dtype, shape, staging), MANIFEST_SCHEMA)
+        manifest.write.mode("errorifexists").parquet(manifest_folder)
     return slots.sparkSession.read.parquet(manifest_folder)
 
 
@@ -351,12 +372,10 @@ def read_npy_folder(spark: SparkSession, folder: str, element: str = "float") ->
     """Rows of every ``*.npy`` directly in ``folder`` (hidden and ``_`` names are skipped)."""
     from shardalign.sources.listing import list_folder
 
-    listing = list_folder(spark, folder, "*.npy").select("path", "size_bytes").collect()
-    return read_npy(spark, [(r.path, r.size_bytes) for r in listing], element)
+    return read_npy(spark, list_folder(spark, folder, "*.npy"), element)
 
 
 __all__ = [
-    "NpyDataSource",
     "NpyHeader",
     "header_bytes",
     "parse_header",
@@ -364,6 +383,6 @@ __all__ = [
     "read_npy",
     "read_npy_folder",
     "read_npy_headers",
-    "register",
+    "staging_folder",
     "write_npy_shards",
 ]

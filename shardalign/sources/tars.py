@@ -5,10 +5,10 @@ member ``<key>.txt`` (UTF-8), optionally a ``<key>.json`` with the URL; members
 of a sample are adjacent and samples are in ascending key order.
 
 The writer sends each tar's rows to one task, sorted by key, and streams them
-into a file named for the task attempt, renamed into place when complete, so a
-retried or speculative task never leaves a partial tar.  The reader lists the
-tars on the driver (names only), gives each tar to a task and streams its
-members, so no tar is ever held whole in memory.
+into a file of its own in the run's staging folder, renamed into place when
+complete.  The staging folder goes when the job ends, so neither a retried task
+nor a killed executor leaves a partial tar.  The reader gives each tar to a task
+and streams its members in batches of bounded bytes.
 """
 
 from __future__ import annotations
@@ -22,9 +22,12 @@ from typing import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shardalign.sources.npy import _filesystem, prepare_output_folder
+from shardalign.sources.npy import _filesystem, prepare_output_folder, staging_folder
 
 TAR_MANIFEST_SCHEMA = "tar_name string, n_samples bigint, first_key string, last_key string, path string"
+# A batch of read samples is handed on from these sizes on.
+BATCH_BYTES, BATCH_SAMPLES = 32_000_000, 1024
+
 TAR_ROW_SCHEMA = "tar_name string, key string, image binary, caption string, url string"
 
 
@@ -35,10 +38,10 @@ def _add(tar: tarfile.TarFile, name: str, data: bytes) -> None:
     tar.addfile(info, io.BytesIO(data))
 
 
-def _tar_writer(folder: str, with_url: bool, run_tag: str):
+def _tar_writer(folder: str, with_url: bool, staging: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = _filesystem(folder)
-        tmp_dir = f"{root}/_tmp-{run_tag}-{uuid.uuid4().hex}"
+        tmp_dir = f"{staging}/{uuid.uuid4().hex}"
         out = {"tar_name": [], "n_samples": [], "first_key": [], "last_key": [], "path": []}
         cur: dict = {"name": None}
 
@@ -102,8 +105,9 @@ def write_tar_shards(samples: DataFrame, folder: str, manifest_folder: str, with
     prepare_output_folder(folder, overwrite)
     cols = ["tar_name", "key", "image", "caption"] + (["url"] if with_url else [])
     ordered = samples.select(*cols).repartition("tar_name").sortWithinPartitions("tar_name", "key")
-    manifest = ordered.mapInArrow(_tar_writer(folder, with_url, uuid.uuid4().hex[:12]), TAR_MANIFEST_SCHEMA)
-    manifest.write.mode("errorifexists").parquet(manifest_folder)
+    with staging_folder(folder) as staging:
+        manifest = ordered.mapInArrow(_tar_writer(folder, with_url, staging), TAR_MANIFEST_SCHEMA)
+        manifest.write.mode("errorifexists").parquet(manifest_folder)
     return samples.sparkSession.read.parquet(manifest_folder)
 
 
@@ -116,7 +120,7 @@ def _tar_reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, p = _filesystem(path)
             tar_name = p.rsplit("/", 1)[-1]
             pending: dict[str, dict] = {}
-            rows = {k: [] for k in schema.names}
+            rows, held = {k: [] for k in schema.names}, 0
 
             def emit(key: str, parts: dict) -> None:
                 rows["tar_name"].append(tar_name)
@@ -139,9 +143,10 @@ def _tar_reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                 emit(k, parts)
                             pending = {}
                         pending.setdefault(base, {})[ext] = data
-                        if len(rows["key"]) >= 1024:
+                        held += len(data)
+                        if rows["key"] and (held >= BATCH_BYTES or len(rows["key"]) >= BATCH_SAMPLES):
                             yield pa.RecordBatch.from_pydict(rows, schema=schema)
-                            rows = {k: [] for k in schema.names}
+                            rows, held = {k: [] for k in schema.names}, 0
             for k, parts in pending.items():
                 emit(k, parts)
             if rows["key"]:

@@ -13,8 +13,10 @@ import pytest
 
 from shardalign.operators.ingest import embed_batches, fetch_images
 from shardalign.operators.urls import read_url_csv, write_url_csv
+from shardalign.plans.reorder import reorder_embeddings
+from shardalign.sources import npy, tars
 from shardalign.sources.listing import list_folder
-from shardalign.sources.npy import read_npy, read_npy_headers, write_npy_shards
+from shardalign.sources.npy import header_bytes, read_npy, read_npy_headers, write_npy_shards
 from shardalign.sources.tars import read_tar_shards, write_tar_shards
 
 
@@ -149,3 +151,57 @@ def test_embed_batches_does_not_depend_on_batch_size(spark):
     b = {r.key: list(r.embedding) for r in embed_batches(df, _model, batch_size=256, dim=2).collect()}
     assert a == b
     assert a["9"] == [10.0, 9.0]
+
+
+def _pair(folder: str, shard: int, array: np.ndarray, keys: list[str]) -> None:
+    import pandas as pd
+
+    for part in ("img_emb", "metadata"):
+        os.makedirs(os.path.join(folder, part), exist_ok=True)
+    np.save(os.path.join(folder, "img_emb", f"img_emb_{shard}.npy"), array)
+    pd.DataFrame({"image_path": keys}).to_parquet(os.path.join(folder, "metadata", f"metadata_{shard}.parquet"))
+
+
+@pytest.mark.parametrize("dtype", ["float16", "float32", "float64"])
+@pytest.mark.parametrize("order", ["C", "F"])
+def test_reorder_keeps_dtype_and_row_shape(spark, scratch, dtype, order):
+    rng = np.random.default_rng(3)
+    a, b = (rng.standard_normal((n, 2, 3)).astype(dtype) for n in (3, 2))
+    _pair(scratch, 0, np.asarray(a, order=order), ["00001", "10003", "00000"])
+    _pair(scratch, 1, np.asarray(b, order=order), ["00004", "10000"])
+    out = os.path.join(scratch, "out")
+    result = reorder_embeddings(spark, out, f"{scratch}/img_emb", f"{scratch}/metadata", index_width=4)
+    assert {r.file_name: r.n_filled for r in result.manifest.collect()} == {"img_emb_000000.npy": 2, "img_emb_000001.npy": 2}
+    zero = np.zeros((2, 3), dtype)
+    for name, want in (("img_emb_000000.npy", [a[2], a[0], zero, zero, b[0]]), ("img_emb_000001.npy", [b[1], zero, zero, a[1]])):
+        got = np.load(os.path.join(out, name))
+        assert (got.dtype, got.shape) == (np.dtype(dtype), (len(want), 2, 3))
+        np.testing.assert_array_equal(got, want)
+
+
+def test_killed_writer_leaves_only_complete_files(spark, scratch, monkeypatch):
+    def header_or_death(n_rows, *rest):
+        if n_rows == 2:
+            os.kill(os.getpid(), 9)
+        return header_bytes(n_rows, *rest)
+
+    slots = spark.createDataFrame(
+        [(shard, i, f"img_emb_{shard}.npy", False, 0, [float(i)], n) for shard, n in ((1, 1), (2, 2), (3, 3)) for i in range(n)],
+        "img_shard bigint, img_index bigint, file_name string, is_filled boolean, src_shard bigint, embedding array<float>, n_rows bigint",
+    )
+    monkeypatch.setattr(npy, "header_bytes", header_or_death)
+    out = os.path.join(scratch, "out")
+    with pytest.raises(Exception):
+        write_npy_shards(slots, out, os.path.join(scratch, "manifest"), 1)
+    assert {*os.listdir(out)} <= {"img_emb_1.npy", "img_emb_3.npy"}
+    for name in os.listdir(out):
+        assert len(np.load(os.path.join(out, name))) == int(name[8])
+
+
+def test_large_images_come_back_from_tars(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tars, "BATCH_BYTES", 10_000)
+    # Made-up image payloads for the test.
+    rows = [(f"{i:09}", "00000.tar", bytes([i]) * 4_000, None) for i in range(20)]
+    df = spark.createDataFrame(rows, "key string, tar_name string, image binary, caption string")
+    write_tar_shards(df, f"{scratch}/tars", f"{scratch}/manifest")
+    assert sorted((r.key, bytes(r.image)) for r in read_tar_shards(spark, f"{scratch}/tars").collect()) == [(k, i) for k, _, i, _ in rows]
