@@ -19,7 +19,7 @@ from shardalign.functions.keys import key_index, key_shard
 from shardalign.functions.paths import shard_file_name
 from shardalign.functions.vectors import zero_vector
 from shardalign.operators.pairs import METADATA, listed_side
-from shardalign.session import bounded_broadcast
+from shardalign.session import bounded_broadcast, written_table
 
 # Gaps longer than this many slots are reported as large.
 LARGE_GAP = 5
@@ -72,15 +72,14 @@ def dropped_duplicates(placed: DataFrame) -> DataFrame:
     """Rows that lose their slot to an earlier ``(src_shard, src_row)`` with the same slot.
 
     Adds ``kept_src_shard`` and ``kept_src_row``, the occurrence that keeps the slot.
+    The repeated slots come from a partial aggregate and are written first, so the
+    rows of a slot that very many rows name need not meet in one task.
     """
-    w = Window.partitionBy("img_shard", "img_index").orderBy("src_shard", "src_row")
-    ranked = placed.select(
-        "*",
-        F.row_number().over(w).alias("_rn"),
-        F.first("src_shard").over(w).alias("kept_src_shard"),
-        F.first("src_row").over(w).alias("kept_src_row"),
-    )
-    return ranked.filter(F.col("_rn") > 1).drop("_rn")
+    slot, source = ["img_shard", "img_index"], ["src_shard", "src_row"]
+    slots = placed.groupBy(*slot).agg(F.min(F.struct(*source)).alias("_kept"), F.count(F.lit(1)).alias("_n"))
+    repeated = slots.filter("_n > 1").select(*slot, *[F.col(f"_kept.{c}").alias(f"kept_{c}") for c in source])
+    others = placed.join(written_table(repeated), slot)
+    return others.filter("src_shard != kept_src_shard OR src_row != kept_src_row").select(*placed.columns, *[f"kept_{c}" for c in source])
 
 
 def order_by_shard(placed: DataFrame) -> DataFrame:

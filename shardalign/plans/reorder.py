@@ -34,6 +34,7 @@ from shardalign.operators.align import (
     reorder_manifest,
 )
 from shardalign.operators.pairs import (
+    PairingError,
     pair_shards,
     pair_status,
     require_paired,
@@ -44,8 +45,15 @@ from shardalign.session import new_scratch_folder, written_table
 ON_ERROR = ("fail", "skip")
 
 
-class InvalidPairs(ValueError):
-    """Some input pairs failed validation and ``on_error`` is ``"fail"``."""
+class InvalidPairs(PairingError):
+    """Some input pairs cannot be reordered and ``on_error`` is ``"fail"``.
+
+    ``pairs`` lists the shard number and the reason of each.
+    """
+
+    def __init__(self, pairs: list[tuple[int, str]]):
+        self.pairs = pairs
+        super().__init__(f"{len(pairs)} invalid input pairs ({', '.join(f'{shard}: {reason}' for shard, reason in pairs)})")
 
 
 class RepeatedKeys(ValueError):
@@ -79,7 +87,7 @@ class ReorderPlan:
     img_shard, img_index``), repeated slots included.
     ``slots``: one row per output slot with its vector or zero filler.
     ``manifest``: one row per output file, from the keys alone.
-    ``dropped``: repeated keys that lost their slot.
+    ``dropped``: repeated keys that lost their slot (kept as a table).
     """
 
     listed: DataFrame
@@ -87,13 +95,16 @@ class ReorderPlan:
     status: DataFrame
     placed: DataFrame
     manifest: DataFrame
-    dropped: DataFrame
     dim: int
     index_width: int
     output_shard_width: int
     vectors: DataFrame
     element_type: object
 
+    @cached_property
+    def dropped(self) -> DataFrame:
+        return written_table(dropped_duplicates(self.placed))
+
     @cached_property
     def slots(self) -> DataFrame:
         """Built on first use, so plans that need only the keys never touch a vector."""
@@ -141,16 +152,18 @@ def plan_reorder(
     listed = data.listed()
     if only_pairs is not None:
         listed = written_table(listed.join(only_pairs.select("src_shard").distinct(), "src_shard", "left_semi"))
-    pairs = pair_shards(listed)
-    require_paired(pairs)
+    pairs = written_table(pair_shards(listed))
+    if on_error == "skip":
+        require_paired(pairs)
     if limit is not None:
         listed = written_table(limit_pairs(listed, pairs, limit))
     status = written_table(pair_status(data.metadata, data.vectors, listed, index_width, dim, data.vector_files))
     if on_error == "fail":
-        bad = status.filter(~F.col("success")).orderBy("src_shard").limit(20).collect()
+        alone = pairs.filter("status != 'paired'").select("src_shard", F.col("status").alias("reason"))
+        invalid = status.filter("NOT success").select("src_shard", "reason").join(alone, "src_shard", "left_anti")
+        bad = [(r.src_shard, r.reason) for r in invalid.unionByName(alone).orderBy("src_shard").collect()]
         if bad:
-            detail = ", ".join(f"{r.src_shard}: {r.reason}" for r in bad)
-            raise InvalidPairs(f"invalid input pairs ({detail})")
+            raise InvalidPairs(bad)
     placed = placed_keys(data.metadata, listed, status, index_width)
     return ReorderPlan(
         listed=listed,
@@ -158,7 +171,6 @@ def plan_reorder(
         status=status,
         placed=placed,
         manifest=reorder_manifest(placed, dim, output_shard_width),
-        dropped=dropped_duplicates(placed),
         dim=dim,
         index_width=index_width,
         output_shard_width=output_shard_width,
@@ -181,9 +193,19 @@ class ReorderResult:
 
     output_folder: str
     manifest: DataFrame
-    status: DataFrame
-    dropped: DataFrame
-    slots: DataFrame
+    plan: ReorderPlan
+
+    @property
+    def status(self) -> DataFrame:
+        return self.plan.status
+
+    @property
+    def dropped(self) -> DataFrame:
+        return self.plan.dropped
+
+    @cached_property
+    def slots(self) -> DataFrame:
+        return written_slots(self.plan, self.manifest)
 
 
 def write_reorder(plan: ReorderPlan, output_folder: str, manifest_folder: str, overwrite: bool = False, dtype: str | None = None) -> ReorderResult:
@@ -191,7 +213,7 @@ def write_reorder(plan: ReorderPlan, output_folder: str, manifest_folder: str, o
     from shardalign.sources.npy import write_npy_shards
 
     manifest = write_npy_shards(plan.slots, output_folder, manifest_folder, plan.dim, dtype=dtype, overwrite=overwrite)
-    return ReorderResult(output_folder, manifest, plan.status, plan.dropped, written_slots(plan, manifest))
+    return ReorderResult(output_folder, manifest, plan)
 
 
 def written_slots(plan: ReorderPlan, manifest: DataFrame) -> DataFrame:
@@ -220,13 +242,16 @@ def run_reorder(
     overwrite: bool = False,
     dtype: str | None = None,
     manifest_folder: str | None = None,
+    on_duplicate: str = "first",
+    only_pairs: DataFrame | None = None,
 ) -> ReorderResult:
     """Plan, validate and write a reorder of ``data`` into ``output_folder``.
 
     The manifest table goes to ``manifest_folder`` (default: a fresh folder below
     the session's shared scratch folder).
     """
-    plan = plan_reorder(data, index_width, output_shard_width, dim, limit, on_error)
+    plan = plan_reorder(data, index_width, output_shard_width, dim, limit, on_error, only_pairs)
+    check_duplicates(plan, on_duplicate)
     spark = data.files.sparkSession
     manifest_folder = manifest_folder or new_scratch_folder(spark, "reorder-manifest")
     return write_reorder(plan, output_folder, manifest_folder, overwrite, dtype)

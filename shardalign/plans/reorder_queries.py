@@ -17,8 +17,18 @@ from shardalign.operators import align as A
 from shardalign.operators import pairs as P
 from shardalign.operators.samples import SUCCESS, current_samples, nine_digit
 from shardalign.plans.dataset import InferenceOutput
-from shardalign.plans.reorder import ReorderPlan, plan_reorder, run_reorder
+from shardalign.plans.reorder import (
+    InvalidPairs,
+    ReorderPlan,
+    RepeatedKeys,
+    check_duplicates,
+    plan_reorder,
+    run_reorder,
+    write_reorder,
+)
 from shardalign.session import new_scratch_folder
+from shardalign.sources.listing import list_folder
+from shardalign.sources.npy import read_npy_headers
 from shardalign.tables import read_table
 
 INDEX_WIDTH = 4
@@ -86,6 +96,50 @@ def reorder_single_pair(spark: SparkSession, folder: str, shard: int = 0) -> Dat
     return result.slots
 
 
+def _written(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Number of ``.npy`` files in ``folder`` and of rows in them."""
+    files = list_folder(spark, folder, "*.npy")
+    return tuple(read_npy_headers(spark, files).agg(F.count(F.lit(1)), F.coalesce(F.sum("n_rows"), F.lit(0))).first())
+
+
+def reorder_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the reorder in its strict default, over all listed files and over those of sound pairs alone.
+
+    One row per run: whether it failed, its bad shard numbers, and the files
+    and rows it wrote.  A failed run writes nothing.
+    """
+    data, out, runs, bad = InferenceOutput.from_tables(spark, folder), new_scratch_folder(spark, "strict"), [], []
+    for run in ("all", "clean"):
+        left_out = spark.createDataFrame([(shard,) for shard in bad], "src_shard bigint")
+        chosen, bad = data.listed().join(left_out, "src_shard", "left_anti"), []
+        try:
+            run_reorder(data, f"{out}/{run}", INDEX_WIDTH, OUTPUT_SHARD_WIDTH, DIM, on_error="fail", only_pairs=chosen)
+        except InvalidPairs as e:
+            bad = [shard for shard, _ in e.pairs]
+        runs.append((run, bool(bad), bad, *_written(spark, f"{out}/{run}")))
+    return spark.createDataFrame(runs, "run string, failed boolean, bad_shards array<bigint>, n_files bigint, n_rows bigint")
+
+
+def reorder_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the reorder of the valid pairs under both rules for repeated keys.
+
+    One row per rule (``error`` or ``first``): whether it failed, repeated slots,
+    dropped rows, and the files and rows it wrote.
+    """
+    data, out, runs = InferenceOutput.from_tables(spark, folder), new_scratch_folder(spark, "repeated"), []
+    plan = plan_reorder(data, INDEX_WIDTH, OUTPUT_SHARD_WIDTH, DIM, on_error="skip")
+    slots = plan.dropped.select("img_shard", "img_index").distinct().count()
+    for rule in ("error", "first"):
+        failed = False
+        try:
+            check_duplicates(plan, rule)
+            write_reorder(plan, f"{out}/{rule}", f"{out}/{rule}-manifest")
+        except RepeatedKeys:
+            failed = True
+        runs.append((rule, failed, slots, 0 if rule == "error" else plan.dropped.count(), *_written(spark, f"{out}/{rule}")))
+    return spark.createDataFrame(runs, "rule string, failed boolean, n_repeated bigint, n_dropped bigint, n_files bigint, n_rows bigint")
+
+
 def order_by_shard(spark: SparkSession, folder: str) -> DataFrame:
     """Placed keys by image shard and index, with their position inside the shard."""
     return A.order_by_shard(_plan(spark, folder).placed)
@@ -195,6 +249,15 @@ def gap_causes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def valid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata rows of the valid pairs with their vectors: ``src_shard, row_pos, image_path, caption, url, embedding``."""
+    plan, data = _plan(spark, folder), InferenceOutput.from_tables(spark, folder)
+    valid = plan.status.filter("success").select("src_shard")
+    m = P.listed_side(data.metadata, plan.listed, P.METADATA).join(valid, "src_shard", "left_semi")
+    v = P.listed_side(data.vectors, plan.listed, P.EMBEDDINGS).select("src_shard", "row_pos", "embedding")
+    return m.select("src_shard", "row_pos", "image_path", "caption", "url").join(v, ["src_shard", "row_pos"])
+
+
 def write_inference_layout(spark: SparkSession, folder: str, num_shards: int = 8) -> DataFrame:
     """Rewrite the rows of valid pairs as ``num_shards`` new row-aligned file pairs and read them back.
 
@@ -203,12 +266,7 @@ def write_inference_layout(spark: SparkSession, folder: str, num_shards: int = 8
     """
     from shardalign.sources.inference_output import read_inference_output, write_embedding_dataset
 
-    plan = _plan(spark, folder)
-    data = InferenceOutput.from_tables(spark, folder)
-    valid = plan.status.filter("success").select("src_shard")
-    m = P.listed_side(data.metadata, plan.listed, P.METADATA).join(valid, "src_shard", "left_semi")
-    v = P.listed_side(data.vectors, plan.listed, P.EMBEDDINGS).select("src_shard", "row_pos", "embedding")
-    rows = m.select("src_shard", "row_pos", "image_path", "caption", "url").join(v, ["src_shard", "row_pos"])
+    rows = valid_rows(spark, folder)
     out = new_scratch_folder(spark, "inference-layout")
     write_embedding_dataset(rows, out, num_shards, ["src_shard", "row_pos"], DIM)
     back = read_inference_output(spark, f"{out}/img_emb", f"{out}/metadata")

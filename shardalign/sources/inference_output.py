@@ -183,10 +183,9 @@ def _pair_writer(root_uri: str, shape: tuple[int, ...], dtype: str, meta_cols: l
     return write
 
 
-def write_embedding_dataset(
+def write_embedding_pairs(
     rows: DataFrame,
     folder: str,
-    num_shards: int,
     order_cols: list[str],
     dim: int,
     meta_cols: list[str] = ("image_path", "caption", "url"),
@@ -194,29 +193,37 @@ def write_embedding_dataset(
     overwrite: bool = False,
     shape: tuple[int, ...] | None = None,
 ) -> DataFrame:
-    """Lay out rows as ``num_shards`` row-aligned pairs ``img_emb/img_emb_<n>.npy`` and
-    ``metadata/metadata_<n>.parquet`` under ``folder``.
+    """Write the rows of each ``new_shard`` as a row-aligned pair ``img_emb/img_emb_<n>.npy`` and
+    ``metadata/metadata_<n>.parquet`` under ``folder``, in the order of ``order_cols``.
 
-    A row goes to shard ``pmod(xxhash64(order_cols), num_shards)``, which spreads
-    even a hot input file evenly; inside a shard rows are ordered by
-    ``order_cols``.  One pass writes both files of a shard from the same Arrow
-    batches, so vector row ``r`` and metadata row ``r`` are always the same input
-    row.  Returns one row per written shard: ``new_shard, n_rows``.
+    One pass writes both files of a shard from the same Arrow batches, so vector
+    row ``r`` and metadata row ``r`` are always the same input row.  ``dtype`` and
+    ``shape`` (of one row) default to what the metadata of ``embedding`` say.
+    Returns one row per written shard: ``new_shard, n_rows``.
     """
-    if num_shards < 1:
-        raise ValueError("num_shards must be at least 1")
     prepare_output_folder(folder, overwrite)
     filesystem, root = _filesystem(folder)
     filesystem.create_dir(f"{root}/img_emb", recursive=True)
     filesystem.create_dir(f"{root}/metadata", recursive=True)
     dtype, shape = array_kind(rows, dim, dtype, shape)
     meta_cols = list(meta_cols)
-    shard_of = F.pmod(F.xxhash64(*order_cols), F.lit(int(num_shards))).cast("bigint")
-    # The rows of a new shard are counted where they are written, so the input is computed once.
+    # The rows of a shard are counted where they are written, so the input is computed once.
     n = F.count(F.lit(1)).over(Window.partitionBy("new_shard"))
-    df = rows.withColumn("new_shard", shard_of).repartition("new_shard").withColumn("_n", n)
+    df = rows.repartition("new_shard").withColumn("_n", n)
     df = df.select("new_shard", "_n", "embedding", *meta_cols, *[c for c in order_cols if c not in meta_cols])
     df = df.sortWithinPartitions("new_shard", *order_cols)
     with staging_folder(folder) as staging:
         writer = _pair_writer(folder, shape, dtype, meta_cols, staging)
         return written_table(df.mapInArrow(writer, "new_shard bigint, n_rows bigint"))
+
+
+def write_embedding_dataset(rows: DataFrame, folder: str, num_shards: int, order_cols: list[str], dim: int, **options: object) -> DataFrame:
+    """Lay out rows as ``num_shards`` new file pairs under ``folder`` (see :func:`write_embedding_pairs`, also for ``options``).
+
+    A row goes to shard ``pmod(xxhash64(order_cols), num_shards)``, which spreads
+    even a hot input file evenly.
+    """
+    if num_shards < 1:
+        raise ValueError("num_shards must be at least 1")
+    shard = F.pmod(F.xxhash64(*order_cols), F.lit(int(num_shards))).cast("bigint")
+    return write_embedding_pairs(rows.withColumn("new_shard", shard), folder, order_cols, dim, **options)
