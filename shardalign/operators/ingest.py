@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import urllib.request
+import uuid
 from collections import deque
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -22,13 +23,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardalign.functions.urls import strip_outer_space
 from shardalign.operators.samples import FAILED_DOWNLOAD, FAILED_RESIZE, SUCCESS
+from shardalign.session import written_table
 
 FETCH_SCHEMA = (
     "key string, tar_name string, url string, caption string, status string, error_message string, "
     "width int, height int, image binary, fetched_at timestamp_ntz"
 )
 
+RESULT = ("status", "error_message", "width", "height", "image")
+_TEXTS = [(name, pa.string()) for name in ("key", "tar_name", "url", "caption", "status", "error_message")]
+FETCHED = pa.schema([*_TEXTS, ("width", pa.int32()), ("height", pa.int32()), ("image", pa.binary()), ("fetched_at", pa.timestamp("us"))])
+
 # Bytes of images from which a task hands on what it has fetched.
 BATCH_BYTES = 32_000_000
 
@@ -64,6 +71,11 @@ def _fetch_one(url: str | None, timeout: float, image_size: int, transform: Call
             data = r.read()
     except Exception as e:
         return FAILED_DOWNLOAD, str(e) or type(e).__name__, None, None, None
+    return _resized(data, image_size, transform)
+
+
+def _resized(data: bytes, image_size: int, transform: Callable | None):
+    """The same for the bytes that a URL returned."""
     if transform is None:
         return SUCCESS, None, None, None, data
     try:
@@ -90,9 +102,6 @@ def fetch_images(
     their size in bytes, so a task holds few of them.
     """
 
-    text = [(name, pa.string()) for name in ("key", "tar_name", "url", "caption", "status", "error_message")]
-    schema = pa.schema([*text, ("width", pa.int32()), ("height", pa.int32()), ("image", pa.binary()), ("fetched_at", pa.timestamp("us"))])
-
     def fetched(pool: ThreadPoolExecutor, rows: list[dict]) -> Iterator[dict]:
         """Results in row order; at most twice as many as threads are under way or waiting."""
         begun: deque = deque()
@@ -104,7 +113,7 @@ def fetch_images(
             yield finished(*begun.popleft())
 
     def finished(row: dict, result: Future) -> dict:
-        values = dict(zip(("status", "error_message", "width", "height", "image"), result.result()))
+        values = dict(zip(RESULT, result.result()))
         return row | values | {"fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,13 +124,53 @@ def fetch_images(
                     done.append(row)
                     size += len(row["image"] or b"")
                     if size >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(done, schema)
+                        yield pa.RecordBatch.from_pylist(done, FETCHED)
                         done, size = [], 0
-                yield pa.RecordBatch.from_pylist(done, schema)
+                yield pa.RecordBatch.from_pylist(done, FETCHED)
 
     return keyed.select("key", "tar_name", "url", "caption").mapInArrow(run, FETCH_SCHEMA)
 
 
+def stored_images(keyed: DataFrame, responses: DataFrame, image_size: int = 256, transform: Callable | None = None) -> DataFrame:
+    """The result of :func:`fetch_images`, from ``responses`` (``url, body``) that are already at hand.
+
+    A URL is looked up without its outer white space; one that has no response
+    gets ``failed_to_download``.  The responses are written first, so that a URL
+    named by very many rows can be split where they are joined.
+    """
+    bodies = written_table(responses.select(F.col("url").alias("_url"), "body"))
+    rows = keyed.select("key", "tar_name", "url", "caption").join(bodies, strip_outer_space("url") == F.col("_url"), "left").drop("_url")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        missing = (FAILED_DOWNLOAD, "no stored response", None, None, None)
+        for batch in batches:
+            done, size = [], 0
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                body = row.pop("body")
+                result = missing if body is None else _resized(body, image_size, transform)
+                done.append(row | dict(zip(RESULT, result)) | {"fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)})
+                size += len(done[-1]["image"] or b"")
+                if size >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(done, FETCHED)
+                    done, size = [], 0
+            yield pa.RecordBatch.from_pylist(done, FETCHED)
+
+    return rows.mapInArrow(run, FETCH_SCHEMA)
+
+
+def _model_of(job: str, make_model: Callable[[], Callable]) -> Callable:
+    """The model of a job, made when a worker first needs it; models of earlier jobs are let go."""
+    import sys
+
+    # Functions reach workers by value, so what is to outlive a task is kept at the interpreter.
+    held = sys.__dict__.setdefault("_shardalign_models", {})
+    if job not in held:
+        held.clear()
+        held[job] = make_model()
+    return held[job]
+
+
 def embed_batches(
     samples: DataFrame,
     make_model: Callable[[], Callable[[list[bytes]], np.ndarray]],
@@ -131,14 +180,17 @@ def embed_batches(
 ) -> DataFrame:
     """Add ``embedding`` (``ARRAY<FLOAT>``) computed by a model over ``image_col`` in batches.
 
-    ``make_model()`` is called once per task and returns ``encode(images) ->
+    ``make_model()`` is called once in each Python worker, which keeps the model
+    for the tasks that follow, and returns ``encode(images) ->
     array of shape (len(images), dim)``.  Rows reach the model in chunks of at
     most ``batch_size``; the result of a row does not depend on its batch.
     """
 
+    job = uuid.uuid4().hex
+
     @F.pandas_udf("array<float>")
     def encode(images: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = make_model()
+        model = _model_of(job, make_model)
         for s in images:
             out = []
             values = s.tolist()
