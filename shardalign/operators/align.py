@@ -37,18 +37,18 @@ def split_keys(df: DataFrame, index_width: int = 4, key_col: str = "image_path")
 
 
 def placed_keys(
-    metadata: DataFrame, listed: DataFrame, status: DataFrame, index_width: int = 4
+    metadata: DataFrame, listed: DataFrame, status: DataFrame, index_width: int = 4, carried: tuple[str, ...] = ()
 ) -> DataFrame:
     """Keys of the pairs that pass validation, split into slot coordinates.
 
-    Output: ``src_shard, src_row, image_path, img_shard, img_index``; repeated
-    keys are still present.  ``status`` is :func:`~shardalign.operators.pairs.pair_status`
+    Output: ``src_shard, src_row, image_path, img_shard, img_index`` and the
+    ``carried`` columns; repeated keys are still present.  ``status`` is :func:`~shardalign.operators.pairs.pair_status`
     output, one row per pair, so it is broadcast.
     """
     valid = status.filter("success").select("src_shard")
     m = listed_side(metadata, listed, METADATA).join(valid, "src_shard", "left_semi")
     return split_keys(m, index_width).select(
-        "src_shard", F.col("row_pos").alias("src_row"), "image_path", "img_shard", "img_index"
+        "src_shard", F.col("row_pos").alias("src_row"), "image_path", "img_shard", "img_index", *carried
     )
 
 
@@ -146,18 +146,22 @@ KEY_BROADCAST_ROWS = 1_000_000
 
 
 def attach_vectors(
-    placed: DataFrame, vectors: DataFrame, listed: DataFrame, max_broadcast_rows: int = KEY_BROADCAST_ROWS
+    placed: DataFrame,
+    vectors: DataFrame,
+    listed: DataFrame,
+    max_broadcast_rows: int = KEY_BROADCAST_ROWS,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Give each placed key the vector at its position in the paired embedding file.
 
-    The key side is narrow (four integers per slot).  When a row count shows it
+    The key side is narrow (four integers per slot and the ``carried`` columns).  When a row count shows it
     is small enough it is broadcast and the vectors never move for this join;
     beyond that bound both sides are shuffled on their unique position key,
     which spreads evenly however the rows are spread over files.
     """
     from shardalign.operators.pairs import EMBEDDINGS
 
-    keys = placed.select("src_shard", "src_row", "img_shard", "img_index")
+    keys = placed.select("src_shard", "src_row", "img_shard", "img_index", *carried)
     v = listed_side(vectors, listed, EMBEDDINGS).select(
         "src_shard", F.col("row_pos").alias("src_row"), "embedding"
     )
@@ -169,6 +173,7 @@ def fill_gaps(
     dim: int,
     element_type=FloatType(),
     output_shard_width: int = 6,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Make each image shard dense from slot 0 to its highest placed index.
 
@@ -177,6 +182,7 @@ def fill_gaps(
     ``img_shard, img_index, file_name, is_filled, src_shard, src_row, embedding,
     n_rows`` where fillers have ``dim`` zeros, ``is_filled`` true and null sources,
     and ``n_rows`` is the shard's slot count (the writer needs it for the header).
+    ``carried`` columns follow, null in fillers.
 
     One exchange on ``img_shard``; a single window finds both the repeated slots
     and the gap before each kept slot, and one ``explode`` emits the gap's
@@ -205,6 +211,7 @@ def fill_gaps(
         .cast(ArrayType(element_type))
         .alias("embedding", metadata=placed_vectors.schema["embedding"].metadata),
         (F.col("_top") + 1).alias("n_rows"),
+        *[F.when(real, F.col(c)).alias(c) for c in carried],
     )
 
 

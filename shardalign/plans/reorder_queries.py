@@ -35,6 +35,7 @@ INDEX_WIDTH = 4
 OUTPUT_SHARD_WIDTH = 6
 DIM = 64
 SLOT_COLUMNS = ["img_shard", "img_index", "file_name", "is_filled", "src_shard", "src_row", "embedding"]
+PAIR_COLUMNS = {"is_filled": "boolean", "image_path": "string", "caption": "string", "url": "string"}
 
 
 def _plan(spark: SparkSession, folder: str, limit: int | None = None) -> ReorderPlan:
@@ -140,6 +141,20 @@ def reorder_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(runs, "rule string, failed boolean, n_repeated bigint, n_dropped bigint, n_files bigint, n_rows bigint")
 
 
+def reorder_with_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the reorder that keeps captions and addresses, and read its file pairs back slot by slot."""
+    from shardalign.plans.reorder_pairs import reorder_with_metadata as reorder
+    from shardalign.sources.inference_output import read_inference_output
+
+    out = new_scratch_folder(spark, "reorder-pairs")
+    reorder(InferenceOutput.from_tables(spark, folder), out, INDEX_WIDTH, 5, OUTPUT_SHARD_WIDTH, DIM, "skip", "first")
+    back = read_inference_output(spark, f"{out}/img_emb", f"{out}/metadata")
+    position = shard_id("file_name").alias("img_shard"), F.col("row_pos").alias("img_index")
+    texts = [F.col(c) if c in back.metadata.columns else F.lit(None).cast(t).alias(c) for c, t in PAIR_COLUMNS.items()]
+    rows = back.metadata.select(*position, *texts)
+    return rows.join(back.vectors.select(*position, "embedding"), ["img_shard", "img_index"])
+
+
 def order_by_shard(spark: SparkSession, folder: str) -> DataFrame:
     """Placed keys by image shard and index, with their position inside the shard."""
     return A.order_by_shard(_plan(spark, folder).placed)

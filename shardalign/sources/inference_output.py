@@ -120,7 +120,7 @@ def read_pair(spark: SparkSession, embedding_file: str, metadata_file: str) -> I
 # Writer
 
 
-def _pair_writer(root_uri: str, shape: tuple[int, ...], dtype: str, meta_cols: list[str], staging: str):
+def _pair_writer(root_uri: str, shape: tuple[int, ...], dtype: str, meta_cols: list[str], staging: str, number_width: int):
     np_dtype, dim = np.dtype(dtype), int(np.prod(shape, dtype=np.int64))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,8 +138,8 @@ def _pair_writer(root_uri: str, shape: tuple[int, ...], dtype: str, meta_cols: l
             cur["pq_stream"].close()
             if cur["written"] != cur["n"]:
                 raise ValueError(f"new shard {cur['shard']}: wrote {cur['written']} of {cur['n']} rows")
-            filesystem.move(cur["npy_tmp"], f"{root}/img_emb/img_emb_{cur['shard']}.npy")
-            filesystem.move(cur["pq_tmp"], f"{root}/metadata/metadata_{cur['shard']}.parquet")
+            filesystem.move(cur["npy_tmp"], f"{root}/img_emb/img_emb_{cur['number']}.npy")
+            filesystem.move(cur["pq_tmp"], f"{root}/metadata/metadata_{cur['number']}.parquet")
             done["new_shard"].append(cur["shard"])
             done["n_rows"].append(cur["n"])
             cur["shard"] = None
@@ -165,7 +165,7 @@ def _pair_writer(root_uri: str, shape: tuple[int, ...], dtype: str, meta_cols: l
                         meta_table = part.select(meta_cols)
                         pq_stream = filesystem.open_output_stream(pq_tmp)
                         writer = pq.ParquetWriter(pq_stream, meta_table.schema)
-                        cur.update(shard=shard, n=n, npy=npy, pq=writer, pq_stream=pq_stream, npy_tmp=npy_tmp, pq_tmp=pq_tmp, written=0)
+                        cur.update(shard=shard, number=str(shard).zfill(number_width), n=n, npy=npy, pq=writer, pq_stream=pq_stream, npy_tmp=npy_tmp, pq_tmp=pq_tmp, written=0)
                     emb = part.column("embedding")
                     values = np.asarray(emb.flatten().to_numpy(zero_copy_only=False), dtype=np_dtype)
                     if values.size != part.num_rows * dim:
@@ -192,6 +192,7 @@ def write_embedding_pairs(
     dtype: str | None = None,
     overwrite: bool = False,
     shape: tuple[int, ...] | None = None,
+    number_width: int = 1,
 ) -> DataFrame:
     """Write the rows of each ``new_shard`` as a row-aligned pair ``img_emb/img_emb_<n>.npy`` and
     ``metadata/metadata_<n>.parquet`` under ``folder``, in the order of ``order_cols``.
@@ -199,6 +200,7 @@ def write_embedding_pairs(
     One pass writes both files of a shard from the same Arrow batches, so vector
     row ``r`` and metadata row ``r`` are always the same input row.  ``dtype`` and
     ``shape`` (of one row) default to what the metadata of ``embedding`` say.
+    Numbers in file names have at least ``number_width`` digits.
     Returns one row per written shard: ``new_shard, n_rows``.
     """
     prepare_output_folder(folder, overwrite)
@@ -213,7 +215,7 @@ def write_embedding_pairs(
     df = df.select("new_shard", "_n", "embedding", *meta_cols, *[c for c in order_cols if c not in meta_cols])
     df = df.sortWithinPartitions("new_shard", *order_cols)
     with staging_folder(folder) as staging:
-        writer = _pair_writer(folder, shape, dtype, meta_cols, staging)
+        writer = _pair_writer(folder, shape, dtype, meta_cols, staging, number_width)
         return written_table(df.mapInArrow(writer, "new_shard bigint, n_rows bigint"))
 
 
