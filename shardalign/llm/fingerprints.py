@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from shardalign.llm.tables import documents
 
-# Words end at white space; longer ones are cut, so that text without spaces has anchors too.
-WORD = r"\S{1,16}"
+# Words end at white space.  Of anything longer, such as text written without
+# spaces, each character is a word, so that an edit moves no later one.
+WORD = r"(?<!\S)\S{1,16}+(?!\S)|\S"
 
 
 def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
@@ -22,8 +23,9 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
     A run's place in the array is the position of its first word.
 
     A run has four words, its inner pairs are the first, middle and last two.
-    Texts of fewer words have what there is as one run; without words the array
-    is empty.  Each step is a column of its own, so that it is computed once.
+    Short texts without any anchor have one hash of all their words instead;
+    without words the array is empty.  Each step is a column of its own, so that
+    it is computed once.
     """
 
     def pair(word: Column, i: Column) -> Column:
@@ -33,12 +35,14 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
         middle, last = F.get("_pairs", i + 1), F.get("_pairs", i + 2)
         return F.when((first <= middle) | (last <= middle), F.hash(first, last))
 
-    runs = F.greatest(F.size("_pairs") - 3, F.least(F.size("_pairs"), F.lit(1)))
-    anchors = F.slice(F.transform("_pairs", lambda p, i: F.coalesce(anchor(p, i), F.when(F.size("_pairs") < 4, p))), 1, runs)
+    runs = F.greatest(F.size("_pairs") - 3, F.lit(0))
+    anchors = F.slice(F.transform("_pairs", anchor), 1, runs)
+    any_ = F.exists(name, lambda x: x.isNotNull()) | (F.size("_words") == 0)
     return (
         df.withColumn("_words", F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(WORD), F.lit(0)))
         .withColumn("_pairs", F.transform("_words", pair))
         .withColumn(name, anchors)
+        .withColumn(name, F.when(any_, F.col(name)).otherwise(F.array(F.hash("_words"))))
         .drop("_words", "_pairs")
     )
 
@@ -100,7 +104,8 @@ def fingerprint_edits(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint`` and
     the likenesses ``near_edited`` and ``near_next``.  Fingerprints have one
     entry for each word that a run begins at, split by single spaces: the
-    anchor's hash, or nothing where there is no anchor.
+    anchor's hash, or nothing where there is no anchor.  Characters of text
+    without spaces count as words.
 
     Null texts count as empty, which have an empty fingerprint.  Equal texts
     have equal fingerprints.  Rows that repeat an id follow each other in a

@@ -1,6 +1,7 @@
 """Mixing, URL rules and fingerprints against plain Python versions."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -109,6 +110,19 @@ def test_fingerprints_place_a_short_passage_of_long_texts(spark):
     assert 0.001 < one["near_next"] == other["near_next"] < 0.01
 
 
+def test_fingerprints_of_text_without_spaces(spark):
+    # Made-up rows of Chinese characters, the second with one more in front.
+    text = "".join(chr(0x4E00 + random.Random(5).randrange(1 << 30) * i % 3000) for i in range(1, 2001))
+    one = fingerprints.fingerprint_edits(spark.createDataFrame([(1, text), (2, "一" + text)], "doc_id bigint, text string")).first()
+    assert one["near_next"] > 0.9
+
+
+def test_fingerprints_of_short_texts_differ(spark):
+    texts = ["big", "cat", "big cat", "big cat sat", "big cat ran", *(f"big cat sat on {w}" for w in ("mats", "hats", "logs", "beds", "rugs"))]
+    got = fingerprints.fingerprint_edits(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert len({r["fingerprint"] for r in got}) == len(texts)
+
+
 def test_fingerprints_of_odd_rows(spark):
     docs = odd_documents(spark)
     got = fingerprints.fingerprint_edits(docs).collect()
