@@ -8,8 +8,8 @@ verified neighbour is nearer than anything not yet looked up can be.
 
 from __future__ import annotations
 
-from itertools import combinations
-from math import log2
+from functools import reduce
+from math import comb, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,10 @@ from shardalign.llm.tables import stored
 
 BITS = 64
 
+# Most lookups of one radius that are broadcast to the index (three numbers each).
+# With more, both sides are shuffled; the index itself is never broadcast.
+BROADCAST_PROBES = 500_000
+
 
 def sign_code(vector: Column) -> Column:
     """A 64-bit code of the signs of a vector's elements; null without a vector.
@@ -47,9 +51,20 @@ def _segments(code: Column, bounds: list[tuple[int, int]]) -> Column:
     return F.array(*[F.struct(F.lit(i).alias("segment"), v.alias("value")) for i, v in enumerate(values)])
 
 
-def _flips(width: int, radius: int) -> list[int]:
-    """All numbers of ``width`` bits with exactly ``radius`` bits set."""
-    return [sum(1 << b for b in bits) for bits in combinations(range(width), radius)]
+def _flips(spark: SparkSession, bounds: list[tuple[int, int]], radius: int) -> DataFrame:
+    """For each segment all numbers of its width with exactly ``radius`` bits set."""
+    numbers = [spark.range(1 << width).select(F.lit(i).alias("segment"), F.col("id").alias("flip")) for i, (_, width) in enumerate(bounds)]
+    return reduce(DataFrame.unionByName, numbers).where(F.bit_count("flip") == radius)
+
+
+def _probes(open_: DataFrame, bounds: list[tuple[int, int]], radius: int) -> DataFrame:
+    """The segment values that lie ``radius`` bits from those of each open query, marked for the join with the index."""
+    own = open_.select("query", F.inline(_segments(F.col("query"), bounds)))
+    # A segment has at most 22 bits, so the flips are few whatever the table's size.
+    flipped = own.join(F.broadcast(_flips(open_.sparkSession, bounds, radius)), "segment")
+    probes = flipped.select("query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+    lookups = open_.count() * sum(comb(width, radius) for _, width in bounds)
+    return F.broadcast(probes) if lookups <= BROADCAST_PROBES else probes.hint("merge")
 
 
 def nearest(df: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id", code: Column | None = None) -> DataFrame:
@@ -76,12 +91,8 @@ def nearest(df: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id",
     asked = stored(rows.where("asks").select(F.col("code").alias("query")).distinct(), "queries")
     open_, done, found = asked, None, None
     for radius in range(max(width for _, width in bounds) + 1):
-        flips = F.array(*[F.array(*[F.lit(f).cast("long") for f in _flips(width, radius)]) for _, width in bounds])
-        probes = open_.select("query", F.inline(_segments(F.col("query"), bounds)))
-        probes = probes.select("query", "segment", F.explode(F.get(flips, F.col("segment"))).alias("flip"), "value")
-        probes = probes.select("query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
         distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance")
-        hits = probes.join(index, ["segment", "value"]).select("query", "code", distance, "n")
+        hits = _probes(open_, bounds, radius).join(index, ["segment", "value"]).select("query", "code", distance, "n")
         if found is not None:
             hits = hits.unionByName(found.join(open_, "query"))
         # Codes beyond the nearest k + 1 cannot matter, save those at the same distance as the last.

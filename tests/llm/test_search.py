@@ -83,8 +83,9 @@ def test_codes_of_wide_vectors_cover_all_elements(spark):
     assert first == same and ((first ^ turned) & (1 << 64) - 1).bit_count() > 20
 
 
-@pytest.mark.parametrize("rows,distinct", [(400, 400), (400, 5), (6, 6), (0, 1)])
-def test_nearest_codes_equal_all_pairs(spark, rows, distinct):
+@pytest.mark.parametrize("rows,distinct,broadcast", [(400, 400, 500_000), (400, 400, 0), (400, 5, 500_000), (6, 6, 500_000), (0, 1, 500_000)])
+def test_nearest_codes_equal_all_pairs(spark, monkeypatch, rows, distinct, broadcast):
+    monkeypatch.setattr(hamming, "BROADCAST_PROBES", broadcast)
     draw = np.random.default_rng(rows + distinct)
     kinds = draw.normal(size=(distinct, 64))
     vectors = kinds[draw.integers(0, distinct, rows)]
