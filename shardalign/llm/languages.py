@@ -32,6 +32,21 @@ PRIOR_WEIGHT = 10.0
 
 EMPTY = 1 << GRAM_BITS
 
+# The two-letter language codes of ISO 639-1.
+LANGUAGE_CODES = """
+aa ab ae af ak am an ar as av ay az ba be bg bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en eo es et
+eu fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu ja jv ka kg ki kj kk
+kl km kn ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd ne ng nl nn no nr nv ny
+oc oj om or os pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq sr ss st su sv sw ta te tg th ti tk
+tl tn to tr ts tt tw ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu
+""".split()
+
+
+def language_code(tag: Column) -> Column:
+    """The language that a tag such as ``en``, ``EN-us`` or ``en_GB`` names; null if it names none."""
+    code = F.lower(F.regexp_extract(tag, r"^\s*([A-Za-z]{2})(?![A-Za-z0-9])", 1))
+    return F.when(code.isin(LANGUAGE_CODES), code)
+
 
 def grams(text: str) -> np.ndarray:
     """Hashed three-byte sequences of the lower-cased text with its letters and spaces only."""
@@ -102,7 +117,8 @@ def identify(
     ``declared`` is the language that the text's markup names, ``levels`` say
     where it comes from, the widest first (such as address suffix, then host).
     A language is ``reliable`` from a confidence of ``least`` on, if the text has
-    any letters.  The languages told apart are those declared in ``df``.
+    any letters.  The languages told apart are those declared in ``df``; each has
+    a model of its own, so pass raw tags through ``language_code`` first.
 
     A null or unknown declaration, suffix or host is evidence of its own kind,
     as frequent as it is with each language.  Texts without letters get their
@@ -182,8 +198,11 @@ def _with(rows: DataFrame, counts: DataFrame, keys: list[str], name: str) -> Dat
 
 
 def identify_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The language of documents by text, declared language (``lang``) and ``source``."""
-    return identify(docs, F.col("text"), F.col("lang"), [F.col("source")], id_col=id_col)
+    """The language of documents by text, declared language (``lang``) and ``source``.
+
+    A ``lang`` that names no language counts as undeclared.
+    """
+    return identify(docs, F.col("text"), language_code(F.col("lang")), [F.col("source")], id_col=id_col)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,6 +214,6 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every crawled page, from its visible text, ``lang`` attribute, address suffix and host."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     html = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&\w+;", " ")
-    declared = F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([a-z]+)", 1)
+    declared = F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([\w-]+)", 1)
     host = F.lower(F.regexp_extract("url", "://([^/?#:]*)", 1))
-    return identify(pages, html, F.nullif(declared, F.lit("")), [F.substring_index(host, ".", -1), host], id_col="page_id")
+    return identify(pages, html, language_code(declared), [F.substring_index(host, ".", -1), host], id_col="page_id")

@@ -95,6 +95,19 @@ def test_rare_languages_among_many_texts(spark):
     assert len(got) == 141 and all(r["language"] == r["declared"] for r in got)
 
 
+def test_declarations_that_name_no_language_count_as_none(spark):
+    def text(language: str, i: int) -> str:
+        return " ".join(random.Random(i).choices(SAMPLES[language].split(), k=12))
+
+    rows = [(i, text(l, i), l if i % 4 else None) for i in range(400) for l in [["en", "de"][i % 2]]]
+    clean = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").withColumn("source", F.lit("web"))
+    junk = clean.withColumn("lang", F.coalesce("lang", F.concat(F.lit("junk"), "doc_id")))
+    one, other = (languages.identify_documents(d).orderBy("doc_id").collect() for d in (clean, junk))
+    assert one == other
+    tags = spark.createDataFrame([("en",), ("EN-us",), ("de_AT",), ("english",), ("qq",), ("",), (None,)], "tag string")
+    assert [r[0] for r in tags.select(languages.language_code(F.col("tag"))).collect()] == ["en", "en", "de", None, None, None, None]
+
+
 def test_languages_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert languages.identify_documents(docs).count() == docs.count()
