@@ -58,8 +58,13 @@ def _flips(spark: SparkSession, bounds: list[tuple[int, int]], radius: int) -> D
 
 
 def _probes(open_: DataFrame, bounds: list[tuple[int, int]], radius: int) -> DataFrame:
-    """The segment values that lie ``radius`` bits from those of each open query, marked for the join with the index."""
-    own = open_.select("query", F.inline(_segments(F.col("query"), bounds)))
+    """The segment values that lie ``radius`` bits from those of each open query, marked for the join with the index.
+
+    A query has enough neighbours nearer than ``reach``.  Once ``n`` segments are
+    looked up at this radius, whatever is still unseen is ``radius * segments + n``
+    bits away or more, so only as many segments as it takes to get there are used.
+    """
+    own = open_.select("query", "reach", F.inline(_segments(F.col("query"), bounds))).where(F.col("segment") < F.col("reach") - radius * len(bounds))
     # A segment has at most 22 bits, so the flips are few whatever the table's size.
     flipped = own.join(F.broadcast(_flips(open_.sparkSession, bounds, radius)), "segment")
     probes = flipped.select("query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
@@ -88,24 +93,26 @@ def nearest(df: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id",
     distinct, enough = codes.count(), k + 1
     bounds = segment_bounds(distinct)
     index = stored(codes.select("code", F.size("ids").alias("n"), F.inline(_segments(F.col("code"), bounds))), "segments")
-    asked = stored(rows.where("asks").select(F.col("code").alias("query")).distinct(), "queries")
+    asked = stored(rows.where("asks").select(F.col("code").alias("query")).distinct().withColumn("reach", F.lit(BITS + 1)), "queries")
     open_, done, found = asked, None, None
     for radius in range(max(width for _, width in bounds) + 1):
         distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance")
         hits = _probes(open_, bounds, radius).join(index, ["segment", "value"]).select("query", "code", distance, "n")
         if found is not None:
-            hits = hits.unionByName(found.join(open_, "query"))
+            hits = hits.unionByName(found.join(open_.select("query"), "query"))
         # Codes beyond the nearest k + 1 cannot matter, save those at the same distance as the last.
         near = hits.distinct().withColumn("place", F.rank().over(Window.partitionBy("query").orderBy("distance")))
         found = stored(near.where(F.col("place") <= enough).drop("place"), "found")
-        # Whatever has not been looked up differs in more than `radius` bits in every segment.
-        proven = len(bounds) * (radius + 1)
-        sure = F.sum(F.when(F.col("distance") < proven, F.col("n")).otherwise(0))
-        full = found.groupBy("query").agg(sure.alias("sure")).where(F.col("sure") >= enough)
+        # Those up to the distance at which there are enough.
+        seen = F.sum("n").over(Window.partitionBy("query").orderBy("distance"))
+        reached = found.withColumn("seen", seen).where(F.col("seen") >= enough).groupBy("query").agg((F.min("distance") + 1).alias("reach"))
+        # Whatever has not been looked up differs in more than `radius` bits in every segment that matters.
+        full = reached.where(F.col("reach") <= len(bounds) * (radius + 1))
         last = radius == max(width for _, width in bounds)
         ended = found if last else found.join(full, "query", "left_semi")
         done = ended if done is None else done.unionByName(ended)
-        open_ = stored(open_.join(full, "query", "left_anti"), "open")
+        nearer = open_.select("query").join(reached, "query", "left").select("query", F.coalesce("reach", F.lit(BITS + 1)).alias("reach"))
+        open_ = stored(nearer.where(F.col("reach") > len(bounds) * (radius + 1)), "open")
         if last or open_.isEmpty():
             break
     members = done.join(codes, "code").select("query", "distance", F.explode("ids").alias("neighbour_id"))
