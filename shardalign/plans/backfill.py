@@ -69,7 +69,9 @@ def lost_slots(log: DataFrame, placed: DataFrame, index_width: int = 4, shard_wi
     return split_keys(keys, index_width, "key").join(placed.select(*SLOT).distinct(), SLOT, "left_anti")
 
 
-def _move(staged: str, folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def move_files(staged: str, folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that moves each row's ``file_name`` from ``staged`` into ``folder``, in place of a file of that name."""
+
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
 
@@ -133,7 +135,7 @@ def backfill_lost_vectors(
     with staging_folder(folder) as staging:
         staged = f"{folder.rstrip('/')}/{staging.rsplit('/', 1)[-1]}/complete"
         written = write_npy_shards(slots, staged, new_scratch_folder(spark, "backfill-manifest"), dim, dtype=dtype, shape=shape)
-        moved = written_table(written.select("file_name", "img_shard", "n_rows").mapInArrow(_move(staged, folder), "file_name string, img_shard bigint, n_rows bigint"))
+        moved = written_table(written.select("file_name", "img_shard", "n_rows").mapInArrow(move_files(staged, folder), "file_name string, img_shard bigint, n_rows bigint"))
     counts = new.groupBy("img_shard").agg(F.count(F.lit(1)).alias("n_backfilled"))
     return Backfill(moved.join(counts, "img_shard").select("file_name", "img_shard", "n_rows", "n_backfilled"), new.select(*SLOT))
 
