@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shardalign.session import dealt_out
 from shardalign.sources.npy import _filesystem, header_bytes, prepare_output_folder, staging_folder
 
 TAR_MANIFEST_SCHEMA = "tar_name string, n_samples bigint, first_key string, last_key string, path string"
@@ -181,7 +182,7 @@ def read_tar_shards(spark: SparkSession, folder: str, with_vector: bool = False)
     files = list_folder(spark, folder, "*.tar").select("path")
     n = max(1, files.count())
     schema = TAR_ROW_SCHEMA + ", embedding array<float>" * with_vector
-    return files.repartition(n, "path").mapInArrow(lambda batches: _tar_reader(batches, with_vector), schema)
+    return dealt_out(files, n, "path").mapInArrow(lambda batches: _tar_reader(batches, with_vector), schema)
 
 
 __all__ = ["read_tar_shards", "write_tar_shards"]

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+
 from shardalign.operators import align as A
 from shardalign.operators.pairs import pair_status
 from shardalign.plans.dataset import InferenceOutput
 from shardalign.session import lookup
+from shardalign.sources.npy import read_npy_folder
 from tests.compare import norm_rows
 from tests.conftest import data_root
 
@@ -29,3 +32,19 @@ def test_lookup_paths_agree(spark):
     a = lookup(small, d.vectors, ["file_name", "row_pos"])
     b = lookup(small, d.vectors, ["file_name", "row_pos"], max_rows=0)
     assert norm_rows(a.collect()) == norm_rows(b.collect())
+
+
+def test_vectors_read_from_files_are_not_broadcast(spark, scratch):
+    rng = np.random.default_rng(5)
+    for number in range(2):
+        np.save(os.path.join(scratch, f"img_emb_{number}.npy"), rng.standard_normal((2000, 16)).astype("float32"))
+    # More than the paths take, and less than the vectors.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        left, right = (read_npy_folder(spark, scratch) for _ in range(2))
+        joined = left.join(right.withColumnRenamed("embedding", "other"), ["file_name", "row_pos"])
+        assert len(joined.collect()) == 4000
+        # The plan as it ran, after the sizes of the shuffled rows were known.
+        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
