@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from shardalign.operators.align import (
+    KEY_BROADCAST_ROWS,
     attach_vectors,
     dropped_duplicates,
     fill_gaps,
@@ -40,7 +41,7 @@ from shardalign.operators.pairs import (
     require_paired,
 )
 from shardalign.plans.dataset import InferenceOutput
-from shardalign.session import new_scratch_folder, written_table
+from shardalign.session import bounded_broadcast, new_scratch_folder, written_table
 
 ON_ERROR = ("fail", "skip")
 
@@ -216,10 +217,11 @@ def write_reorder(plan: ReorderPlan, output_folder: str, manifest_folder: str, o
     return ReorderResult(output_folder, manifest, plan)
 
 
-def written_slots(plan: ReorderPlan, manifest: DataFrame) -> DataFrame:
+def written_slots(plan: ReorderPlan, manifest: DataFrame, max_broadcast_rows: int = KEY_BROADCAST_ROWS) -> DataFrame:
     """The slots as the written files hold them, with the source of each that is not a filler.
 
-    The vectors are read back, so the reorder's joins are not run again.
+    The vectors are read back, so the reorder's joins are not run again.  The
+    sources are broadcast if they are no more than ``max_broadcast_rows``.
     """
     from shardalign.sources.npy import read_npy
 
@@ -227,7 +229,7 @@ def written_slots(plan: ReorderPlan, manifest: DataFrame) -> DataFrame:
     vectors = read_npy(manifest.sparkSession, files, plan.element_type.typeName()).withColumnRenamed("row_pos", "img_index")
     rows = vectors.join(manifest.select("file_name", "img_shard"), "file_name")
     sources = keep_first(plan.placed).select("img_shard", "img_index", "src_shard", "src_row")
-    joined = rows.join(written_table(sources), ["img_shard", "img_index"], "left")
+    joined = rows.join(bounded_broadcast(written_table(sources), max_broadcast_rows), ["img_shard", "img_index"], "left")
     return joined.withColumn("is_filled", F.col("src_shard").isNull()).select(*SLOT_COLUMNS)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 from shardalign.operators import align as A
 from shardalign.operators.pairs import pair_status
 from shardalign.plans.dataset import InferenceOutput
+from shardalign.plans.reorder import run_reorder, written_slots
 from shardalign.session import lookup
 from shardalign.sources.npy import read_npy_folder
 from tests.compare import norm_rows
@@ -34,6 +35,14 @@ def test_lookup_paths_agree(spark):
     assert norm_rows(a.collect()) == norm_rows(b.collect())
 
 
+def test_many_sources_of_written_slots_are_not_broadcast(spark, sf001, scratch):
+    result = run_reorder(InferenceOutput.from_tables(spark, sf001), f"{scratch}/out", on_error="skip")
+    shuffled = written_slots(result.plan, result.manifest, max_broadcast_rows=0)
+    # The sources are few kB as a file, which alone would have them broadcast.
+    assert "SortMergeJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert norm_rows(shuffled.collect()) == norm_rows(result.slots.collect())
+
+
 def test_vectors_read_from_files_are_not_broadcast(spark, scratch):
     rng = np.random.default_rng(5)
     for number in range(2):
