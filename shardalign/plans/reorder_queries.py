@@ -151,7 +151,8 @@ def reorder_with_metadata(spark: SparkSession, folder: str) -> DataFrame:
     back = read_inference_output(spark, f"{out}/img_emb", f"{out}/metadata")
     position = shard_id("file_name").alias("img_shard"), F.col("row_pos").alias("img_index")
     texts = [F.col(c) if c in back.metadata.columns else F.lit(None).cast(t).alias(c) for c, t in PAIR_COLUMNS.items()]
-    rows = back.metadata.select(*position, *texts)
+    # Files of repeated texts are small enough to be broadcast; their rows are not.
+    rows = back.metadata.select(*position, *texts).hint("merge")
     return rows.join(back.vectors.select(*position, "embedding"), ["img_shard", "img_index"])
 
 

@@ -42,6 +42,14 @@ def test_reorder_shuffles_vectors_once_on_image_shard(spark):
     assert "BroadcastHashJoin" in above[last_exchange:]
 
 
+def _joins_on(text: str, column: str) -> set[str]:
+    return set(re.findall(rf"(\w+Join) \[{column}#\d+L?, \w+#\d+L?\]", text))
+
+
+def test_metadata_read_back_is_not_broadcast(spark, sf0001):
+    assert _joins_on(_plan_text(spark, reorder_queries.reorder_with_metadata(spark, sf0001)), "img_shard") == {"SortMergeJoin"}
+
+
 def test_status_queries_never_read_images(spark):
     folder = os.path.join(data_root(), "sf0.001")
     queries = [
