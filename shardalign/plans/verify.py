@@ -18,7 +18,8 @@ def checked_rows(data: InferenceOutput, index_width: int = 4, dim: int = 64) ->
     valid = plan.status.filter("success").select("src_shard")
     m = P.listed_side(data.metadata, plan.listed, P.METADATA).join(valid, "src_shard", "left_semi")
     v = P.listed_side(data.vectors, plan.listed, P.EMBEDDINGS).select("src_shard", "row_pos", "embedding")
-    return m.select("src_shard", "row_pos", "image_path").join(v, ["src_shard", "row_pos"]).select(
+    # Files of keys in order are small enough to be broadcast; their rows are not.
+    return m.select("src_shard", "row_pos", "image_path").hint("merge").join(v, ["src_shard", "row_pos"]).select(
         "src_shard", F.col("row_pos").alias("src_row"), "image_path", "embedding"
     )
 

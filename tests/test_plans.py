@@ -8,6 +8,7 @@ import re
 from shardalign.plans import download_queries, key_queries, reorder_queries
 from shardalign.plans.dataset import InferenceOutput
 from shardalign.plans.reorder import plan_reorder
+from shardalign.plans.verify import checked_rows
 from tests.conftest import data_root
 
 
@@ -50,6 +51,10 @@ def test_metadata_read_back_is_not_broadcast(spark, sf0001):
     assert _joins_on(_plan_text(spark, reorder_queries.reorder_with_metadata(spark, sf0001)), "img_shard") == {"SortMergeJoin"}
 
 
+def test_checked_rows_are_not_broadcast(spark, sf0001):
+    assert _joins_on(_plan_text(spark, checked_rows(InferenceOutput.from_tables(spark, sf0001))), "src_shard") == {"SortMergeJoin"}
+
+
 def test_status_queries_never_read_images(spark):
     folder = os.path.join(data_root(), "sf0.001")
     queries = [
