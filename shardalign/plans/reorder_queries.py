@@ -271,7 +271,7 @@ def valid_rows(spark: SparkSession, folder: str) -> DataFrame:
     valid = plan.status.filter("success").select("src_shard")
     m = P.listed_side(data.metadata, plan.listed, P.METADATA).join(valid, "src_shard", "left_semi")
     v = P.listed_side(data.vectors, plan.listed, P.EMBEDDINGS).select("src_shard", "row_pos", "embedding")
-    return m.select("src_shard", "row_pos", "image_path", "caption", "url").join(v, ["src_shard", "row_pos"])
+    return m.select("src_shard", "row_pos", "image_path", "caption", "url").hint("merge").join(v, ["src_shard", "row_pos"])
 
 
 def write_inference_layout(spark: SparkSession, folder: str, num_shards: int = 8) -> DataFrame:
@@ -288,7 +288,8 @@ def write_inference_layout(spark: SparkSession, folder: str, num_shards: int = 8
     back = read_inference_output(spark, f"{out}/img_emb", f"{out}/metadata")
     meta = back.metadata.select(shard_id("file_name").alias("new_shard"), "row_pos", "image_path", "caption", "url")
     vec = back.vectors.select(shard_id("file_name").alias("new_shard"), "row_pos", "embedding")
-    return meta.join(vec, ["new_shard", "row_pos"]).select(
+    # As above, the texts are never broadcast.
+    return meta.hint("merge").join(vec, ["new_shard", "row_pos"]).select(
         "new_shard", F.col("row_pos").alias("new_row"), "image_path", "caption", "url", "embedding"
     )
 

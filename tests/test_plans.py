@@ -55,6 +55,11 @@ def test_checked_rows_are_not_broadcast(spark, sf0001):
     assert _joins_on(_plan_text(spark, checked_rows(InferenceOutput.from_tables(spark, sf0001))), "src_shard") == {"SortMergeJoin"}
 
 
+def test_rows_of_new_file_pairs_are_not_broadcast(spark, sf0001):
+    assert _joins_on(_plan_text(spark, reorder_queries.valid_rows(spark, sf0001)), "src_shard") == {"SortMergeJoin"}
+    assert _joins_on(_plan_text(spark, reorder_queries.write_inference_layout(spark, sf0001)), "new_shard") == {"SortMergeJoin"}
+
+
 def test_status_queries_never_read_images(spark):
     folder = os.path.join(data_root(), "sf0.001")
     queries = [
