@@ -225,10 +225,10 @@ def _beside_heads(nodes: DataFrame, crowds: DataFrame) -> DataFrame:
 def candidate_edges(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Edges between sets that may be similar; similar sets are connected with the wanted recall."""
     paths = _extended(nodes, FIRST_LEVELS, runs_needed(threshold, recall))
-    few, near = None, []
+    few, near, held = None, [], None
     for extension in range(EXTENSIONS + 1):
         paths = stored(paths, "paths")
-        met = stored(paths.join(bounded_broadcast(_meetings(paths)), "path").select("head", "node", "path", "sets"), "met")
+        met = stored(paths.join(bounded_broadcast(_meetings(paths, held)), "path").select("head", "node", "path", "sets"), "met")
         small = met.where(F.col("sets") <= FEW).select("head", "node")
         few = small if few is None else few.unionByName(small)
         many = met.where(F.col("sets") > FEW)
@@ -236,6 +236,7 @@ def candidate_edges(nodes: DataFrame, threshold: float, recall: float) -> DataFr
             break
         beside = _beside_heads(nodes, many)
         near.append(beside.where(F.col("agree") >= LINKED).select(F.col("head").alias("a"), F.col("node").alias("b")).distinct())
+        held = _held_together(reduce(DataFrame.unionByName, near))
         apart = beside.where(F.col("agree") < NEAR).select("path", "node")
         paths = _extended(nodes.join(bounded_broadcast(apart), "node").select("path", "node", "tokens"), MORE_LEVELS)
     # Sets that are alike meet again and again under the same lowest node; each goes there once.
@@ -245,14 +246,27 @@ def candidate_edges(nodes: DataFrame, threshold: float, recall: float) -> DataFr
     return reduce(DataFrame.unionByName, [_linked(nodes.join(bounded_broadcast(few), "node"), threshold - MARGIN), crowded, *near])
 
 
-def _meetings(paths: DataFrame) -> DataFrame:
+def _held_together(near: DataFrame) -> DataFrame:
+    """A ``group`` for each ``node`` linked to a head: sets of one group are connected, those of different groups may be."""
+    lowest = stored(near.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("head")), "lowest_heads")
+    # Heads are linked to themselves, so each has a lowest head too.
+    above = lowest.select(F.col("node").alias("head"), F.col("head").alias("group"))
+    return stored(lowest.join(bounded_broadcast(above), "head").select("node", "group"), "held_together")
+
+
+def _meetings(paths: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """Paths on which several sets meet: their number (``sets``) and lowest node (``head``).
 
+    Sets that are all of one group in ``held`` are connected already and need not meet again.
+
     Sets that are alike meet on many paths.  Where the same few sets meet again,
     one of the paths is enough; many sets need each path, since it may part them.
     """
     members = [F.count("*").alias("sets"), F.min("node").alias("head"), F.max("node").alias("last"), F.bit_xor("node").alias("all")]
-    met = paths.groupBy("path").agg(*members).where("sets > 1")
+    group = F.col("node")
+    if held is not None:
+        paths, group = paths.join(bounded_broadcast(held), "node", "left"), F.coalesce("group", "node")
+    met = paths.groupBy("path").agg(*members, F.min(group).alias("from"), F.max(group).alias("to")).where(F.col("from") < F.col("to"))
     own = F.when(F.col("sets") > FEW, F.col("path")).alias("own")
     return stored(met.groupBy("sets", "head", "last", "all", own).agg(F.min("path").alias("path")).select("path", "sets", "head"), "shared")
 

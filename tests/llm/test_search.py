@@ -47,6 +47,21 @@ def test_classes_equal_all_pairs(spark, monkeypatch, tile):
     assert got == classes(texts)
 
 
+def test_connected_sets_do_not_meet_again(spark, monkeypatch):
+    met, stored = [], similar_sets.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "met":
+            met.append(table.count())
+        return table
+
+    monkeypatch.setattr(similar_sets, "stored", counted)
+    docs = spark.createDataFrame([(i, edited(i, 7)) for i in range(200)], "doc_id bigint, text string")
+    assert {r["class_id"] for r in similar_sets.similar_documents(docs).collect()} == {0}
+    assert met[0] > 200 and sum(met[1:]) == 0
+
+
 def test_similar_sets_share_a_path_of_all_levels():
     draw, pairs = np.random.default_rng(5), 3000
     left, right = draw.integers(0, 1 << 32, (2, pairs, similar_sets.TOKENS), np.uint32)
