@@ -18,6 +18,10 @@ from shardalign.llm.tables import stored
 
 BITS = 64
 
+# Random codes that share a segment's value.  Comparing two codes within the join costs far less than one more
+# lookup, which is shuffled, and narrower segments need far fewer lookups.
+CODES_A_VALUE = 16
+
 # Most lookups of one radius that are broadcast to the index (three numbers each).
 # With more, both sides are shuffled; the index itself is never broadcast.
 BROADCAST_PROBES = 500_000
@@ -40,8 +44,8 @@ def sign_code(vector: Column) -> Column:
 
 
 def segment_bounds(rows: int) -> list[tuple[int, int]]:
-    """First bit and width of each segment, so wide that about one code in ``rows`` has a given value."""
-    segments = min(8, max(3, round(BITS / log2(max(rows, 2)))))
+    """First bit and width of each segment, so wide that about ``CODES_A_VALUE`` of ``rows`` codes have a given value."""
+    segments = min(8, max(3, round(BITS / log2(max(rows / CODES_A_VALUE, 2)))))
     cuts = [round(i * BITS / segments) for i in range(segments + 1)]
     return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
 
@@ -67,7 +71,7 @@ def _probes(open_: DataFrame, bounds: list[tuple[int, int]], radius: int) -> Dat
     own = open_.select("query", "reach", F.inline(_segments(F.col("query"), bounds))).where(F.col("segment") < F.col("reach") - radius * len(bounds))
     # A segment has at most 22 bits, so the flips are few whatever the table's size.
     flipped = own.join(F.broadcast(_flips(open_.sparkSession, bounds, radius)), "segment")
-    probes = flipped.select("query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+    probes = flipped.select("query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"), "reach")
     lookups = open_.count() * sum(comb(width, radius) for _, width in bounds)
     return F.broadcast(probes) if lookups <= BROADCAST_PROBES else probes.hint("merge")
 
@@ -96,8 +100,9 @@ def nearest(df: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id",
     asked = stored(rows.where("asks").select(F.col("code").alias("query")).distinct().withColumn("reach", F.lit(BITS + 1)), "queries")
     open_, done, found = asked, None, None
     for radius in range(max(width for _, width in bounds) + 1):
-        distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance")
-        hits = _probes(open_, bounds, radius).join(index, ["segment", "value"]).select("query", "code", distance, "n")
+        distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+        # The join itself leaves out codes that are no nearer than those a query already has.
+        hits = _probes(open_, bounds, radius).join(index, ["segment", "value"]).where(distance < F.col("reach")).select("query", "code", distance.alias("distance"), "n")
         if found is not None:
             hits = hits.unionByName(found.join(open_.select("query"), "query"))
         # Codes beyond the nearest k + 1 cannot matter, save those at the same distance as the last.

@@ -112,3 +112,22 @@ def test_nearest_codes_equal_all_pairs(spark, monkeypatch, rows, distinct, broad
         order = sorted((int(((vectors[i] > 0) != (vectors[q] > 0)).sum()), i) for i in range(rows) if i != q)[:5]
         want += [(q, rank, i, d) for rank, (d, i) in enumerate(order, 1)]
     assert sorted(map(tuple, got)) == want
+
+
+def test_lookups_of_nearest_codes_stay_few(spark, monkeypatch):
+    lookups, probes = [], hamming._probes
+
+    def counted(*args):
+        lookups.append(probes(*args).count())
+        return probes(*args)
+
+    monkeypatch.setattr(hamming, "_probes", counted)
+    table = spark.range(20_000).select(F.col("id").alias("vec_id"), F.xxhash64("id").alias("code"))
+    got = hamming.nearest(table, F.col("vec_id") % 1000 == 0, code=F.col("code")).collect()
+    codes = {r["vec_id"]: r["code"] & (1 << 64) - 1 for r in table.collect()}
+    want = []
+    for q in range(0, 20_000, 1000):
+        order = sorted(((codes[q] ^ code).bit_count(), i) for i, code in codes.items() if i != q)[:10]
+        want += [(q, rank, i, d) for rank, (d, i) in enumerate(order, 1)]
+    assert sorted(map(tuple, got)) == want
+    assert sum(lookups) < 1000 * 20
